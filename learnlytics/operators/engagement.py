@@ -10,6 +10,8 @@ broadcast safe at any data size.
 from __future__ import annotations
 
 import math
+
+import numpy as np
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from pyspark.storagelevel import StorageLevel
 from learnlytics.functions.columns import clip01, round_even, success_flag
 from learnlytics.operators.features import peer_zscore
 from learnlytics.schema import ENGAGEMENT_FEATURES, KEY
+from learnlytics.session import ship_package
 
 TRAJECTORY_STEPS = 10
 ADJ = [f"{c}_adj" for c in ENGAGEMENT_FEATURES]
@@ -117,7 +120,7 @@ def standardize(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> Data
 
 
 def learn_feature_weights(means: DataFrame, info: DataFrame, cols: Sequence[str] = ADJ,
-                          c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10) -> dict[str, float]:
+                          c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8) -> dict[str, float]:
     """Weights of the seven features from an L2 logistic regression of
     success (Pass or Distinction) on standardised enrolment means.
 
@@ -131,21 +134,30 @@ def learn_feature_weights(means: DataFrame, info: DataFrame, cols: Sequence[str]
 
     rows = means.join(info.select(*KEY, success_flag("final_result").alias("label")), KEY, "inner").dropna(
         subset=list(cols))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    names = [x[:-4] if x.endswith("_adj") else x for x in cols]
+    stats = rows.agg(F.count(F.lit(1)).alias("_n"),
+                     *[x for col in cols for x in (F.avg(col).alias(f"{col}__m"), F.stddev_pop(col).alias(f"{col}__s"))]
+                     ).collect()[0]
+    n = stats["_n"]
+    if n == 0:
+        return {k: 1.0 / len(names) for k in names}
+    zcols = []
+    for col in cols:
+        m, s = stats[f"{col}__m"], stats[f"{col}__s"]
+        zcols.append(F.lit(0.0) if not s else (F.col(col) - F.lit(m)) / F.lit(s))
+    data = rows.select(F.col("label").cast("double").alias("label"),
+                       F.array(*zcols).alias("_z"))
+    data = VectorAssembler(inputCols=list(cols), outputCol="features").transform(
+        data.select("label", *[F.col("_z")[i].alias(col) for i, col in enumerate(cols)])
+    ).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = rows.count()
-        names = [x[:-4] if x.endswith("_adj") else x for x in cols]
-        if n == 0:
-            return {k: 1.0 / len(names) for k in names}
-        z = standardize(rows, list(cols), ["label"])
-        data = VectorAssembler(inputCols=list(cols), outputCol="features").transform(z)
         lr = LogisticRegression(
             featuresCol="features", labelCol="label", regParam=1.0 / (c * n), elasticNetParam=0.0,
             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
         )
         coef = lr.fit(data).coefficients.toArray()
     finally:
-        rows.unpersist()
+        data.unpersist()
     total = float(sum(abs(x) for x in coef))
     if total == 0.0:
         return {k: 1.0 / len(names) for k in names}
@@ -187,84 +199,152 @@ def score_trajectories(scores: DataFrame, info: DataFrame, steps: int = TRAJECTO
 # k-means with many starts, all advanced together
 # ---------------------------------------------------------------------------
 
+_MASK64 = (1 << 64) - 1
+
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """splitmix64 finaliser: a well-spread 64-bit hash of each value."""
+    with np.errstate(over="ignore"):
+        z = (x + np.uint64(0x9E3779B97F4A7C15)) & np.uint64(_MASK64)
+        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & np.uint64(_MASK64)
+        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & np.uint64(_MASK64)
+        return z ^ (z >> np.uint64(31))
+
+
+def _uniform(h: np.ndarray, salt: int) -> np.ndarray:
+    """A uniform number in (0, 1) per point and salt, from the point's hash."""
+    z = _mix64(h ^ np.uint64(salt & _MASK64))
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
 class KMeansRuns:
     """Lloyd's k-means over an array column, with every (k, start) pair
-    advanced together: one aggregation job per iteration assigns each point
-    to its nearest centre in every run and sums the new centres. Only the
-    centres (runs times k vectors) reach the driver.
+    advanced together.
+
+    Each iteration is one pass over the points: every task assigns its points
+    to the nearest centre of every run with NumPy and emits partial sums per
+    (run, cluster); Spark adds them up. Only the centres (runs times k
+    vectors) and those sums reach the driver, so the points never leave the
+    executors and the plan stays the same size whatever the number of runs.
 
     Starting centres follow k-means++: each next centre is drawn with
-    probability proportional to the squared distance to the chosen ones,
-    by keeping the point with the smallest ``-ln(u) / d^2`` for a hashed
-    uniform u (one aggregation per draw).
+    probability proportional to the squared distance to those already chosen,
+    by keeping the point with the smallest ``-ln(u) / d^2`` for a uniform u
+    derived from a seeded hash of the point's key.
     """
 
     def __init__(self, points: DataFrame, vector: str, dim: int, id_cols: Sequence[str], seed: int = 42):
+        ship_package(points.sparkSession)
         self.dim = dim
-        self.id_cols = list(id_cols)
         self.seed = seed
-        cols = [F.col(vector)[i].cast("double").alias(f"_t{i}") for i in range(dim)]
-        self.points = points.select(*self.id_cols, *cols).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached = points.select(
+            F.xxhash64(F.lit(seed), *id_cols).alias("_h"),
+            F.col(vector).cast("array<double>").alias("_v"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        # materialise the cache; size the passes at about POINTS_PER_TASK points a task
+        n = self._cached.count()
+        tasks = max(1, -(-n // self.POINTS_PER_TASK))
+        current = self._cached.rdd.getNumPartitions()
+        self.points = self._cached.coalesce(tasks) if tasks < current else self._cached
+
+    POINTS_PER_TASK = 500_000
 
     def close(self):
-        self.points.unpersist()
+        self._cached.unpersist()
 
-    def _dist(self, centre: Sequence[float]) -> F.Column:
-        return sum(((F.col(f"_t{i}") - F.lit(float(centre[i]))) ** 2 for i in range(self.dim)), F.lit(0.0))
-
-    def _uniform(self, *salt: int) -> F.Column:
-        h = F.xxhash64(F.lit(self.seed), *[F.lit(x) for x in salt], *self.id_cols)
-        # map the 64-bit hash to (0, 1)
-        return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+    @staticmethod
+    def _matrix(pdf) -> tuple[np.ndarray, np.ndarray]:
+        x = np.array(pdf["_v"].tolist(), dtype=np.float64) if len(pdf) else np.zeros((0, 0))
+        h = pdf["_h"].to_numpy().astype(np.int64).view(np.uint64)
+        return x, h
 
     def init_plus_plus(self, runs: Sequence[tuple[int, int]]) -> dict:
+        dim = self.dim
         centres = {run: [] for run in runs}
-        vec = F.array(*[F.col(f"_t{i}") for i in range(self.dim)])
         kmax = max(k for k, _ in runs)
         for step in range(kmax):
             active = [run for run in runs if run[0] > step]
-            aggs = []
-            for (k, r) in active:
-                u = self._uniform(k, r, step)
-                if step == 0:
-                    key = u
+            chosen = {run: np.array(centres[run]) for run in active}
+            salts = {run: (run[0] * 1_000_003 + run[1]) * 1009 + step for run in active}
+
+            def pick(batches, chosen=chosen, salts=salts, active=active, step=step):
+                best = {}
+                for pdf in batches:
+                    x, h = KMeansRuns._matrix(pdf)
+                    if len(x) == 0:
+                        continue
+                    for run in active:
+                        u = _uniform(h, salts[run])
+                        if step == 0:
+                            key = -np.log(u)
+                        else:
+                            d2 = ((x[:, None, :] - chosen[run][None, :, :]) ** 2).sum(-1).min(1)
+                            with np.errstate(divide="ignore"):
+                                key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
+                        i = int(np.argmin(key))
+                        if run not in best or key[i] < best[run][0]:
+                            best[run] = (float(key[i]), x[i].tolist())
+                import pandas as pd
+                rows = [(k, r, kv, v) for (k, r), (kv, v) in best.items()]
+                yield pd.DataFrame(rows, columns=["k", "r", "key", "v"])
+
+            got = self.points.mapInPandas(pick, "k int, r int, key double, v array<double>").groupBy("k", "r").agg(
+                F.min_by("v", "key").alias("v"), F.min("key").alias("key")).collect()
+            found = {(row["k"], row["r"]): row for row in got}
+            for run in active:
+                row = found.get(run)
+                if row is None or row["key"] == float("inf"):
+                    v = centres[run][-1] if centres[run] else [0.0] * dim
                 else:
-                    d2 = F.least(*[self._dist(c) for c in centres[(k, r)]]) if len(centres[(k, r)]) > 1 \
-                        else self._dist(centres[(k, r)][0])
-                    key = F.when(d2 > 0, -F.log(u) / d2).otherwise(F.lit(float("inf")))
-                aggs.append(F.min_by(vec, key).alias(f"c_{k}_{r}"))
-            row = self.points.agg(*aggs).collect()[0]
-            for (k, r) in active:
-                v = row[f"c_{k}_{r}"]
-                if v is None:  # every point coincides with a chosen centre
-                    v = centres[(k, r)][-1]
-                centres[(k, r)].append([float(x) for x in v])
+                    v = row["v"]
+                centres[run].append([float(x) for x in v])
         return centres
 
-    def _assign_cols(self, centres: dict):
-        cols = []
-        for (k, r), cs in centres.items():
-            ds = [self._dist(c) for c in cs]
-            best = F.least(*ds) if len(ds) > 1 else ds[0]
-            idx = F.lit(len(ds) - 1)
-            for i in range(len(ds) - 2, -1, -1):
-                idx = F.when(ds[i] == best, F.lit(i)).otherwise(idx)
-            cols.append(F.struct(F.lit(k).alias("k"), F.lit(r).alias("r"), idx.alias("c"), best.alias("d")))
-        return cols
-
     def step(self, centres: dict):
         """One Lloyd pass: new centres and the cost of the current ones."""
-        ex = self.points.select(*[F.col(f"_t{i}") for i in range(self.dim)],
-                                F.explode(F.array(*self._assign_cols(centres))).alias("a"))
-        agg = ex.groupBy(F.col("a.k").alias("k"), F.col("a.r").alias("r"), F.col("a.c").alias("c")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("a.d").alias("cost"),
-            *[F.sum(f"_t{i}").alias(f"s{i}") for i in range(self.dim)],
+        runs = list(centres)
+        mats = {run: np.array(centres[run], dtype=np.float64) for run in runs}
+        dim = self.dim
+
+        def assign(batches):
+            import pandas as pd
+            acc = {}
+            for pdf in batches:
+                x, _ = KMeansRuns._matrix(pdf)
+                if len(x) == 0:
+                    continue
+                for run in runs:
+                    c = mats[run]
+                    d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+                    a = d.argmin(1)
+                    dmin = d[np.arange(len(x)), a]
+                    k = len(c)
+                    n = np.bincount(a, minlength=k)
+                    cost = np.bincount(a, weights=dmin, minlength=k)
+                    sums = np.zeros((k, dim))
+                    np.add.at(sums, a, x)
+                    if run in acc:
+                        pn, pc, ps = acc[run]
+                        acc[run] = (pn + n, pc + cost, ps + sums)
+                    else:
+                        acc[run] = (n, cost, sums)
+            rows = []
+            for (k, r), (n, cost, sums) in acc.items():
+                for c in range(len(n)):
+                    if n[c] > 0:
+                        rows.append((k, r, c, int(n[c]), float(cost[c]), sums[c].tolist()))
+            yield pd.DataFrame(rows, columns=["k", "r", "c", "n", "cost", "s"])
+
+        parts = self.points.mapInPandas(assign, "k int, r int, c int, n long, cost double, s array<double>")
+        agg = parts.groupBy("k", "r", "c").agg(
+            F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+            *[F.sum(F.col("s")[i]).alias(f"s{i}") for i in range(dim)],
         ).collect()
         new = {run: [list(c) for c in cs] for run, cs in centres.items()}
         cost = {run: 0.0 for run in centres}
         for row in agg:
             run = (row["k"], row["r"])
-            new[run][row["c"]] = [row[f"s{i}"] / row["n"] for i in range(self.dim)]
+            new[run][row["c"]] = [row[f"s{i}"] / row["n"] for i in range(dim)]
             cost[run] += row["cost"]
         return new, cost
 
@@ -288,24 +368,20 @@ class KMeansRuns:
                 if shift <= tol * scale:
                     done.append(run)
             active = {run: centres[run] for run in active if run not in done}
-        # the cost of the final centres (equal to the last cost at convergence)
         best = {}
         for k in ks:
-            cands = [(cost[(k, r)], r) for r in range(restarts)]
-            cbest, rbest = min(cands)
+            cbest, rbest = min((cost[(k, r)], r) for r in range(restarts))
             best[k] = (centres[(k, rbest)], cbest)
         return best
 
     def assign(self, df: DataFrame, vector: str, centres: Sequence[Sequence[float]], out: str = "cluster") -> DataFrame:
-        """Label each row of ``df`` with the index of its nearest centre."""
+        """Label each row of ``df`` with the index of its nearest centre
+        (the lowest index on a tie)."""
         def dist(c):
             return sum(((F.col(vector)[i] - F.lit(float(c[i]))) ** 2 for i in range(self.dim)), F.lit(0.0))
-        ds = [dist(c) for c in centres]
-        best = F.least(*ds) if len(ds) > 1 else ds[0]
-        idx = F.lit(len(ds) - 1)
-        for i in range(len(ds) - 2, -1, -1):
-            idx = F.when(ds[i] == best, F.lit(i)).otherwise(idx)
-        return df.withColumn(out, idx.cast("int"))
+        lit = F.array(*[F.struct(F.lit(i).alias("i"), dist(c).alias("d")) for i, c in enumerate(centres)])
+        best = F.array_min(F.transform(lit, lambda e: F.struct(e["d"].alias("d"), e["i"].alias("i"))))
+        return df.withColumn(out, best["i"].cast("int"))
 
 
 def cluster_trajectories(traj: DataFrame, k: int = 4, restarts: int = 20, seed: int = 42,

@@ -125,3 +125,130 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin reliability table of the stand-in scores."""
     return M.calibration_curve(stand_in_scores(_features(spark, data_dir)), "p")
+
+
+# ---------------------------------------------------------------------------
+# Fitted models
+# ---------------------------------------------------------------------------
+
+# Models fitted in this application, by data folder and settings, so that
+# analyses over the same inputs (scores, importances, explanations, alerts)
+# share one fit. Saved early-risk models, by data folder.
+_FITTED: dict = {}
+_SAVED: dict = {}
+
+
+def _memo(spark: SparkSession, data_dir: str, kind: str, settings, build):
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, repr(settings))
+    if key not in _FITTED:
+        _FITTED[key] = build()
+    return _FITTED[key]
+
+
+def _split(spark: SparkSession, data_dir: str):
+    return R.cohort_split(_features(spark, data_dir))
+
+
+def boosted_model(spark: SparkSession, data_dir: str, settings: R.BoostSettings = R.BoostSettings()):
+    """The uncalibrated boosted model on the training terms (fitted once)."""
+    return _memo(spark, data_dir, "boosted", settings,
+                 lambda: R.fit_boosted(_split(spark, data_dir)[0], settings))
+
+
+def calibrated_model(spark: SparkSession, data_dir: str, settings: R.BoostSettings = R.BoostSettings()):
+    """The sigmoid-calibrated five-fold model on the training terms."""
+    return _memo(spark, data_dir, "calibrated", settings,
+                 lambda: R.fit_calibrated(_split(spark, data_dir)[0], settings))
+
+
+def forest_model(spark: SparkSession, data_dir: str, settings: R.ForestSettings = R.ForestSettings()):
+    return _memo(spark, data_dir, "forest", settings, lambda: R.fit_forest(_split(spark, data_dir)[0], settings))
+
+
+def fit_boosted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-term risk from the weighted boosted trees."""
+    return R.predict_risk(boosted_model(spark, data_dir), _split(spark, data_dir)[1])
+
+
+def fit_calibrated_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-term risk from the calibrated boosted trees."""
+    return R.predict_risk(calibrated_model(spark, data_dir), _split(spark, data_dir)[1])
+
+
+def fit_forest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-term risk from the weighted random forest."""
+    return R.predict_risk(forest_model(spark, data_dir), _split(spark, data_dir)[1])
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 38 features ranked by gain importance in the boosted model; the
+    first three are the risk drivers."""
+    imp = R.feature_importance(boosted_model(spark, data_dir))
+    return imp.withColumn("driver", F.col("rank") <= 3)
+
+
+def _write(df: DataFrame, path: str) -> int:
+    from learnlytics.sources.sinks import write_table
+    return write_table(df, path)
+
+
+def early_risk_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit, save, reload and evaluate the calibrated early-risk model.
+
+    Writes under ``out_dir`` (a fresh folder in the shared checkpoint folder
+    by default): ``risk_features``, the saved ``model``,
+    ``risk_predictions`` (test terms, scored by the reloaded model),
+    ``risk_auc``, ``risk_confusion`` and ``risk_report`` for the calibrated
+    model and the random forest. Returns the predictions.
+    """
+    from learnlytics.session import scratch_path
+
+    out = (out_dir or scratch_path(spark, "early-risk")).rstrip("/")
+    feats = _features(spark, data_dir)
+    _write(feats, f"{out}/risk_features")
+    feats = spark.read.parquet(f"{out}/risk_features")
+    train, test = R.cohort_split(feats)
+    model = _memo(spark, data_dir, "calibrated", R.BoostSettings(), lambda: R.fit_calibrated(train))
+    model.save(f"{out}/model")
+    _SAVED[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = f"{out}/model"
+    loaded = R.CalibratedModel.load(spark, f"{out}/model")
+    preds = M.alert_tiers(R.predict_risk(loaded, test), "risk")
+    _write(preds, f"{out}/risk_predictions")
+    preds = spark.read.parquet(f"{out}/risk_predictions")
+    forest = R.predict_risk(forest_model(spark, data_dir), test)
+    scored = {"calibrated_boosted": preds, "random_forest": forest}
+    auc = None
+    conf = None
+    rep = None
+    for name, s in scored.items():
+        a = M.roc_auc(s, "risk").withColumn("model", F.lit(name))
+        c = M.confusion_matrix(s, "risk").withColumn("model", F.lit(name))
+        r = M.classification_report(s, "risk").withColumn("model", F.lit(name))
+        auc = a if auc is None else auc.unionByName(a)
+        conf = c if conf is None else conf.unionByName(c)
+        rep = r if rep is None else rep.unionByName(r)
+    _write(auc, f"{out}/risk_auc")
+    _write(conf, f"{out}/risk_confusion")
+    _write(rep, f"{out}/risk_report")
+    return preds
+
+
+def saved_risk_model(spark: SparkSession, data_dir: str) -> str:
+    """Where this application saved the early-risk model for ``data_dir``;
+    runs the early-risk job first when it has not."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _SAVED:
+        early_risk_job(spark, data_dir)
+    return _SAVED[key]
+
+
+def risk_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score every enrolment's early features with the saved model and write
+    the scored table."""
+    from learnlytics.session import scratch_path
+
+    model = R.CalibratedModel.load(spark, saved_risk_model(spark, data_dir))
+    scored = M.alert_tiers(R.predict_risk(model, _features(spark, data_dir), keep=KEY), "risk")
+    out = (out_dir or scratch_path(spark, "risk-scores")).rstrip("/")
+    _write(scored, out)
+    return spark.read.parquet(out)
