@@ -161,3 +161,23 @@ def archetype_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
         F.broadcast(E.label_archetypes(E.cluster_profiles(clustered)).select("cluster", "archetype")),
         ["cluster"], "inner")
     return E.archetype_trajectories(scores, labelled)
+
+
+def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed copies of the seven input tables with bad rows quarantined."""
+    from learnlytics.session import scratch_path
+    from learnlytics.sources.ingest import ingest_tables as ingest
+
+    return ingest(spark, data_dir, out_dir or scratch_path(spark, "ingest"))
+
+
+def click_log_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The click log without repeated rows, written as the cleaned click table."""
+    from learnlytics.operators.cleaning import click_log_dedup as dedup
+    from learnlytics.session import scratch_path
+    from learnlytics.sources.sinks import write_table
+
+    clicks = load_tables(spark, data_dir, ["student_vle"])["student_vle"]
+    out = out_dir or scratch_path(spark, "clean-clicks")
+    write_table(dedup(clicks), out)
+    return spark.read.parquet(out)

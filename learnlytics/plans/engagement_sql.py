@@ -202,3 +202,7 @@ TABLE_OVERVIEW_SQL = "\nUNION ALL\n".join([
     _overview("student_assessment", True, False),
     _overview("student_vle", True, True),
 ])
+
+CLICK_LOG_DEDUP_SQL = """
+SELECT code_module, code_presentation, id_student, id_site, date, sum_click, MIN(loaded_at) AS loaded_at
+FROM student_vle GROUP BY code_module, code_presentation, id_student, id_site, date, sum_click"""

@@ -41,6 +41,8 @@ def _norm(v):
         return v.item()
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v).to_pydatetime()
     return v
 
 
