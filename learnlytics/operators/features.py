@@ -74,13 +74,14 @@ def _day_mask_sums(mask: F.Column, days: int = DAYS_PER_WEEK):
     return n, sx, sxx
 
 
-def _weekly_click_aggregate(clicks: DataFrame, vle: DataFrame | None,
-                            lo: int = 0, hi: int = LAST_WEEKLY_DAY) -> DataFrame:
+def weekly_click_partials(clicks: DataFrame, vle: DataFrame | None,
+                          lo: int = 0, hi: int = LAST_WEEKLY_DAY) -> DataFrame:
     """One partial-aggregatable pass over the click log per ``KEY, week``.
 
     Columns: total_clicks, day_mask (bit x set when day x of the week has
     clicks), sxy (sum of x * clicks), last_active_day and, with ``vle``,
-    activity_diversity.
+    activity_types (the distinct page kinds). Partials of disjoint slices of
+    the log merge exactly with ``merge_weekly_partials``.
     """
     c = day_window(clicks, "date", lo, hi).select(*KEY, "id_site", "date", "sum_click")
     if vle is not None:
@@ -93,18 +94,30 @@ def _weekly_click_aggregate(clicks: DataFrame, vle: DataFrame | None,
         F.max("date").alias("last_active_day"),
     ]
     if vle is not None:
-        aggs.append(F.size(F.collect_set("activity_type")).cast("long").alias("activity_diversity"))
+        aggs.append(F.collect_set("activity_type").alias("activity_types"))
     return c.groupBy(*KEY, "week").agg(*aggs)
 
 
+def merge_weekly_partials(parts: DataFrame) -> DataFrame:
+    """Combine partials of the same ``KEY, week`` (sums, mask union, maximum,
+    set union); every set is bounded by the page-kind catalog."""
+    return parts.groupBy(*KEY, "week").agg(
+        F.sum("total_clicks").alias("total_clicks"),
+        F.bit_or("day_mask").alias("day_mask"),
+        F.sum("sxy").alias("sxy"),
+        F.max("last_active_day").alias("last_active_day"),
+        F.array_distinct(F.flatten(F.collect_list("activity_types"))).alias("activity_types"),
+    )
+
+
 def weekly_activity(clicks: DataFrame, vle: DataFrame, lo: int = 0, hi: int = LAST_WEEKLY_DAY) -> DataFrame:
     """Per ``KEY, week``: total_clicks, active_days, activity_diversity and
     last_active_day over click rows with day ``lo..hi``."""
-    agg = _weekly_click_aggregate(clicks, vle, lo, hi)
+    agg = weekly_click_partials(clicks, vle, lo, hi)
     return agg.select(
         *KEY, "week", "total_clicks",
         F.bit_count("day_mask").cast("long").alias("active_days"),
-        "activity_diversity", "last_active_day",
+        F.size("activity_types").cast("long").alias("activity_diversity"), "last_active_day",
     )
 
 
@@ -120,7 +133,7 @@ def weekly_click_slope(clicks: DataFrame, lo: int = 0, hi: int = LAST_WEEKLY_DAY
     The daily sums are never materialised: sum(x * y) over days equals the sum
     of x * sum_click over rows, and the distinct days come from the bit mask.
     """
-    agg = _weekly_click_aggregate(clicks, None, lo, hi)
+    agg = weekly_click_partials(clicks, None, lo, hi)
     return agg.select(
         *KEY, "week",
         F.bit_count("day_mask").cast("long").alias("active_dates"),
@@ -142,21 +155,16 @@ def weekly_submissions(subs: DataFrame, assessments: DataFrame) -> DataFrame:
     )
 
 
-def weekly_features(clicks: DataFrame, vle: DataFrame, subs: DataFrame, assessments: DataFrame,
-                    lo: int = 0, hi: int = LAST_WEEKLY_DAY) -> DataFrame:
-    """The seven weekly engagement features per enrolment and active week.
-
-    The row set is the weeks with clicks; submissions in silent weeks are not
-    represented. Missing submission features are 0. Both sides are aggregated
-    on ``KEY, week`` and joined on exactly those columns, so the join reuses
-    the aggregation's partitioning.
-    """
-    agg = _weekly_click_aggregate(clicks, vle, lo, hi)
-    clicks_part = agg.select(
+def finish_weekly_features(partials: DataFrame, subs: DataFrame, assessments: DataFrame) -> DataFrame:
+    """The seven weekly features from merged click partials and the
+    submissions. The row set is the weeks with clicks; submissions in silent
+    weeks are not represented; missing submission features are 0. Both sides
+    are keyed by ``KEY, week`` and joined on exactly those columns."""
+    clicks_part = partials.select(
         *KEY, "week", "total_clicks",
         F.bit_count("day_mask").cast("long").alias("active_days"),
-        "activity_diversity",
-        _slope_from(agg).alias("click_trend_slope"),
+        F.size("activity_types").cast("long").alias("activity_diversity"),
+        _slope_from(partials).alias("click_trend_slope"),
         recency_score("week", "last_active_day").alias("recency_score"),
     )
     sub_part = weekly_submissions(subs, assessments)
@@ -169,6 +177,12 @@ def weekly_features(clicks: DataFrame, vle: DataFrame, subs: DataFrame, assessme
     return out.select(*KEY, "week", *WEEKLY_FEATURE_COLUMNS)
 
 
+def weekly_features(clicks: DataFrame, vle: DataFrame, subs: DataFrame, assessments: DataFrame,
+                    lo: int = 0, hi: int = LAST_WEEKLY_DAY) -> DataFrame:
+    """The seven weekly engagement features per enrolment and active week."""
+    return finish_weekly_features(weekly_click_partials(clicks, vle, lo, hi), subs, assessments)
+
+
 # ---------------------------------------------------------------------------
 # Early features: the first six weeks, for the early-warning model
 # ---------------------------------------------------------------------------
