@@ -252,3 +252,36 @@ def risk_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = (out_dir or scratch_path(spark, "risk-scores")).rstrip("/")
     _write(scored, out)
     return spark.read.parquet(out)
+
+
+def _test_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from learnlytics.operators import explain as X
+
+    test = _split(spark, data_dir)[1]
+    return X.contributions_long(X.shap_values(test, boosted_model(spark, data_dir)))
+
+
+def explain_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test enrolment and feature: its log-odds Shapley contribution in
+    the boosted model, with the feature's rank by mean absolute contribution."""
+    from learnlytics.operators import explain as X
+    from pyspark.storagelevel import StorageLevel
+
+    long = _test_contributions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = X.rank_features(long)
+    return long.join(F.broadcast(ranks), ["feature"], "inner").select(
+        *KEY, "feature", "contribution", "mean_abs_contribution", "feature_rank")
+
+
+def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test enrolments at or above the watch threshold of the calibrated
+    model, with risk, tier and the three features that raise their risk
+    most in the boosted model."""
+    from learnlytics.operators import explain as X
+
+    test = _split(spark, data_dir)[1]
+    preds = M.alert_tiers(R.predict_risk(calibrated_model(spark, data_dir), test), "risk")
+    at_risk = preds.where(F.col("tier") != "none")
+    factors = X.top_risk_factors(_test_contributions(spark, data_dir))
+    return at_risk.join(factors, KEY, "left").select(
+        *KEY, "target", "risk", "tier", "factor_1", "factor_2", "factor_3")
