@@ -187,14 +187,30 @@ def weekly_features(clicks: DataFrame, vle: DataFrame, subs: DataFrame, assessme
 # Early features: the first six weeks, for the early-warning model
 # ---------------------------------------------------------------------------
 
-def early_click_activity(clicks: DataFrame, vle: DataFrame, cutoff: int = EARLY_CUTOFF_DAY) -> DataFrame:
-    """Click behaviour per enrolment over days ``0..cutoff``.
+EARLY_ACTIVITY_COLUMNS = [
+    "total_clicks_w6", "active_days_w6", "activity_diversity_w6", "num_sessions_w6",
+    "last_active_day_w6", "first_active_day_w6", "mean_daily_clicks", "std_daily_clicks",
+    "active_span", "recency_from_w6",
+]
+
 
-    mean and std of sum_click are per click row, not per day; num_sessions_w6
-    counts distinct pages (unknown pages included). The distinct-day and
-    distinct-page sets are bounded by the window length and the site catalog.
+def early_click_block(clicks: DataFrame, vle: DataFrame, cutoff: int = EARLY_CUTOFF_DAY, weeks: int = 6) -> DataFrame:
+    """Click behaviour per enrolment over days ``0..cutoff`` and the clicks of
+    each week 1..weeks, from one aggregate over the click log.
+
+    mean and std of sum_click are per click row, not per day;
+    num_sessions_w6 counts distinct pages (unknown pages included). The
+    distinct-day and distinct-page sets are bounded by the window length and
+    the site catalog. Day ``cutoff`` (42) is in week 7: it belongs to the
+    enrolment's totals but to no week column.
     """
     c = attach_activity_type(day_window(clicks, "date", 0, cutoff).select(*KEY, "id_site", "date", "sum_click"), vle)
+    c = c.withColumn("week", week_index("date"))
+    weekly = [
+        F.sum(F.when(F.col("week") == w, F.col("sum_click").cast("long")).otherwise(F.lit(0).cast("long")))
+        .alias(f"clicks_week_{w}")
+        for w in range(1, weeks + 1)
+    ]
     a = c.groupBy(*KEY).agg(
         F.sum(F.col("sum_click").cast("long")).alias("total_clicks_w6"),
         F.size(F.collect_set("date")).cast("long").alias("active_days_w6"),
@@ -204,22 +220,30 @@ def early_click_activity(clicks: DataFrame, vle: DataFrame, cutoff: int = EARLY_
         F.min("date").alias("first_active_day_w6"),
         F.avg("sum_click").alias("mean_daily_clicks"),
         F.coalesce(F.stddev_samp("sum_click"), F.lit(0.0)).alias("std_daily_clicks"),
+        *weekly,
     )
+    mean_w = (weeks + 1) / 2.0
+    ssx = sum((w - mean_w) ** 2 for w in range(1, weeks + 1))
+    trend = sum(((w - mean_w) / ssx) * F.col(f"clicks_week_{w}") for w in range(1, weeks + 1))
     return a.select(
         *KEY, "total_clicks_w6", "active_days_w6", "activity_diversity_w6", "num_sessions_w6",
         "last_active_day_w6", "first_active_day_w6", "mean_daily_clicks", "std_daily_clicks",
         (F.col("last_active_day_w6") - F.col("first_active_day_w6")).alias("active_span"),
         (F.lit(cutoff) - F.col("last_active_day_w6")).alias("recency_from_w6"),
+        *[f"clicks_week_{w}" for w in range(1, weeks + 1)],
+        trend.alias(f"click_trend_w{weeks}"),
     )
 
 
+def early_click_activity(clicks: DataFrame, vle: DataFrame, cutoff: int = EARLY_CUTOFF_DAY) -> DataFrame:
+    """Click behaviour per enrolment over days ``0..cutoff``."""
+    return early_click_block(clicks, vle, cutoff).select(*KEY, *EARLY_ACTIVITY_COLUMNS)
+
+
 def early_weekly_clicks(clicks: DataFrame, cutoff: int = EARLY_CUTOFF_DAY, weeks: int = 6) -> DataFrame:
     """Clicks in each of weeks 1..weeks (zero-filled) and their linear trend
-    ``sum((w - mean_w) * clicks_w) / sum((w - mean_w)^2)``.
-
-    Day ``cutoff`` (42) is in week 7: it belongs to the enrolment's row set but
-    to no week column.
-    """
+    ``sum((w - mean_w) * clicks_w) / sum((w - mean_w)^2)``; day ``cutoff``
+    (42) is in week 7 and in no column."""
     c = day_window(clicks, "date", 0, cutoff).withColumn("week", week_index("date"))
     cols = [
         F.sum(F.when(F.col("week") == w, F.col("sum_click").cast("long")).otherwise(F.lit(0).cast("long")))
@@ -266,10 +290,12 @@ def peer_zscore(df: DataFrame, cols: list[str], by: list[str], suffix: str,
     return joined.select(*(keep if keep is not None else df.columns), *zs)
 
 
-def early_peer_zscores(activity: DataFrame) -> DataFrame:
+PEER_COLUMNS = ["total_clicks_w6", "active_days_w6", "last_active_day_w6", "mean_daily_clicks"]
+
+
+def early_peer_zscores(activity: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Early click features as z-scores within the module, pooling terms."""
-    cols = ["total_clicks_w6", "active_days_w6", "last_active_day_w6", "mean_daily_clicks"]
-    return peer_zscore(activity, cols, ["code_module"], "_peer_z", keep=KEY)
+    return peer_zscore(activity, PEER_COLUMNS, ["code_module"], "_peer_z", keep=keep if keep is not None else KEY)
 
 
 def early_assessments(subs: DataFrame, assessments: DataFrame, cutoff: int = EARLY_CUTOFF_DAY) -> DataFrame:
@@ -346,27 +372,26 @@ RISK_FEATURES = DEMOGRAPHIC_FEATURES + CLICK_FEATURES + ASSESSMENT_FEATURES + RE
 
 
 def early_features(info: DataFrame, clicks: DataFrame, vle: DataFrame, subs: DataFrame,
-                   assessments: DataFrame, reg: DataFrame, cutoff: int = EARLY_CUTOFF_DAY) -> DataFrame:
+                   assessments: DataFrame, reg: DataFrame, cutoff: int = EARLY_CUTOFF_DAY,
+                   stage=None) -> DataFrame:
     """The 38-feature early-warning row per enrolment, and the target.
 
     The enrolment table is the spine; every other block is reduced to one row
-    per ``KEY`` before it is joined, and all joins are on ``KEY``. Non-demographic
+    per ``KEY`` before it is joined, and all joins are on ``KEY``. The click
+    block feeds both the rows and the module statistics of the peer
+    z-scores; ``stage`` (such as ``session.stage_table``) lets the caller
+    compute it once. Non-demographic
     features default to 0 where a block has no row (so an enrolment without
     early clicks gets peer z-scores 0 and recency 0).
     """
-    act = early_click_activity(clicks, vle, cutoff)
-    weekly = early_weekly_clicks(clicks, cutoff)
-    peer = early_peer_zscores(act)
+    block = early_click_block(clicks, vle, cutoff)
+    if stage is not None:
+        block = stage(block)
+    act = early_peer_zscores(block, keep=block.columns)
     asm = early_assessments(subs, assessments, cutoff)
     regf = registration_features(reg)
     spine = encode_demographics(info, with_target=True)
-    out = (
-        spine.join(act, KEY, "left")
-        .join(weekly, KEY, "left")
-        .join(peer, KEY, "left")
-        .join(asm, KEY, "left")
-        .join(regf, KEY, "left")
-    )
+    out = spine.join(act, KEY, "left").join(asm, KEY, "left").join(regf, KEY, "left")
     fill_long = {"total_clicks_w6", "active_days_w6", "activity_diversity_w6", "num_sessions_w6",
                  "clicks_week_1", "clicks_week_2", "clicks_week_3", "clicks_week_4", "clicks_week_5",
                  "clicks_week_6", "num_submissions_w6", "late_submissions_w6", "tma_count", "cma_count"}

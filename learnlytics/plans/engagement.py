@@ -12,9 +12,14 @@ from learnlytics.schema import KEY, TABLES
 from learnlytics.sources.tables import load_tables, read_raw
 
 
-def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def _weekly(spark: SparkSession, data_dir: str, stage: bool = True) -> DataFrame:
+    """Weekly features; staged as a table when several branches read them
+    (the cohort and quantile statistics and the scored rows)."""
+    from learnlytics.session import stage_table
+
     t = load_tables(spark, data_dir, ["student_vle", "vle", "student_assessment", "assessments"])
-    return FT.weekly_features(t["student_vle"], t["vle"], t["student_assessment"], t["assessments"])
+    w = FT.weekly_features(t["student_vle"], t["vle"], t["student_assessment"], t["assessments"])
+    return stage_table(w, "weekly-features") if stage else w
 
 
 def _scores(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
@@ -42,7 +47,7 @@ def weekly_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven weekly engagement features."""
-    return _weekly(spark, data_dir)
+    return _weekly(spark, data_dir, stage=False)
 
 
 def cohort_zscore(spark: SparkSession, data_dir: str) -> DataFrame:

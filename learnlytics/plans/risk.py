@@ -17,9 +17,12 @@ ALL = ["student_info", "student_vle", "vle", "student_assessment", "assessments"
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from learnlytics.session import stage_table
+
     t = load_tables(spark, data_dir, ALL)
     return FT.early_features(t["student_info"], t["student_vle"], t["vle"], t["student_assessment"],
-                             t["assessments"], t["student_registration"])
+                             t["assessments"], t["student_registration"],
+                             stage=lambda df: stage_table(df, "early-clicks"))
 
 
 def stand_in_scores(features: DataFrame) -> DataFrame:

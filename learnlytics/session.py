@@ -81,3 +81,19 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def stage_table(df, name: str):
+    """Write ``df`` once to a fresh table in the shared folder and return the
+    table read back.
+
+    Used where one intermediate result feeds several branches of a plan
+    (statistics joined back to the rows they summarise): the branches then
+    read the written table instead of recomputing it from the raw inputs,
+    and the lineage is cut, so a lost executor does not rerun the whole
+    plan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
