@@ -65,6 +65,38 @@ def attach_assessment(subs: DataFrame, assessments: DataFrame) -> DataFrame:
     return subs.join(a, "id_assessment", "inner")
 
 
+MASK_BITS = 63  # positions a signed 64-bit mask can hold
+
+
+def activity_type_bits(vle: DataFrame) -> DataFrame | None:
+    """The site catalog as ``id_site, type_bit``: one bit per page kind, in
+    sorted order of the kinds, null for a page without a kind.
+
+    A mask of these bits is combined with ``bit_or``, which Spark aggregates
+    in its code-generated hash aggregate; a set of strings needs the slower
+    object aggregate. Returns None when there are more kinds than bits (at
+    most ``MASK_BITS + 1`` kinds are read to decide), and callers then keep
+    sets. Page kinds are a short list of labels, so this is a tiny job.
+    """
+    kinds = [r[0] for r in vle.select("activity_type").where(F.col("activity_type").isNotNull())
+             .distinct().orderBy("activity_type").limit(MASK_BITS + 1).collect()]
+    if len(kinds) > MASK_BITS:
+        return None
+    if kinds:
+        bit = F.create_map(*[x for i, k in enumerate(kinds) for x in (F.lit(k), F.lit(1 << i))])[F.col("activity_type")]
+    else:
+        bit = F.lit(None)
+    return vle.select("id_site", bit.cast("long").alias("type_bit"))
+
+
+def kind_count(df: DataFrame) -> F.Column:
+    """Distinct page kinds of a partial row: bits of ``type_mask`` or the
+    size of ``activity_types``."""
+    if "type_mask" in df.columns:
+        return F.coalesce(F.bit_count("type_mask"), F.lit(0)).cast("long")
+    return F.size("activity_types").cast("long")
+
+
 def _day_mask_sums(mask: F.Column, days: int = DAYS_PER_WEEK):
     """Count, sum and sum of squares of the positions set in a day bit mask."""
     bits = [((mask.bitwiseAND(F.lit(1 << i))) != 0).cast("long") for i in range(days)]
@@ -75,16 +107,22 @@ def _day_mask_sums(mask: F.Column, days: int = DAYS_PER_WEEK):
 
 
 def weekly_click_partials(clicks: DataFrame, vle: DataFrame | None,
-                          lo: int = 0, hi: int = LAST_WEEKLY_DAY) -> DataFrame:
+                          lo: int = 0, hi: int = LAST_WEEKLY_DAY, kind_sets: bool = False) -> DataFrame:
     """One partial-aggregatable pass over the click log per ``KEY, week``.
 
     Columns: total_clicks, day_mask (bit x set when day x of the week has
-    clicks), sxy (sum of x * clicks), last_active_day and, with ``vle``,
-    activity_types (the distinct page kinds). Partials of disjoint slices of
-    the log merge exactly with ``merge_weekly_partials``.
+    clicks), sxy (sum of x * clicks), last_active_day and, with ``vle``, the
+    distinct page kinds: a ``type_mask`` of page-kind bits, or the set
+    ``activity_types`` when ``kind_sets`` is set or the kinds do not fit a
+    mask. Partials kept as sets, of disjoint slices of the log, merge exactly
+    with ``merge_weekly_partials``; bit codes depend on the catalog, so
+    stored partials use sets.
     """
     c = day_window(clicks, "date", lo, hi).select(*KEY, "id_site", "date", "sum_click")
-    if vle is not None:
+    bits = activity_type_bits(vle) if vle is not None and not kind_sets else None
+    if bits is not None:
+        c = c.join(bits, "id_site", "left")
+    elif vle is not None:
         c = attach_activity_type(c, vle)
     c = c.withColumn("week", week_index("date")).withColumn("x", day_in_week("date", "week").cast("int"))
     aggs = [
@@ -93,7 +131,9 @@ def weekly_click_partials(clicks: DataFrame, vle: DataFrame | None,
         F.sum((F.col("x") * F.col("sum_click")).cast("long")).alias("sxy"),
         F.max("date").alias("last_active_day"),
     ]
-    if vle is not None:
+    if bits is not None:
+        aggs.append(F.bit_or("type_bit").alias("type_mask"))
+    elif vle is not None:
         aggs.append(F.collect_set("activity_type").alias("activity_types"))
     return c.groupBy(*KEY, "week").agg(*aggs)
 
@@ -117,7 +157,7 @@ def weekly_activity(clicks: DataFrame, vle: DataFrame, lo: int = 0, hi: int = LA
     return agg.select(
         *KEY, "week", "total_clicks",
         F.bit_count("day_mask").cast("long").alias("active_days"),
-        F.size("activity_types").cast("long").alias("activity_diversity"), "last_active_day",
+        kind_count(agg).alias("activity_diversity"), "last_active_day",
     )
 
 
@@ -163,7 +203,7 @@ def finish_weekly_features(partials: DataFrame, subs: DataFrame, assessments: Da
     clicks_part = partials.select(
         *KEY, "week", "total_clicks",
         F.bit_count("day_mask").cast("long").alias("active_days"),
-        F.size("activity_types").cast("long").alias("activity_diversity"),
+        kind_count(partials).alias("activity_diversity"),
         _slope_from(partials).alias("click_trend_slope"),
         recency_score("week", "last_active_day").alias("recency_score"),
     )
@@ -199,13 +239,23 @@ def early_click_block(clicks: DataFrame, vle: DataFrame, cutoff: int = EARLY_CUT
     each week 1..weeks, from one aggregate over the click log.
 
     mean and std of sum_click are per click row, not per day;
-    num_sessions_w6 counts distinct pages (unknown pages included). The
-    distinct-day and distinct-page sets are bounded by the window length and
+    num_sessions_w6 counts distinct pages (unknown pages included). Distinct
+    days and page kinds are bit masks; the distinct-page set is bounded by
     the site catalog. Day ``cutoff`` (42) is in week 7: it belongs to the
     enrolment's totals but to no week column.
     """
-    c = attach_activity_type(day_window(clicks, "date", 0, cutoff).select(*KEY, "id_site", "date", "sum_click"), vle)
+    c = day_window(clicks, "date", 0, cutoff).select(*KEY, "id_site", "date", "sum_click")
+    bits = activity_type_bits(vle)
+    c = c.join(bits, "id_site", "left") if bits is not None else attach_activity_type(c, vle)
     c = c.withColumn("week", week_index("date"))
+    if cutoff <= MASK_BITS:
+        days = F.coalesce(F.bit_count(F.bit_or(F.expr("shiftleft(cast(1 as bigint), date)"))), F.lit(0))
+    else:
+        days = F.size(F.collect_set("date"))
+    if bits is not None:
+        kinds = F.coalesce(F.bit_count(F.bit_or("type_bit")), F.lit(0))
+    else:
+        kinds = F.size(F.collect_set("activity_type"))
     weekly = [
         F.sum(F.when(F.col("week") == w, F.col("sum_click").cast("long")).otherwise(F.lit(0).cast("long")))
         .alias(f"clicks_week_{w}")
@@ -213,8 +263,8 @@ def early_click_block(clicks: DataFrame, vle: DataFrame, cutoff: int = EARLY_CUT
     ]
     a = c.groupBy(*KEY).agg(
         F.sum(F.col("sum_click").cast("long")).alias("total_clicks_w6"),
-        F.size(F.collect_set("date")).cast("long").alias("active_days_w6"),
-        F.size(F.collect_set("activity_type")).cast("long").alias("activity_diversity_w6"),
+        days.cast("long").alias("active_days_w6"),
+        kinds.cast("long").alias("activity_diversity_w6"),
         F.size(F.collect_set("id_site")).cast("long").alias("num_sessions_w6"),
         F.max("date").alias("last_active_day_w6"),
         F.min("date").alias("first_active_day_w6"),

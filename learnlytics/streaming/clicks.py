@@ -180,7 +180,7 @@ class WeeklyClickTable:
         """Merge one batch of click rows; False if it was merged before."""
         if batch_id in self.merged_batches():
             return False
-        new = FT.weekly_click_partials(batch, self.vle)
+        new = FT.weekly_click_partials(batch, self.vle, kind_sets=True)
         touched = new.select(*KEY, "week")
         old = self.partials(before=batch_id).join(touched, [*KEY, "week"], "left_semi")
         merged = FT.merge_weekly_partials(new.unionByName(old))
