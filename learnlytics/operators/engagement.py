@@ -119,19 +119,50 @@ def standardize(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> Data
     return df.select(*keep, *out)
 
 
+def logistic_newton(data: DataFrame, cols: Sequence[str], label: str, c: float = 1.0,
+                    max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
+    """Coefficients and intercept (last) of the L2 logistic regression
+    minimising ``0.5 |w|^2 + C * sum(log-loss)``, intercept unpenalised.
+
+    Newton's method: each iteration is one aggregate over ``data`` giving
+    the gradient and the Hessian (d + 1 and (d + 1)(d + 2)/2 sums, combined
+    map-side), and a (d + 1)-square solve on the driver. It converges in a
+    handful of passes where a first-order solver needs dozens.
+    """
+    d = len(cols)
+    x = [F.col(col) for col in cols] + [F.lit(1.0)]
+    y = F.col(label)
+    b = np.zeros(d + 1)
+    pairs = [(i, j) for i in range(d + 1) for j in range(i, d + 1)]
+    for _ in range(max_iter):
+        eta = sum((F.lit(float(b[i])) * x[i] for i in range(d + 1)), F.lit(0.0))
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+        fit = data.select(*cols, (p - y).alias("_r"), (p * (F.lit(1.0) - p)).alias("_w"))
+        r, w = F.col("_r"), F.col("_w")
+        row = fit.agg(*[F.sum(r * x[i]).alias(f"g{i}") for i in range(d + 1)],
+                      *[F.sum(w * x[i] * x[j]).alias(f"h{i}_{j}") for i, j in pairs]).collect()[0]
+        g = c * np.array([row[f"g{i}"] or 0.0 for i in range(d + 1)])
+        h = np.zeros((d + 1, d + 1))
+        for i, j in pairs:
+            h[i, j] = h[j, i] = c * (row[f"h{i}_{j}"] or 0.0)
+        g[:d] += b[:d]
+        h[np.arange(d), np.arange(d)] += 1.0
+        step = np.linalg.lstsq(h, g, rcond=None)[0]
+        b = b - step
+        if np.max(np.abs(step)) < tol:
+            break
+    return b
+
+
 def learn_feature_weights(means: DataFrame, info: DataFrame, cols: Sequence[str] = ADJ,
-                          c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8) -> dict[str, float]:
+                          c: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> dict[str, float]:
     """Weights of the seven features from an L2 logistic regression of
     success (Pass or Distinction) on standardised enrolment means.
 
     The objective is ``0.5 |w|^2 + C * sum(log-loss)`` with an unpenalised
-    intercept; MLlib's mean-loss form gives the same solution with
-    ``regParam = 1 / (C n)``. Returns ``|w_i| / sum |w_j|`` per feature name
-    (without ``_adj``). Only the seven coefficients reach the driver.
+    intercept, fitted by ``logistic_newton``. Returns ``|w_i| / sum |w_j|``
+    per feature name (without ``_adj``). Only sums reach the driver.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
     rows = means.join(info.select(*KEY, success_flag("final_result").alias("label")), KEY, "inner").dropna(
         subset=list(cols))
     names = [x[:-4] if x.endswith("_adj") else x for x in cols]
@@ -144,18 +175,10 @@ def learn_feature_weights(means: DataFrame, info: DataFrame, cols: Sequence[str]
     zcols = []
     for col in cols:
         m, s = stats[f"{col}__m"], stats[f"{col}__s"]
-        zcols.append(F.lit(0.0) if not s else (F.col(col) - F.lit(m)) / F.lit(s))
-    data = rows.select(F.col("label").cast("double").alias("label"),
-                       F.array(*zcols).alias("_z"))
-    data = VectorAssembler(inputCols=list(cols), outputCol="features").transform(
-        data.select("label", *[F.col("_z")[i].alias(col) for i, col in enumerate(cols)])
-    ).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        zcols.append((F.lit(0.0) if not s else (F.col(col) - F.lit(m)) / F.lit(s)).alias(col))
+    data = rows.select(F.col("label").cast("double").alias("label"), *zcols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = LogisticRegression(
-            featuresCol="features", labelCol="label", regParam=1.0 / (c * n), elasticNetParam=0.0,
-            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-        )
-        coef = lr.fit(data).coefficients.toArray()
+        coef = logistic_newton(data, list(cols), "label", c, max_iter, tol)[: len(cols)]
     finally:
         data.unpersist()
     total = float(sum(abs(x) for x in coef))
