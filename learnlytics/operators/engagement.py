@@ -311,9 +311,12 @@ class KMeansRuns:
                 rows = [(k, r, kv, v) for (k, r), (kv, v) in best.items()]
                 yield pd.DataFrame(rows, columns=["k", "r", "key", "v"])
 
-            got = self.points.mapInPandas(pick, "k int, r int, key double, v array<double>").groupBy("k", "r").agg(
-                F.min_by("v", "key").alias("v"), F.min("key").alias("key")).collect()
-            found = {(row["k"], row["r"]): row for row in got}
+            got = self.points.mapInPandas(pick, "k int, r int, key double, v array<double>").collect()
+            found = {}
+            for row in got:
+                run = (row["k"], row["r"])
+                if run not in found or row["key"] < found[run]["key"]:
+                    found[run] = row
             for run in active:
                 row = found.get(run)
                 if row is None or row["key"] == float("inf"):
@@ -358,17 +361,19 @@ class KMeansRuns:
                         rows.append((k, r, c, int(n[c]), float(cost[c]), sums[c].tolist()))
             yield pd.DataFrame(rows, columns=["k", "r", "c", "n", "cost", "s"])
 
-        parts = self.points.mapInPandas(assign, "k int, r int, c int, n long, cost double, s array<double>")
-        agg = parts.groupBy("k", "r", "c").agg(
-            F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-            *[F.sum(F.col("s")[i]).alias(f"s{i}") for i in range(dim)],
-        ).collect()
+        # one row per task, run and non-empty cluster: added up here rather
+        # than through a shuffle, since each pass is a single small stage
+        parts = self.points.mapInPandas(assign, "k int, r int, c int, n long, cost double, s array<double>").collect()
+        totals = {}
+        for row in parts:
+            key = (row["k"], row["r"], row["c"])
+            n, cost, sums = totals.get(key, (0, 0.0, np.zeros(dim)))
+            totals[key] = (n + row["n"], cost + row["cost"], sums + np.asarray(row["s"], dtype=np.float64))
         new = {run: [list(c) for c in cs] for run, cs in centres.items()}
         cost = {run: 0.0 for run in centres}
-        for row in agg:
-            run = (row["k"], row["r"])
-            new[run][row["c"]] = [row[f"s{i}"] / row["n"] for i in range(dim)]
-            cost[run] += row["cost"]
+        for (k, r, c), (n, cst, sums) in totals.items():
+            new[(k, r)][c] = (sums / n).tolist()
+            cost[(k, r)] += cst
         return new, cost
 
     def fit(self, ks: Sequence[int], restarts: int, max_iter: int = 300, tol: float = 1e-9):
