@@ -70,6 +70,9 @@ class ForestSettings:
     features: str = "sqrt"
     seed: int = 42
     boost: float = 1.5
+    # memory for the split statistics of one pass; more lets a pass grow
+    # more nodes of the 200 trees, so fewer passes over the rows
+    node_memory_mb: int = 1024
 
 
 def positive_weight(train: DataFrame, label: str = "target", boost: float = 1.5) -> float:
@@ -111,9 +114,13 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings(), fe
     data = _weighted(train, w, label).select(*features, F.col(label).cast("double").alias("label"), "weight")
     rf = RandomForestClassifier(
         labelCol="label", weightCol="weight", numTrees=settings.trees, maxDepth=settings.depth,
-        featureSubsetStrategy=settings.features, seed=settings.seed,
+        featureSubsetStrategy=settings.features, seed=settings.seed, maxMemoryInMB=settings.node_memory_mb,
     )
-    return Pipeline(stages=[_assembler(features), rf]).fit(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[_assembler(features), rf]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, out: str = "risk") -> DataFrame:
