@@ -101,6 +101,33 @@ def pr_curve(scored: DataFrame, score: str = "risk", label: str = "target") -> D
     )
 
 
+def threshold_sweep(scored: DataFrame, score: str = "risk", label: str = "target",
+                    min_recall: float = 0.9, min_f1: float = 0.4) -> DataFrame:
+    """Precision, recall and F1 of ``score >= t`` at every distinct score t,
+    with the operating point marked.
+
+    ``chosen`` is true on the highest threshold whose recall is at least
+    ``min_recall`` and whose F1 is at least ``min_f1`` (no row when none
+    qualifies): the most selective alert list that still reaches that share
+    of the at-risk enrolments. The choice is one aggregate over the curve,
+    broadcast back as one row.
+    """
+    run = running_totals_desc(score_counts(scored, score, label), ["pos", "neg"])
+    tp, fp = F.col("pos_ge"), F.col("neg_ge")
+    fn = F.col("pos_all") - F.col("pos_ge")
+    precision = F.try_divide(tp.cast("double"), tp + fp)
+    recall = F.try_divide(tp.cast("double"), F.col("pos_all"))
+    curve = run.select(
+        F.col("score").alias("threshold"), tp.cast("long").alias("tp"), fp.cast("long").alias("fp"),
+        fn.cast("long").alias("fn"), precision.alias("precision"), recall.alias("recall"),
+    ).withColumn("f1", F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"),
+                                               F.col("precision") + F.col("recall")), F.lit(0.0)))
+    ok = (F.col("recall") >= min_recall) & (F.col("f1") >= min_f1)
+    best = curve.agg(F.max(F.when(ok, F.col("threshold"))).alias("_best"))
+    j = curve.join(F.broadcast(best), how="left", on=F.col("threshold") == F.col("_best"))
+    return j.select(*curve.columns, F.col("_best").isNotNull().alias("chosen"))
+
+
 def roc_auc(scored: DataFrame, score: str = "risk", label: str = "target") -> DataFrame:
     """Exact area under the ROC curve: the share of (positive, negative)
     pairs ranked correctly, ties counting one half; null for an empty class.

@@ -111,5 +111,29 @@ def split_summary(features: DataFrame, train_terms: Sequence[str], test_terms: S
     )
 
 
+def shares_within(df: DataFrame, group: str, value: str, count_name: str = "count") -> DataFrame:
+    """Rows per ``group, value`` and their share of the group's rows.
+
+    The counts are one aggregate; the group totals are a second, small one
+    (one row per group), joined back, so no group is gathered in one task.
+    """
+    g = df.groupBy(group, value).agg(F.count(F.lit(1)).alias(count_name))
+    totals = g.groupBy(group).agg(F.sum(count_name).alias("_total"))
+    j = g.join(totals, [group], "inner")
+    return j.select(group, value, count_name, (F.col(count_name) / F.col("_total")).alias("share"))
+
+
+def weekly_run_engagement(scores: DataFrame, score: str = "engagement_score") -> DataFrame:
+    """Per module run and week: active enrolments (those with a scored
+    week), mean, minimum and maximum score. Partially aggregated before the
+    shuffle; the key is a run and a week, never a single large group."""
+    return scores.groupBy("code_module", "code_presentation", "week").agg(
+        F.count(F.lit(1)).alias("active_enrolments"),
+        F.avg(score).alias("mean_score"),
+        F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"),
+    )
+
+
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)

@@ -168,6 +168,27 @@ def archetype_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.archetype_trajectories(scores, labelled)
 
 
+def _labelled_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    info = load_tables(spark, data_dir, ["student_info"])["student_info"]
+    traj = E.score_trajectories(_scores(spark, data_dir), info)
+    clustered, _, _ = E.cluster_trajectories(traj)
+    return clustered.join(
+        F.broadcast(E.label_archetypes(E.cluster_profiles(clustered)).select("cluster", "archetype")),
+        ["cluster"], "inner")
+
+
+def archetype_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolments and share of each final result within each fitted
+    trajectory archetype: how the archetypes end."""
+    return ST.shares_within(_labelled_clusters(spark, data_dir), "archetype", "final_result", "enrolments")
+
+
+def weekly_engagement_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active enrolments and mean, minimum and maximum weekly engagement
+    score per module, presentation and week, for course teams."""
+    return ST.weekly_run_engagement(_scores(spark, data_dir))
+
+
 def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed copies of the seven input tables with bad rows quarantined."""
     from learnlytics.session import scratch_path

@@ -158,6 +158,11 @@ FROM scores s JOIN student_info i USING (code_module, code_presentation, id_stud
 WHERE s.week BETWEEN 1 AND 30
 GROUP BY s.week, i.final_result"""
 
+WEEKLY_ENGAGEMENT_BY_RUN_SQL = f"""WITH {_SCORES}
+SELECT code_module, code_presentation, week, CAST(COUNT(*) AS BIGINT) AS active_enrolments,
+       AVG(engagement_score) AS mean_score, MIN(engagement_score) AS min_score, MAX(engagement_score) AS max_score
+FROM scores GROUP BY code_module, code_presentation, week"""
+
 SCORE_DENSITY_BY_RESULT_SQL = f"""WITH {_SCORES},
 j AS (
     SELECT i.final_result, s.engagement_score AS x

@@ -183,6 +183,14 @@ def fit_forest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.predict_risk(forest_model(spark, data_dir), _split(spark, data_dir)[1])
 
 
+def risk_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the calibrated risk at every threshold on
+    the test terms, marking the highest threshold with recall of at least
+    0.9 and F1 of at least 0.4 as the operating point."""
+    scored = R.predict_risk(calibrated_model(spark, data_dir), _split(spark, data_dir)[1])
+    return M.threshold_sweep(scored, "risk")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 38 features ranked by gain importance in the boosted model; the
     first three are the risk drivers."""

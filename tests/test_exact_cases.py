@@ -261,3 +261,56 @@ def test_svd_matches_dense(spark):
     for (i, m), s in got.items():
         assert s == pytest.approx(recon[i, int(m[1:])], abs=1e-9)
     assert len(got) == len({i for i, _, _ in rows}) * 7
+
+
+def test_threshold_sweep_matches_brute_force(spark):
+    # scores with ties, a null score and both classes at one score
+    rows = [(0.9, 1), (0.9, 0), (0.8, 1), (0.7, 1), (0.7, 1), (0.5, 0), (0.4, 1), (0.2, 0), (0.1, 0),
+            (None, 1), (0.05, 1)]
+    df = spark.createDataFrame(rows, "risk double, target int")
+    got = {r["threshold"]: r for r in M.threshold_sweep(df, "risk", min_recall=0.8, min_f1=0.4).collect()}
+    scored = [(p, y) for p, y in rows if p is not None]
+    pos_all = sum(y for _, y in scored)
+    assert sorted(got) == sorted({p for p, _ in scored})
+    qualifying = []
+    for t, r in got.items():
+        tp = sum(1 for p, y in scored if p >= t and y == 1)
+        fp = sum(1 for p, y in scored if p >= t and y == 0)
+        prec, rec = tp / (tp + fp), tp / pos_all
+        f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
+        assert (r["tp"], r["fp"], r["fn"]) == (tp, fp, pos_all - tp)
+        assert r["precision"] == pytest.approx(prec) and r["recall"] == pytest.approx(rec)
+        assert r["f1"] == pytest.approx(f1)
+        if rec >= 0.8 and f1 >= 0.4:
+            qualifying.append(t)
+    assert [t for t, r in got.items() if r["chosen"]] == [max(qualifying)]
+    none = M.threshold_sweep(df, "risk", min_recall=1.1).where("chosen").count()
+    assert none == 0
+
+
+def test_shares_within_groups(spark):
+    from learnlytics.operators import stats as ST
+
+    rows = [("a", "Pass")] * 3 + [("a", "Fail")] + [("b", "Withdrawn")] * 2 + [("b", None)]
+    df = spark.createDataFrame(rows, "archetype string, final_result string")
+    got = {(r["archetype"], r["final_result"]): (r["enrolments"], r["share"])
+           for r in ST.shares_within(df, "archetype", "final_result", "enrolments").collect()}
+    assert got == {("a", "Pass"): (3, 0.75), ("a", "Fail"): (1, 0.25),
+                   ("b", "Withdrawn"): (2, pytest.approx(2 / 3)), ("b", None): (1, pytest.approx(1 / 3))}
+
+
+def test_many_page_kinds_fall_back_to_sets(spark):
+    # 70 page kinds, more than a 63-bit mask holds
+    vle = spark.createDataFrame([(i, "AAA", "2013J", f"kind{i:02d}", None, None) for i in range(70)],
+                                struct_type("vle"))
+    t0 = dt.datetime(2013, 10, 1)
+    clicks = spark.createDataFrame([(*KEY, i, i % 5, 1, t0) for i in range(70)] + [(*KEY, 99, 1, 1, t0)],
+                                   struct_type("student_vle"))
+    assert FT.activity_type_bits(vle) is None
+    w = FT.weekly_activity(clicks, vle).collect()
+    assert [(r["week"], r["activity_diversity"], r["active_days"]) for r in w] == [(1, 70, 5)]
+    e = FT.early_click_activity(clicks, vle).collect()[0]
+    assert (e["activity_diversity_w6"], e["num_sessions_w6"], e["active_days_w6"]) == (70, 71, 5)
+    few = vle.where("id_site < 10")
+    assert FT.activity_type_bits(few) is not None
+    assert FT.weekly_activity(clicks, few).collect()[0]["activity_diversity"] == 10

@@ -13,7 +13,8 @@ KEYS = ["code_module", "code_presentation", "id_student", "week", "feature", "fi
 
 # Scores are rounded to one decimal; a value within 1e-9 of a midpoint may
 # round either way, which moves a score by 0.1.
-SCORE_DERIVED = {"engagement_score", "score_summary", "score_by_outcome_week", "score_density_by_result"}
+SCORE_DERIVED = {"engagement_score", "score_summary", "score_by_outcome_week", "score_density_by_result",
+                 "weekly_engagement_by_run"}
 
 
 def _cases():
