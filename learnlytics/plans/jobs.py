@@ -17,7 +17,7 @@ from learnlytics.operators import recommend as RC
 from learnlytics.plans import recommend as rec_plans
 from learnlytics.plans import risk as risk_plans
 from learnlytics.schema import KEY
-from learnlytics.session import scratch_path
+from learnlytics.session import scratch_path, stage_table
 from learnlytics.sources.sinks import write_table
 from learnlytics.sources.tables import load_tables
 
@@ -33,16 +33,16 @@ def engagement_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = (out_dir or scratch_path(spark, "engagement")).rstrip("/")
     t = load_tables(spark, data_dir, ["student_vle", "vle", "student_assessment", "assessments", "student_info"])
     info = t["student_info"]
-    weekly = FT.weekly_features(t["student_vle"], t["vle"], t["student_assessment"], t["assessments"])
-    weekly = weekly.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        adj = E.cohort_zscore(weekly)
-        weights = E.learn_feature_weights(E.enrolment_means(adj), info)
-        write_table(E.weights_table(spark, weights), f"{out}/feature_weights")
-        scores = E.engagement_score(E.quantile_scale(adj), weights)
-        write_table(weekly.join(scores, [*KEY, "week"], "inner"), f"{out}/weekly_scores")
-    finally:
-        weekly.unpersist()
+    # the weekly features feed the cohort statistics, the weights, the
+    # quantiles and the scored rows: written once to the shared folder, so
+    # a lost executor rereads them instead of rescanning the click log
+    weekly = stage_table(FT.weekly_features(t["student_vle"], t["vle"], t["student_assessment"], t["assessments"]),
+                         "weekly-features")
+    adj = E.cohort_zscore(weekly)
+    weights = E.learn_feature_weights(E.enrolment_means(adj), info)
+    write_table(E.weights_table(spark, weights), f"{out}/feature_weights")
+    scores = E.engagement_score(E.quantile_scale(adj), weights)
+    write_table(weekly.join(scores, [*KEY, "week"], "inner"), f"{out}/weekly_scores")
     scored = spark.read.parquet(f"{out}/weekly_scores")
     traj = E.score_trajectories(scored.select(*KEY, "week", "engagement_score"), info)
     clustered, _, _ = E.cluster_trajectories(traj, k, restarts)

@@ -108,3 +108,24 @@ def test_ingest_quarantines_bad_rows(spark, tmp_path):
     assert rows == [("AAA", "2013J", 268), ("BBB", "2013B", 240)]
     reasons = sorted(r.reason for r in quarantined(spark, str(tmp_path / "out"), "courses").collect())
     assert reasons == ["bad module_presentation_length", "null key code_module"]
+
+
+def test_engagement_job_outputs(spark, tmp_path):
+    from learnlytics.plans import engagement_sql, jobs
+    from tests.helpers import duck
+
+    path = data_dir("sf0.001")
+    out = str(tmp_path / "engagement")
+    scored = jobs.engagement_job(spark, path, out).toPandas()
+    weekly = duck(path).execute(engagement_sql.WEEKLY_FEATURES_SQL).df()
+    assert_frames_match(scored[list(weekly.columns)], weekly, ["code_module", "code_presentation", "id_student", "week"],
+                        atol=1e-6, rtol=1e-6)
+    assert scored.engagement_score.between(0, 100).all()
+    weights = spark.read.parquet(f"{out}/feature_weights").toPandas()
+    assert len(weights) == 7 and abs(weights.weight.sum() - 1) < 1e-9 and (weights.weight >= 0).all()
+    arche = spark.read.parquet(f"{out}/archetypes").toPandas()
+    info = spark.read.parquet(f"{path}/student_info.parquet").dropna(subset=["final_result"]).toPandas()
+    keys = ["code_module", "code_presentation", "id_student"]
+    expected = scored[keys].drop_duplicates().merge(info[keys].drop_duplicates(), on=keys)
+    assert len(arche) == len(expected) and not arche.duplicated(keys).any()
+    assert set(arche.cluster) <= {0, 1, 2, 3} and arche.archetype.notna().all()
