@@ -2,17 +2,33 @@
 Lundberg, Erion and Lee, 2018).
 
 The fitted trees are model-sized: their node tables are read from the saved
-model and shipped with the task closure. Each task explains its own rows
-with plain Python loops over the trees, so the rows never leave the
+model and shipped with the task closure, so the rows never leave the
 executors. Contributions are in log-odds: MLlib's boosted classifier gives
 ``p = 1 / (1 + exp(-2 F))`` for the weighted tree sum F, so each tree's
 values are scaled by twice its weight.
+
+Path-dependent TreeSHAP has a closed form per leaf. Merge the splits on one
+feature along the leaf's path into an interval (lo, hi] and a cover fraction
+z (the product of child-to-parent cover ratios); let o be 1 when the row lies
+in the interval. For the n distinct features of the path, feature u gets
+
+    value * (o_u - z_u) * sum_k k! (n-1-k)! / n! * [t^k] prod_{s != u} (z_s + o_s t)
+
+Since o is 0 or 1, a leaf's contributions depend only on the pattern of o
+over its at most ``depth`` features. Each task builds, once, a table per tree
+of leaves x patterns x features, and then explains a batch of rows with
+array operations: compare, look the pattern up, and add the contributions
+into the feature columns with one matrix product. ``tree_shap`` is the
+per-row recursion of the paper, kept as a reference for checking.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,6 +137,95 @@ def tree_shap(x: Sequence[float], tree: dict, phi: list[float]) -> None:
     recurse(0, ([], [], [], []), 1.0, 1.0, -1)
 
 
+def leaf_paths(tree: dict) -> list[tuple[float, list[tuple[int, float, float, float]]]]:
+    """Per leaf: its value and, per distinct feature on its path, (feature,
+    lo, hi, z): the row follows the path on that feature when
+    ``not x <= lo`` and ``x <= hi`` (a missing value goes right)."""
+    left, right, feat, thr, value, cover = (tree[k] for k in ("left", "right", "feat", "thr", "value", "cover"))
+    out = []
+    stack = [(0, {})]
+    while stack:
+        j, path = stack.pop()
+        if left[j] < 0:
+            out.append((value[j], [(f, lo, hi, z) for f, (lo, hi, z) in path.items()]))
+            continue
+        f = feat[j]
+        lo, hi, z = path.get(f, (-np.inf, np.inf, 1.0))
+        for child, went_left in ((left[j], True), (right[j], False)):
+            p = dict(path)
+            frac = cover[child] / cover[j]
+            p[f] = (lo, min(hi, thr[j]), z * frac) if went_left else (max(lo, thr[j]), hi, z * frac)
+            stack.append((child, p))
+    return out
+
+
+class LeafTables:
+    """One tree's leaves as arrays, with the Shapley contributions of every
+    leaf for every pattern of satisfied path features."""
+
+    def __init__(self, tree: dict, n_features: int):
+        leaves = leaf_paths(tree)
+        depth = max(1, max(len(p) for _, p in leaves))
+        nl = len(leaves)
+        self.depth = depth
+        self.feat = np.zeros((nl, depth), dtype=np.int64)
+        self.lo = np.full((nl, depth), -np.inf)
+        self.hi = np.full((nl, depth), np.inf)
+        z = np.ones((nl, depth))
+        self.valid = np.zeros((nl, depth), dtype=bool)
+        n = np.zeros(nl, dtype=np.int64)
+        v = np.zeros(nl)
+        for i, (val, path) in enumerate(leaves):
+            v[i] = val * tree["scale"]
+            n[i] = len(path)
+            for d, (f, lo, hi, zz) in enumerate(path):
+                self.feat[i, d], self.lo[i, d], self.hi[i, d], z[i, d] = f, lo, hi, zz
+                self.valid[i, d] = True
+        self.no_upper = np.isposinf(self.hi)
+        self.table = self._table(v, z, n)
+        # (leaf, slot) -> feature column, for adding slots into features
+        onehot = np.zeros((nl * depth, n_features))
+        rows = np.nonzero(self.valid.reshape(-1))[0]
+        onehot[rows, self.feat.reshape(-1)[rows]] = 1.0
+        self.onehot = onehot
+
+    def _table(self, v, z, n):
+        nl, depth = z.shape
+        patterns = np.arange(1 << depth)
+        bits = ((patterns[:, None] >> np.arange(depth)[None, :]) & 1).astype(np.float64)
+        o = bits[None, :, :] * self.valid[:, None, :]  # (leaf, pattern, slot)
+        zz = np.broadcast_to(z[:, None, :], o.shape)
+        # permutation weights k! (n-1-k)! / n! per leaf, zero beyond n - 1
+        w = np.zeros((nl, depth))
+        for i in range(nl):
+            m = int(n[i])
+            for k in range(m):
+                w[i, k] = math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m)
+        table = np.zeros((nl, 1 << depth, depth))
+        for u in range(depth):
+            coef = np.zeros((nl, 1 << depth, depth))
+            coef[..., 0] = 1.0
+            for s in range(depth):
+                if s == u:
+                    continue
+                shifted = np.zeros_like(coef)
+                shifted[..., 1:] = coef[..., :-1] * o[..., s:s + 1]
+                coef = coef * zz[..., s:s + 1] + shifted
+            g = (coef * w[:, None, :]).sum(-1)
+            table[..., u] = np.where(self.valid[:, None, u], v[:, None] * (o[..., u] - zz[..., u]) * g, 0.0)
+        return table
+
+    def add_to(self, x: np.ndarray, phi: np.ndarray) -> None:
+        """Add this tree's contributions for the rows ``x`` into ``phi``."""
+        xf = x[:, self.feat]  # (row, leaf, slot)
+        with np.errstate(invalid="ignore"):
+            o = ~(xf <= self.lo) & ((xf <= self.hi) | self.no_upper) & self.valid
+        idx = (o.astype(np.int64) << np.arange(self.depth)).sum(-1)  # (row, leaf)
+        leaves = np.arange(self.table.shape[0])[None, :]
+        contrib = self.table[leaves, idx]  # (row, leaf, slot)
+        phi += contrib.reshape(len(x), -1) @ self.onehot
+
+
 def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] = RISK_FEATURES,
                 keep: Sequence[str] = KEY) -> DataFrame:
     """Per row: the base value and one log-odds contribution per feature
@@ -135,17 +240,15 @@ def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] =
     def explain(batches):
         import pandas as pd
 
+        tables = [LeafTables(t, len(feats)) for t in trees if t["left"][0] >= 0]
         for pdf in batches:
             xs = pdf[feats].astype(float).to_numpy()
-            out = []
-            for x in xs:
-                phi = [0.0] * len(feats)
-                for t in trees:
-                    tree_shap(x, t, phi)
-                out.append(phi)
+            phi = np.zeros((len(xs), len(feats)))
+            for t in tables:
+                t.add_to(xs, phi)
             res = pdf[keep].copy()
             res["base_value"] = base
-            res["contributions"] = out
+            res["contributions"] = list(phi)
             yield res
 
     schema = rows.select(*keep).schema.simpleString()[7:-1]

@@ -59,6 +59,55 @@ def test_repeated_feature_on_path():
         assert phi == pytest.approx(_brute_shapley(t, x, 1), abs=1e-12)
 
 
+def _random_tree(rng, n_features, depth):
+    """A random binary tree in node-array form; features may repeat on a path
+    and leaves sit at uneven depths."""
+    left, right, feat, thr, value, cover = [], [], [], [], [], []
+
+    def grow(level, c):
+        j = len(left)
+        left.append(-1), right.append(-1), feat.append(-1), thr.append(0.0), value.append(0.0), cover.append(c)
+        if level < depth and (level < 2 or rng.random() < 0.8):
+            feat[j] = int(rng.integers(n_features))
+            thr[j] = float(rng.normal())
+            share = float(rng.uniform(0.1, 0.9))
+            left[j] = grow(level + 1, c * share)
+            right[j] = grow(level + 1, c * (1 - share))
+        else:
+            value[j] = float(rng.normal())
+        return j
+
+    grow(0, 100.0)
+    return {"left": left, "right": right, "feat": feat, "thr": thr, "value": value, "cover": cover,
+            "scale": float(rng.uniform(0.5, 2.0))}
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2, 3])
+def test_leaf_tables_equal_recursion(seed):
+    rng = np.random.default_rng(seed)
+    n = 4
+    trees = [_random_tree(rng, n, int(rng.integers(1, 7))) for _ in range(6)]
+    x = rng.normal(size=(40, n))
+    x[::7, 1] = np.nan  # missing values go right
+    x[3] = [t for t in (trees[0]["thr"][0], 0.0, 0.0, 0.0)]  # a value on a threshold goes left
+    got = np.zeros((len(x), n))
+    for t in trees:
+        if t["left"][0] >= 0:
+            X.LeafTables(t, n).add_to(x, got)
+    for r in range(len(x)):
+        want = [0.0] * n
+        for t in trees:
+            X.tree_shap(list(x[r]), t, want)
+        assert got[r] == pytest.approx(want, abs=1e-10)
+
+
+def test_leaf_tables_match_brute_force():
+    for x in ([0, 0, 0], [1, 0, 1], [0, 1, 0], [1, 1, 1]):
+        phi = np.zeros((1, 3))
+        X.LeafTables(TINY, 3).add_to(np.array([x], dtype=float), phi)
+        assert list(phi[0]) == pytest.approx(_brute_shapley(TINY, x, 3), abs=1e-12)
+
+
 @pytest.fixture(scope="module")
 def risk_rows(spark):
     """Made-up early-warning rows with a planted signal in two features."""
