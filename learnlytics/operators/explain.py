@@ -25,6 +25,7 @@ per-row recursion of the paper, kept as a reference for checking.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -226,6 +227,18 @@ class LeafTables:
         phi += contrib.reshape(len(x), -1) @ self.onehot
 
 
+# The leaf tables of the model being explained, kept by each Python worker
+# so that the tasks it runs after the first reuse them. One model at a time.
+_TABLES: dict[str, list] = {}
+
+
+def _worker_tables(token: str, trees: list[dict], n_features: int) -> list:
+    if token not in _TABLES:
+        _TABLES.clear()
+        _TABLES[token] = [LeafTables(t, n_features) for t in trees if t["left"][0] >= 0]
+    return _TABLES[token]
+
+
 def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] = RISK_FEATURES,
                 keep: Sequence[str] = KEY) -> DataFrame:
     """Per row: the base value and one log-odds contribution per feature
@@ -233,6 +246,7 @@ def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] =
     log-odds for the row."""
     ship_package(rows.sparkSession)
     trees = tree_tables(model)
+    token = uuid.uuid4().hex
     base = sum(t["scale"] * expected_value(t) for t in trees)
     feats = list(features)
     keep = list(keep)
@@ -240,7 +254,7 @@ def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] =
     def explain(batches):
         import pandas as pd
 
-        tables = [LeafTables(t, len(feats)) for t in trees if t["left"][0] >= 0]
+        tables = _worker_tables(token, trees, len(feats))
         for pdf in batches:
             xs = pdf[feats].astype(float).to_numpy()
             phi = np.zeros((len(xs), len(feats)))
