@@ -20,6 +20,7 @@ from pyspark.storagelevel import StorageLevel
 
 from learnlytics.functions.columns import clip01, round_even, success_flag
 from learnlytics.operators.features import peer_zscore
+from learnlytics.operators.stats import group_quantiles
 from learnlytics.schema import ENGAGEMENT_FEATURES, KEY
 from learnlytics.session import ship_package
 
@@ -37,8 +38,19 @@ def cohort_zscore(weekly: DataFrame, by: Sequence[str] = ("code_module", "week")
     return peer_zscore(weekly, list(features), list(by), "_adj", keep=[*KEY, "week"])
 
 
+# Rows of the largest group up to which a group's exact quantiles are
+# computed inside one task (Spark's percentile keeps the group's values).
+IN_TASK_QUANTILE_ROWS = 1_000_000
+
+
 def _week_quantiles(df: DataFrame, cols: Sequence[str], by: str, lo: float, hi: float,
-                    approx: bool, accuracy: int) -> DataFrame:
+                    approx: bool, accuracy: int, in_task_rows: int = IN_TASK_QUANTILE_ROWS) -> DataFrame:
+    if not approx:
+        largest = df.groupBy(by).count().agg(F.max("count")).collect()[0][0] or 0
+        if largest > in_task_rows:
+            q = group_quantiles(df, cols, by, [lo, hi])
+            return q.select(by, *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}__p_lo"),
+                                                              F.col(f"{c}__q1").alias(f"{c}__p_hi"))])
     aggs = []
     for c in cols:
         if approx:
@@ -51,18 +63,20 @@ def _week_quantiles(df: DataFrame, cols: Sequence[str], by: str, lo: float, hi:
 
 def quantile_scale(adj: DataFrame, cols: Sequence[str] = ADJ, by: str = "week",
                    lo: float = 0.01, hi: float = 0.99, approx: bool = False,
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, in_task_rows: int = IN_TASK_QUANTILE_ROWS) -> DataFrame:
     """Scale each column to 0..1 between its ``lo`` and ``hi`` quantiles per
     ``by`` group: ``clip((x - p_lo) / (p_hi - p_lo), 0, 1)``, 0.5 for null x
     or an empty range.
 
-    Exact quantiles interpolate linearly at position ``q (n - 1)`` and keep a
-    group's distinct values in memory; ``approx=True`` uses the mergeable
-    quantile sketch of ``percentile_approx`` (rank error ``n / accuracy``)
-    for groups too large for that. Output columns drop the ``_adj`` suffix
+    Exact quantiles interpolate linearly at position ``q (n - 1)``. When the
+    largest group has at most ``in_task_rows`` rows (one small count decides)
+    each group is computed in one task with ``percentile``; beyond that they
+    come from range-partitioned value counts (``group_quantiles``), so no
+    task holds a whole group. ``approx=True`` uses the mergeable quantile
+    sketch of ``percentile_approx`` (rank error ``n / accuracy``). Output columns drop the ``_adj`` suffix
     and add ``_s``.
     """
-    stats = _week_quantiles(adj, cols, by, lo, hi, approx, accuracy)
+    stats = _week_quantiles(adj, cols, by, lo, hi, approx, accuracy, in_task_rows)
     j = adj.join(F.broadcast(stats), [by], "left")
     out = []
     for c in cols:

@@ -135,5 +135,57 @@ def weekly_run_engagement(scores: DataFrame, score: str = "engagement_score") ->
     )
 
 
+def group_quantiles(df: DataFrame, cols: Sequence[str], by: str, qs: Sequence[float],
+                    partitions: int | None = None) -> DataFrame:
+    """Exact quantiles of each column per ``by`` group, with linear
+    interpolation at position ``q (n - 1)`` of the group's sorted non-null
+    values. One row per group that has values: ``by`` and ``<col>__q<i>``.
+
+    No task holds a whole group. The values are counted per (group, column,
+    value), the counts are range-partitioned in that order, and each range
+    takes running counts within its part of every group, offset by the
+    counts of the same group in earlier ranges (one small row per range and
+    group). Only the rows holding the ranks around ``q (n - 1)`` are kept.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)])
+    long = df.select(by, F.explode(entries).alias("_e")).select(by, "_e.c", "_e.v").where(F.col("v").isNotNull())
+    counts = long.groupBy(by, "c", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    ranged = counts.repartitionByRange(n_parts, by, "c", "v").withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", by, "c").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_cum", F.sum("cnt").over(w))
+    totals = ranged.groupBy("_pid", by, "c").agg(F.sum("cnt").alias("_tot"))
+    before = Window.partitionBy(by, "c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", by, "c", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"),
+        F.sum("_tot").over(Window.partitionBy(by, "c")).alias("_n"))
+    j = local.join(F.broadcast(offsets), ["_pid", by, "c"], "inner")
+    first = F.col("_cum") - F.col("cnt") + F.col("_off")  # rank of the value's first copy, from 0
+    last = F.col("_cum") - 1 + F.col("_off")
+    picks, hits = [], []
+    for i, q in enumerate(qs):
+        h = F.lit(float(q)) * (F.col("_n") - 1)
+        r0 = F.floor(h)
+        r1 = F.least(r0 + 1, F.col("_n") - 1)
+        in0 = (first <= r0) & (r0 <= last)
+        in1 = (first <= r1) & (r1 <= last)
+        hits += [in0, in1]
+        picks += [F.when(in0, F.col("v")).alias(f"_a{i}"), F.when(in1, F.col("v")).alias(f"_b{i}"),
+                  (h - r0).alias(f"_f{i}")]
+    anyhit = hits[0]
+    for x in hits[1:]:
+        anyhit = anyhit | x
+    kept = j.where(anyhit).select(by, "c", *picks)
+    per = kept.groupBy(by, "c").agg(
+        *[x for i in range(len(qs)) for x in (F.max(f"_a{i}").alias(f"_a{i}"), F.max(f"_b{i}").alias(f"_b{i}"),
+                                              F.first(f"_f{i}").alias(f"_f{i}"))])
+    per = per.select(by, "c", *[(F.col(f"_a{i}") + F.col(f"_f{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}")))
+                                .alias(f"_q{i}") for i in range(len(qs))])
+    return per.groupBy(by).agg(*[
+        F.max(F.when(F.col("c") == k, F.col(f"_q{i}"))).alias(f"{col}__q{i}")
+        for k, col in enumerate(cols) for i in range(len(qs))])
+
+
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)

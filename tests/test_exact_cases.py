@@ -314,3 +314,45 @@ def test_many_page_kinds_fall_back_to_sets(spark):
     few = vle.where("id_site < 10")
     assert FT.activity_type_bits(few) is not None
     assert FT.weekly_activity(clicks, few).collect()[0]["activity_diversity"] == 10
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_group_quantiles_match_numpy(spark, partitions):
+    import numpy as np
+
+    from learnlytics.operators import stats as ST
+
+    rng = np.random.default_rng(7)
+    rows = []
+    for week in range(1, 6):
+        size = [1, 2, 5, 40, 200][week - 1]
+        for i in range(size):
+            a = float(rng.integers(0, 4))  # many ties
+            b = None if i % 3 == 0 else float(rng.normal())
+            rows.append((week, a, b, None))
+    df = spark.createDataFrame(rows, "week int, a double, b double, c double")
+    qs = [0.01, 0.5, 0.99]
+    got = {r["week"]: r for r in ST.group_quantiles(df, ["a", "b", "c"], "week", qs, partitions).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5]
+    for week, r in got.items():
+        for col in ("a", "b"):
+            vals = [x[1 if col == "a" else 2] for x in rows if x[0] == week]
+            vals = [v for v in vals if v is not None]
+            for i, q in enumerate(qs):
+                want = float(np.quantile(vals, q)) if vals else None
+                assert r[f"{col}__q{i}"] == (pytest.approx(want, abs=1e-12) if want is not None else None)
+        assert all(r[f"c__q{i}"] is None for i in range(len(qs)))
+
+
+def test_quantile_scale_paths_agree(spark):
+    from learnlytics.plans import engagement as PE
+    from tests.helpers import data_dir
+
+    adj = E.cohort_zscore(PE.weekly_features(spark, data_dir("sf0.001")))
+    key = ["code_module", "code_presentation", "id_student", "week"]
+    in_task = E.quantile_scale(adj).toPandas().sort_values(key).reset_index(drop=True)
+    ranged = E.quantile_scale(adj, in_task_rows=0).toPandas().sort_values(key).reset_index(drop=True)
+    assert len(in_task) == len(ranged) > 0
+    for c in in_task.columns:
+        if c.endswith("_s"):
+            assert (in_task[c] - ranged[c]).abs().max() < 1e-9
