@@ -45,7 +45,12 @@ def table_overview(tables: Mapping[str, DataFrame], approx: bool = False, rsd: f
 
 
 def score_summary(scores: DataFrame, col: str = "engagement_score", approx: bool = False) -> DataFrame:
-    """Row count, min, max, mean and median of a score column."""
+    """Row count, min, max, mean and median of a score column.
+
+    The exact median keeps a count per distinct value; engagement scores are
+    rounded to one decimal in 0..100, so there are at most 1,001 of them
+    whatever the number of rows.
+    """
     med = F.percentile_approx(col, 0.5, 10000) if approx else F.median(col)
     return scores.agg(
         F.count(F.lit(1)).alias("rows"),
