@@ -227,7 +227,34 @@ class LeafTables:
         phi += contrib.reshape(len(x), -1) @ self.onehot
 
 
-# The leaf tables of the model being explained, kept by each Python worker
+# Distinct features on a path up to which a tree is explained from leaf
+# tables; they have 2^depth patterns per leaf, so deeper trees use the
+# per-row recursion instead.
+MAX_TABLE_DEPTH = 8
+
+
+class RecursiveTree:
+    """A tree explained row by row with ``tree_shap``, for trees too deep
+    for leaf tables."""
+
+    def __init__(self, tree: dict):
+        self.tree = tree
+
+    def add_to(self, x: np.ndarray, phi: np.ndarray) -> None:
+        for r in range(len(x)):
+            row = phi[r].tolist()
+            tree_shap(x[r].tolist(), self.tree, row)
+            phi[r] = row
+
+
+def explainer(tree: dict, n_features: int):
+    """Leaf tables for the tree, or the recursion when its paths are deeper
+    than ``MAX_TABLE_DEPTH`` distinct features."""
+    depth = max((len(p) for _, p in leaf_paths(tree)), default=0)
+    return LeafTables(tree, n_features) if depth <= MAX_TABLE_DEPTH else RecursiveTree(tree)
+
+
+# The explainers of the model being explained, kept by each Python worker
 # so that the tasks it runs after the first reuse them. One model at a time.
 _TABLES: dict[str, list] = {}
 
@@ -235,7 +262,7 @@ _TABLES: dict[str, list] = {}
 def _worker_tables(token: str, trees: list[dict], n_features: int) -> list:
     if token not in _TABLES:
         _TABLES.clear()
-        _TABLES[token] = [LeafTables(t, n_features) for t in trees if t["left"][0] >= 0]
+        _TABLES[token] = [explainer(t, n_features) for t in trees if t["left"][0] >= 0]
     return _TABLES[token]
 
 

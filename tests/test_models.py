@@ -101,6 +101,25 @@ def test_leaf_tables_equal_recursion(seed):
         assert got[r] == pytest.approx(want, abs=1e-10)
 
 
+def test_deep_trees_fall_back_to_recursion():
+    rng = np.random.default_rng(9)
+    n = 12
+    deep = _random_tree(rng, n, 10)
+    x = rng.normal(size=(6, n))
+    want = np.zeros((len(x), n))
+    for r in range(len(x)):
+        row = [0.0] * n
+        X.tree_shap(list(x[r]), deep, row)
+        want[r] = row
+    got = np.zeros((len(x), n))
+    ex = X.explainer(deep, n)
+    assert isinstance(ex, X.RecursiveTree)
+    ex.add_to(x, got)
+    assert np.allclose(got, want, atol=1e-12)
+    shallow = X.explainer(_random_tree(rng, n, 3), n)
+    assert isinstance(shallow, X.LeafTables)
+
+
 def test_leaf_tables_match_brute_force():
     for x in ([0, 0, 0], [1, 0, 1], [0, 1, 0], [1, 1, 1]):
         phi = np.zeros((1, 3))
