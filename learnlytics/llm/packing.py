@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.session import ship_package, stage_table
@@ -105,6 +105,15 @@ def tokenize(docs: DataFrame, ranks_file: str, doc_id: str = "doc_id", text: str
     return rows.mapInArrow(encode, schema)
 
 
+def with_offsets(rows: DataFrame, size: Column) -> DataFrame:
+    """``rows`` with ``at``, the sum of ``size`` over all rows before, from ``part``
+    (partition number) and ``before`` (that sum within the partition). Only one
+    number per partition is gathered, however many rows there are."""
+    totals = rows.groupBy("part").agg(F.max(F.col("before") + size).cast("long").alias("total"))
+    bases = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
+    return rows.join(F.broadcast(bases), "part").withColumn("at", F.col("base") + F.col("before")).drop("base")
+
+
 def pack(docs: DataFrame, ranks_file: str | None = None, length: int = 1024, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut the documents' token stream into sequences of ``length`` tokens.
 
@@ -117,10 +126,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None, length: int = 1024, doc
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = stage_table(tokenize(docs, ranks_file, doc_id, text), "tokens")
-    # one row per partition of the first pass, however many documents there are
-    totals = tokens.groupBy("part").agg(F.max(F.col("before") + F.length("ids") / 4).cast("long").alias("total"))
-    bases = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
-    placed = tokens.join(F.broadcast(bases), "part").select("doc_id", "ids", (F.col("base") + F.col("before")).alias("at"))
+    placed = with_offsets(tokens, F.length("ids") / 4).select("doc_id", "ids", "at")
     schema = placed.select("doc_id", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("length"), "ids",
                            F.lit(0).cast("long").alias("doc_tokens"), F.lit(0).cast("long").alias("sequence_id"),
                            F.lit(0).cast("long").alias("offset")).schema

@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm import chat_format, decontaminate, near_dups, packing, quality_rules, secret_scan, url_filter
-from learnlytics.session import stage_table
+from learnlytics.llm import chat_format, decontaminate, language_id, near_dups, packing, quality_rules, secret_scan, url_filter, warc
+from learnlytics.session import scratch_path, stage_table
 
 #: Hosts and paths that the crawl may and may not use.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -82,3 +82,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     names = rows.filter("class_key is not null").groupBy("class_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     return rows.join(names, "class_key", "left").select(
         "doc_id", F.coalesce("least", "doc_id").alias("class_id"), F.coalesce("n", F.lit(1)).alias("class_size"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    tree = language_id.train(docs.filter(~held_out))
+    return language_id.identify(docs.select("doc_id", "text"), tree).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as WARC, then describe the records read back."""
+    folder = scratch_path(spark, "archive")
+    warc.write_archives(table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
