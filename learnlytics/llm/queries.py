@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm import chat_format, decontaminate, language_id, near_dups, packing, quality_rules, secret_scan, url_filter, warc
+from learnlytics.llm import chat_format, decontaminate, language_id, near_dups, packing, quality_rules, repeats, secret_scan, url_filter, warc
 from learnlytics.session import scratch_path, stage_table
 
 #: Hosts and paths that the crawl may and may not use.
@@ -98,3 +98,13 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the bytes of every 200-byte string that the documents hold more than once."""
+    docs = table(spark, data_dir, "documents")
+    cleaned = repeats.remove_repeats(docs)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    cleaned = stage_table(cleaned.select("text_key", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                                         F.sha2("kept", 256).alias("kept_sha256")), "cleaned")
+    return docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")).join(cleaned, "text_key").drop("text_key")

@@ -16,7 +16,7 @@ def suffix_array(seq: np.ndarray) -> np.ndarray:
     n = len(seq)
     if n == 0:
         return np.zeros(0, np.int64)
-    bits = int(seq.max() + 1).bit_length()
+    bits = (int(seq.max()) + 1).bit_length()
     depth = max(1, 62 // bits)
     key = np.zeros(n, np.int64)
     symbols = seq.astype(np.int64) + 1
