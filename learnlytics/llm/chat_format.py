@@ -68,7 +68,7 @@ def examples(turns: DataFrame, conv: str = "conv_id", turn: str = "turn", role:
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted example as an array of ``(role, text)``."""
-    parts = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, 2**31 - 1)
+    parts = F.array_remove(F.split(formatted, r"<\|im_start\|>"), "")
     head = r"(?s)^((?:[^\\\n]|\\.)*+)\n(.*)<\|im_end\|>\n$"
     return F.transform(parts, lambda p: F.struct(
         unescape(F.regexp_extract(p, head, 1)).alias("role"), unescape(F.regexp_extract(p, head, 2)).alias("text")))

@@ -31,16 +31,16 @@ MAX_PHRASE_WORDS = 5_000_000
 
 
 class WordIndex:
-    """FM-index over a sequence of symbols below ``2 ** levels``."""
+    """FM-index over runs of symbols 1, 2, ..., each run followed by a 0."""
 
     def __init__(self, seq: np.ndarray, every: int = 16):
         n = self.size = len(seq)
         sa = suffix_array(seq)
         bwt = seq[sa - 1]
+        # stepping back must stop at a run's first word: separators aren't in the order of what follows them
+        self.sampled = (sa % every == 0) | (bwt == 0)
         self.levels = max(1, int(seq.max()).bit_length())
         self.below = np.append(0, np.cumsum(np.bincount(seq, minlength=1 << self.levels)))
-        # the suffix at 0 is preceded by the sequence's last symbol: the text counts as a circle,
-        # which is harmless because it ends in a separator
         self.bits, self.ranks, self.zeros = [], [], []
         for level in reversed(range(self.levels)):
             bit = (bwt >> level) & 1
@@ -48,7 +48,6 @@ class WordIndex:
             self.ranks.append(np.append(0, np.cumsum(bit)))
             self.zeros.append(n - int(self.ranks[-1][-1]))
             bwt = np.concatenate([bwt[bit == 0], bwt[bit == 1]])
-        self.sampled = sa % every == 0
         self.sample_rank = np.cumsum(self.sampled) - 1
         self.samples = sa[self.sampled]
 
@@ -90,7 +89,7 @@ class WordIndex:
             at[open_] = self.below[symbol] + self.rank(symbol, at[open_])
             steps[open_] += 1
             open_ = open_[~self.sampled[at[open_]]]
-        return (self.samples[self.sample_rank[at]] + steps) % max(self.size, 1)
+        return self.samples[self.sample_rank[at]] + steps
 
 
 class Phrases:
