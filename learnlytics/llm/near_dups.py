@@ -9,9 +9,10 @@ coordinate with the probability of the documents' weighted Jaccard similarity.
 
 Documents whose signatures agree in a whole band are compared exactly. Within
 a band's bucket nobody meets everybody: members are compared with a leader,
-then those still in other classes with 4, 16, ... leaders, until the bucket is
-one class or all its pairs between classes are compared. So a bucket of
-copies costs one comparison a member, and no link between classes is lost.
+the one that shares its bands with the most documents. That is the text at the
+heart of a group, to which edited copies are closer than to each other. Members
+left over are compared with a leader of their own in the next pass, until a pass
+joins no more classes. So each pass costs one comparison a member.
 """
 
 from __future__ import annotations
@@ -129,32 +130,36 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
                                                  ["key", "band"])
 
     # copies of one text have equal bands and meet here, before anything is compared
-    members = texts.mapInArrow(sign, "key long, band long").distinct()
-    members = stage_table(members, "bands")
-    order = F.xxhash64("key", F.lit(1))
-    sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(order.alias("o"), "key"))["key"].alias("first"))
-    members = stage_table(members.join(sizes.filter("n > 1"), "band"), "buckets")
-    chance = F.pmod(order, F.lit(1 << 30)) / float(1 << 30)
-
-    links, labels, leaders = None, None, 1
+    members = stage_table(texts.mapInArrow(sign, "key long, band long").distinct(), "bands")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"))
+    central = members.join(sizes, "band").groupBy("key").agg(
+        F.struct(F.sum("n"), F.xxhash64("key")).alias("rank"), F.collect_list(F.struct("band", "n")).alias("bands"))
+    central = stage_table(central, "central")
+
+    leader = F.max(F.struct("rank", "key", "root"))
+    links = labels = None
     while True:
         if labels is None:
-            pairs = members.filter("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
+            named = central.select("key", "rank", "bands", F.col("key").alias("root"))
         else:
-            named = members.filter(F.col("n") - 1 > leaders // 4).join(labels, F.col("key") == F.col("node"), "left")
-            named = named.select("band", "key", "n", "first", F.coalesce("root", "key").alias("root"))
-            mixed = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-            named = stage_table(named.join(mixed.select("band"), "band"), "mixed")
-            if named.isEmpty():
-                break
-            lead = named.filter((F.col("key") == F.col("first")) | (F.col("n") - 1 <= leaders) | (chance < leaders / F.col("n")))
-            lead = lead.select("band", F.col("key").alias("b"), F.col("root").alias("other"))
-            pairs = named.join(lead, "band").filter("root != other").select(F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b"))
-        pairs = stage_table(pairs.distinct(), "pairs")
-        new = _linked(pairs, texts, threshold, words)
-        links = stage_table(new if links is None else new.union(links), "linked")
+            named = central.join(labels, F.col("key") == F.col("node"), "left").select("key", "rank", "bands", F.coalesce("root", "key").alias("root"))
+        # a bucket of two has nothing left to compare after the first pass
+        named = named.select("key", "rank", "root", F.inline("bands")).filter(F.col("n") > (1 if labels is None else 2))
+        heads = named.groupBy("band").agg(leader.alias("head"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+        if labels is not None:
+            rest = named.join(heads.select("band", F.col("head.root").alias("done")), "band").filter("root != done")
+            heads = rest.groupBy("band").agg(leader.alias("head"))
+        pairs = named.join(heads.select("band", "head"), "band").filter(F.col("root") != F.col("head.root"))
+        pairs = pairs.select(F.greatest("key", "head.key").alias("a"), F.least("key", "head.key").alias("b")).distinct()
+        if links is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stage_table(pairs, "pairs")
+        new = stage_table(_linked(pairs, texts, threshold, words), "linked")
+        if links is not None and new.isEmpty():
+            break
+        compared = pairs if links is None else compared.union(pairs)
+        links = new if links is None else links.union(new)
         labels = components(links)
-        leaders *= 4
     return labels.select(F.col("node").alias("text_key"), F.col("root").alias("class_key"))
 
 
