@@ -38,45 +38,33 @@ def cohort_zscore(weekly: DataFrame, by: Sequence[str] = ("code_module", "week")
     return peer_zscore(weekly, list(features), list(by), "_adj", keep=[*KEY, "week"])
 
 
-# Rows of the largest group up to which a group's exact quantiles are
-# computed inside one task (Spark's percentile keeps the group's values).
-IN_TASK_QUANTILE_ROWS = 1_000_000
-
-
 def _week_quantiles(df: DataFrame, cols: Sequence[str], by: str, lo: float, hi: float,
-                    approx: bool, accuracy: int, in_task_rows: int = IN_TASK_QUANTILE_ROWS) -> DataFrame:
+                    approx: bool, accuracy: int) -> DataFrame:
     if not approx:
-        largest = df.groupBy(by).count().agg(F.max("count")).collect()[0][0] or 0
-        if largest > in_task_rows:
-            q = group_quantiles(df, cols, by, [lo, hi])
-            return q.select(by, *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}__p_lo"),
-                                                              F.col(f"{c}__q1").alias(f"{c}__p_hi"))])
+        q = group_quantiles(df, cols, by, [lo, hi])
+        return q.select(by, *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}__p_lo"),
+                                                          F.col(f"{c}__q1").alias(f"{c}__p_hi"))])
     aggs = []
     for c in cols:
-        if approx:
-            q = F.percentile_approx(c, [lo, hi], accuracy)
-        else:
-            q = F.percentile(c, F.array(F.lit(lo), F.lit(hi)))
+        q = F.percentile_approx(c, [lo, hi], accuracy)
         aggs += [q[0].alias(f"{c}__p_lo"), q[1].alias(f"{c}__p_hi")]
     return df.groupBy(by).agg(*aggs)
 
 
 def quantile_scale(adj: DataFrame, cols: Sequence[str] = ADJ, by: str = "week",
                    lo: float = 0.01, hi: float = 0.99, approx: bool = False,
-                   accuracy: int = 10000, in_task_rows: int = IN_TASK_QUANTILE_ROWS) -> DataFrame:
+                   accuracy: int = 10000) -> DataFrame:
     """Scale each column to 0..1 between its ``lo`` and ``hi`` quantiles per
     ``by`` group: ``clip((x - p_lo) / (p_hi - p_lo), 0, 1)``, 0.5 for null x
     or an empty range.
 
-    Exact quantiles interpolate linearly at position ``q (n - 1)``. When the
-    largest group has at most ``in_task_rows`` rows (one small count decides)
-    each group is computed in one task with ``percentile``; beyond that they
-    come from range-partitioned value counts (``group_quantiles``), so no
-    task holds a whole group. ``approx=True`` uses the mergeable quantile
-    sketch of ``percentile_approx`` (rank error ``n / accuracy``). Output columns drop the ``_adj`` suffix
-    and add ``_s``.
+    Exact quantiles interpolate linearly at position ``q (n - 1)`` and come
+    from range-partitioned value counts (``group_quantiles``), so no task holds
+    a whole group. ``approx=True`` uses the mergeable quantile sketch of
+    ``percentile_approx`` (rank error ``n / accuracy``). Output columns drop
+    the ``_adj`` suffix and add ``_s``.
     """
-    stats = _week_quantiles(adj, cols, by, lo, hi, approx, accuracy, in_task_rows)
+    stats = _week_quantiles(adj, cols, by, lo, hi, approx, accuracy)
     j = adj.join(F.broadcast(stats), [by], "left")
     out = []
     for c in cols:
@@ -100,14 +88,6 @@ def engagement_score(scaled: DataFrame, weights: Mapping[str, float] | None = No
     return scaled.select(*cols, score.alias("engagement_score"))
 
 
-def weekly_scores(weekly: DataFrame, weights: Mapping[str, float] | None = None,
-                  approx: bool = False) -> DataFrame:
-    """Weekly features plus their engagement score, one row per feature row."""
-    scaled = quantile_scale(cohort_zscore(weekly), approx=approx)
-    scores = engagement_score(scaled, weights)
-    return weekly.join(scores, [*KEY, "week"], "inner")
-
-
 def enrolment_means(adj: DataFrame, cols: Sequence[str] = ADJ) -> DataFrame:
     """Per enrolment: number of weekly rows and the mean of each adjusted
     feature over them (nulls skipped)."""

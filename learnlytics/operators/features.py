@@ -128,7 +128,7 @@ def weekly_click_partials(clicks: DataFrame, vle: DataFrame | None,
     aggs = [
         F.sum(F.col("sum_click").cast("long")).alias("total_clicks"),
         F.bit_or(F.expr("shiftleft(1, x)")).alias("day_mask"),
-        F.sum((F.col("x") * F.col("sum_click")).cast("long")).alias("sxy"),
+        F.sum(F.col("x").cast("long") * F.col("sum_click")).alias("sxy"),
         F.max("date").alias("last_active_day"),
     ]
     if bits is not None:

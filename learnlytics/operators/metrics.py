@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnlytics.session import stage_table
+
 DEFAULT_THRESHOLDS = (0.20, 0.50)
 
 
@@ -59,11 +61,12 @@ def running_totals_desc(counts: DataFrame, cols: Sequence[str], partitions: int
     over all rows.
 
     The rows are range-partitioned by descending score; each range is summed
-    on its own and offset by the totals of the ranges before it.
+    on its own and offset by the totals of the ranges before it. The ranged
+    rows are written once, so sums and totals agree on the ranges' bounds.
     """
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, F.col("score").desc()).withColumn("_pid", F.spark_partition_id())
+    ranged = stage_table(counts.repartitionByRange(n, F.col("score").desc()).withColumn("_pid", F.spark_partition_id()), "ranges")
     w = Window.partitionBy("_pid").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(w).alias(f"_{c}_local") for c in cols])
     totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_{c}_tot") for c in cols])

@@ -4,11 +4,10 @@ models and Shapley explanations."""
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -253,7 +252,3 @@ def feature_importance(model: PipelineModel, features=RISK_FEATURES) -> DataFram
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(rows)],
                                  "rank int, feature string, importance double")
-
-
-def settings_json(settings) -> str:
-    return json.dumps(asdict(settings), sort_keys=True)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.schema import KEY
+from learnlytics.session import stage_table
 
 
 def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
@@ -19,7 +20,7 @@ def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFram
         F.desc(count_name), F.asc(col))
 
 
-def table_overview(tables: Mapping[str, DataFrame], approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def table_overview(tables: Mapping[str, DataFrame], approx: bool = False, rsd: float = 0.004) -> DataFrame:
     """Rows, columns, distinct students and distinct modules per table.
 
     Every table is reduced in one aggregate; ``approx=True`` counts distinct
@@ -157,7 +158,8 @@ def group_quantiles(df: DataFrame, cols: Sequence[str], by: str, qs: Sequence[fl
     entries = F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)])
     long = df.select(by, F.explode(entries).alias("_e")).select(by, "_e.c", "_e.v").where(F.col("v").isNotNull())
     counts = long.groupBy(by, "c", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = counts.repartitionByRange(n_parts, by, "c", "v").withColumn("_pid", F.spark_partition_id())
+    # written once, so running counts and offsets agree on the ranges' bounds
+    ranged = stage_table(counts.repartitionByRange(n_parts, by, "c", "v").withColumn("_pid", F.spark_partition_id()), "ranges")
     w = Window.partitionBy("_pid", by, "c").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_cum", F.sum("cnt").over(w))
     totals = ranged.groupBy("_pid", by, "c").agg(F.sum("cnt").alias("_tot"))
@@ -190,7 +192,3 @@ def group_quantiles(df: DataFrame, cols: Sequence[str], by: str, qs: Sequence[fl
     return per.groupBy(by).agg(*[
         F.max(F.when(F.col("c") == k, F.col(f"_q{i}"))).alias(f"{col}__q{i}")
         for k, col in enumerate(cols) for i in range(len(qs))])
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)

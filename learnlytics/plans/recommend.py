@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators import recommend as RC
 from learnlytics.operators.engagement import sample_per_group
+from learnlytics.session import stage_table
+from learnlytics.sources.sinks import write_table
 from learnlytics.sources.tables import load_tables
 
 
@@ -58,16 +60,25 @@ class Recommenders:
                                    self.interactions, self.svd(), self.collab_catalog, 3, exclude)
 
 
-def student_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One recommendation profile per enrolment."""
+def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a table to ``out_dir/name`` (a fresh shared folder by default) and read it back."""
+    if out_dir is None:
+        return stage_table(df, name)
+    write_table(df, f"{out_dir.rstrip('/')}/{name}")
+    return df.sparkSession.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+
+
+def student_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one recommendation profile per enrolment and return the table."""
     t = load_tables(spark, data_dir, ["student_info", "student_vle", "student_assessment", "assessments"])
-    return RC.student_profiles(t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"])
+    profiles = RC.student_profiles(t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"])
+    return _written(profiles, "student_profiles", out_dir)
 
 
-def course_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per module."""
+def course_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one profile per module and return the table."""
     t = load_tables(spark, data_dir, ["student_info", "courses"])
-    return RC.course_profiles(t["student_info"], t["courses"])
+    return _written(RC.course_profiles(t["student_info"], t["courses"]), "course_profiles", out_dir)
 
 
 def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:

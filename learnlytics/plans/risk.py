@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from learnlytics.functions.columns import outcome_group, result_num, risk_flag, success_flag
+from learnlytics.operators import explain as X
 from learnlytics.operators import features as FT
 from learnlytics.operators import metrics as M
 from learnlytics.operators import risk as R
 from learnlytics.operators import stats as ST
 from learnlytics.schema import KEY, TEST_TERMS, TRAIN_TERMS
-from learnlytics.sources.tables import load_tables
+from learnlytics.session import scratch_path, shared_dir, stage_table
+from learnlytics.sources.sinks import write_table
+from learnlytics.sources.tables import load_tables, read_or_empty
 
 ALL = ["student_info", "student_vle", "vle", "student_assessment", "assessments", "student_registration"]
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from learnlytics.session import stage_table
-
     t = load_tables(spark, data_dir, ALL)
     return FT.early_features(t["student_info"], t["student_vle"], t["vle"], t["student_assessment"],
                              t["assessments"], t["student_registration"],
@@ -134,75 +139,85 @@ def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 # Fitted models
 # ---------------------------------------------------------------------------
 
-# Models fitted in this application, by data folder and settings, so that
-# analyses over the same inputs (scores, importances, explanations, alerts)
-# share one fit. Saved early-risk models, by data folder.
-_FITTED: dict = {}
-_SAVED: dict = {}
+#: What is fitted for each kind of model, with its settings.
+FITS = {
+    "boosted": (R.fit_boosted, R.BoostSettings()),
+    "calibrated": (R.fit_calibrated, R.BoostSettings()),
+    "forest": (R.fit_forest, R.ForestSettings()),
+}
 
 
-def _memo(spark: SparkSession, data_dir: str, kind: str, settings, build):
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, repr(settings))
-    if key not in _FITTED:
-        _FITTED[key] = build()
-    return _FITTED[key]
+def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows, from features computed once."""
+    return R.cohort_split(stage_table(_features(spark, data_dir), "early-features"))
 
 
-def _split(spark: SparkSession, data_dir: str):
-    return R.cohort_split(_features(spark, data_dir))
+def load_model(spark: SparkSession, kind: str, path: str):
+    """A saved risk model."""
+    return R.CalibratedModel.load(spark, path) if kind == "calibrated" else PipelineModel.load(path)
 
 
-def boosted_model(spark: SparkSession, data_dir: str, settings: R.BoostSettings = R.BoostSettings()):
-    """The uncalibrated boosted model on the training terms (fitted once)."""
-    return _memo(spark, data_dir, "boosted", settings,
-                 lambda: R.fit_boosted(_split(spark, data_dir)[0], settings))
+def _entry(spark: SparkSession, kind: str, train: DataFrame) -> str:
+    """Where the path of the model of exactly these training rows is noted."""
+    rows = train.agg(F.count("*"), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)"))).first()
+    name = hashlib.sha1(repr((tuple(rows), FITS[kind][1])).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark).rstrip('/')}/risk-models/{kind}-{name}"
 
 
-def calibrated_model(spark: SparkSession, data_dir: str, settings: R.BoostSettings = R.BoostSettings()):
-    """The sigmoid-calibrated five-fold model on the training terms."""
-    return _memo(spark, data_dir, "calibrated", settings,
-                 lambda: R.fit_calibrated(_split(spark, data_dir)[0], settings))
+def fit_model(spark: SparkSession, kind: str, train: DataFrame, path: str | None = None):
+    """Fit a model, save it (under ``path`` or a fresh shared folder) and reload it."""
+    fit, settings = FITS[kind]
+    path = path or scratch_path(spark, f"{kind}-model")
+    model = fit(train, settings)
+    model.save(path)
+    spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(_entry(spark, kind, train))
+    return load_model(spark, kind, path)
 
 
-def forest_model(spark: SparkSession, data_dir: str, settings: R.ForestSettings = R.ForestSettings()):
-    return _memo(spark, data_dir, "forest", settings, lambda: R.fit_forest(_split(spark, data_dir)[0], settings))
+def saved_model(spark: SparkSession, kind: str, train: DataFrame, path: str | None = None):
+    """The model saved under ``path``; without it, the one saved for exactly
+    these training rows, which is fitted if there is none."""
+    if path is None:
+        noted = read_or_empty(spark, _entry(spark, kind, train), StructType().add("path", "string")).first()
+        if noted is None:
+            return fit_model(spark, kind, train)
+        path = noted.path
+    return load_model(spark, kind, path)
 
 
-def fit_boosted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-term risk from the weighted boosted trees."""
-    return R.predict_risk(boosted_model(spark, data_dir), _split(spark, data_dir)[1])
+def fit_boosted_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the weighted boosted trees; test-term risk from them."""
+    train, test = _split(spark, data_dir)
+    return R.predict_risk(fit_model(spark, "boosted", train, model_dir), test)
 
 
-def fit_calibrated_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-term risk from the calibrated boosted trees."""
-    return R.predict_risk(calibrated_model(spark, data_dir), _split(spark, data_dir)[1])
+def fit_calibrated_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the calibrated boosted trees; test-term risk from them."""
+    train, test = _split(spark, data_dir)
+    return R.predict_risk(fit_model(spark, "calibrated", train, model_dir), test)
 
 
-def fit_forest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-term risk from the weighted random forest."""
-    return R.predict_risk(forest_model(spark, data_dir), _split(spark, data_dir)[1])
+def fit_forest_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the weighted random forest; test-term risk from it."""
+    train, test = _split(spark, data_dir)
+    return R.predict_risk(fit_model(spark, "forest", train, model_dir), test)
 
 
-def risk_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_threshold_sweep(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Precision, recall and F1 of the calibrated risk at every threshold on
     the test terms, marking the highest threshold with recall of at least
     0.9 and F1 of at least 0.4 as the operating point."""
-    scored = R.predict_risk(calibrated_model(spark, data_dir), _split(spark, data_dir)[1])
-    return M.threshold_sweep(scored, "risk")
+    train, test = _split(spark, data_dir)
+    return M.threshold_sweep(R.predict_risk(saved_model(spark, "calibrated", train, model_dir), test), "risk")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The 38 features ranked by gain importance in the boosted model; the
     first three are the risk drivers."""
-    imp = R.feature_importance(boosted_model(spark, data_dir))
+    imp = R.feature_importance(saved_model(spark, "boosted", _split(spark, data_dir)[0], model_dir))
     return imp.withColumn("driver", F.col("rank") <= 3)
 
 
-def _write(df: DataFrame, path: str) -> int:
-    from learnlytics.sources.sinks import write_table
-    return write_table(df, path)
-
-
 def early_risk_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, save, reload and evaluate the calibrated early-risk model.
 
@@ -212,87 +227,48 @@ def early_risk_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``risk_auc``, ``risk_confusion`` and ``risk_report`` for the calibrated
     model and the random forest. Returns the predictions.
     """
-    from learnlytics.session import scratch_path
-
     out = (out_dir or scratch_path(spark, "early-risk")).rstrip("/")
-    feats = _features(spark, data_dir)
-    _write(feats, f"{out}/risk_features")
-    feats = spark.read.parquet(f"{out}/risk_features")
-    train, test = R.cohort_split(feats)
-    model = _memo(spark, data_dir, "calibrated", R.BoostSettings(), lambda: R.fit_calibrated(train))
-    model.save(f"{out}/model")
-    _SAVED[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = f"{out}/model"
-    loaded = R.CalibratedModel.load(spark, f"{out}/model")
-    preds = M.alert_tiers(R.predict_risk(loaded, test), "risk")
-    _write(preds, f"{out}/risk_predictions")
+    write_table(_features(spark, data_dir), f"{out}/risk_features")
+    train, test = R.cohort_split(spark.read.parquet(f"{out}/risk_features"))
+    model = fit_model(spark, "calibrated", train, f"{out}/model")
+    write_table(M.alert_tiers(R.predict_risk(model, test), "risk"), f"{out}/risk_predictions")
     preds = spark.read.parquet(f"{out}/risk_predictions")
-    forest = R.predict_risk(forest_model(spark, data_dir), test)
-    scored = {"calibrated_boosted": preds, "random_forest": forest}
-    auc = None
-    conf = None
-    rep = None
-    for name, s in scored.items():
-        a = M.roc_auc(s, "risk").withColumn("model", F.lit(name))
-        c = M.confusion_matrix(s, "risk").withColumn("model", F.lit(name))
-        r = M.classification_report(s, "risk").withColumn("model", F.lit(name))
-        auc = a if auc is None else auc.unionByName(a)
-        conf = c if conf is None else conf.unionByName(c)
-        rep = r if rep is None else rep.unionByName(r)
-    _write(auc, f"{out}/risk_auc")
-    _write(conf, f"{out}/risk_confusion")
-    _write(rep, f"{out}/risk_report")
+    forest = R.predict_risk(fit_model(spark, "forest", train), test)
+    reports = {"risk_auc": M.roc_auc, "risk_confusion": M.confusion_matrix, "risk_report": M.classification_report}
+    for name, report in reports.items():
+        both = [report(s, "risk").withColumn("model", F.lit(m)) for m, s in (("calibrated_boosted", preds), ("random_forest", forest))]
+        write_table(both[0].unionByName(both[1]), f"{out}/{name}")
     return preds
 
 
-def saved_risk_model(spark: SparkSession, data_dir: str) -> str:
-    """Where this application saved the early-risk model for ``data_dir``;
-    runs the early-risk job first when it has not."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _SAVED:
-        early_risk_job(spark, data_dir)
-    return _SAVED[key]
-
-
-def risk_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def risk_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Score every enrolment's early features with the saved model and write
     the scored table."""
-    from learnlytics.session import scratch_path
-
-    model = R.CalibratedModel.load(spark, saved_risk_model(spark, data_dir))
-    scored = M.alert_tiers(R.predict_risk(model, _features(spark, data_dir), keep=KEY), "risk")
+    feats = stage_table(_features(spark, data_dir), "early-features")
+    model = saved_model(spark, "calibrated", R.cohort_split(feats)[0], model_dir)
     out = (out_dir or scratch_path(spark, "risk-scores")).rstrip("/")
-    _write(scored, out)
+    write_table(M.alert_tiers(R.predict_risk(model, feats, keep=KEY), "risk"), out)
     return spark.read.parquet(out)
 
 
-def _test_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from learnlytics.operators import explain as X
-
-    test = _split(spark, data_dir)[1]
-    return X.contributions_long(X.shap_values(test, boosted_model(spark, data_dir)))
-
-
-def explain_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per test enrolment and feature: its log-odds Shapley contribution in
     the boosted model, with the feature's rank by mean absolute contribution."""
-    from learnlytics.operators import explain as X
-    from pyspark.storagelevel import StorageLevel
-
-    long = _test_contributions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = X.rank_features(long)
-    return long.join(F.broadcast(ranks), ["feature"], "inner").select(
+    train, test = _split(spark, data_dir)
+    model = saved_model(spark, "boosted", train, model_dir)
+    long = stage_table(X.contributions_long(X.shap_values(test, model)), "contributions")
+    return long.join(F.broadcast(X.rank_features(long)), ["feature"], "inner").select(
         *KEY, "feature", "contribution", "mean_abs_contribution", "feature_rank")
 
 
 def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test enrolments at or above the watch threshold of the calibrated
     model, with risk, tier and the three features that raise their risk
-    most in the boosted model."""
-    from learnlytics.operators import explain as X
-
-    test = _split(spark, data_dir)[1]
-    preds = M.alert_tiers(R.predict_risk(calibrated_model(spark, data_dir), test), "risk")
-    at_risk = preds.where(F.col("tier") != "none")
-    factors = X.top_risk_factors(_test_contributions(spark, data_dir))
+    most in the boosted model. Only listed enrolments are explained."""
+    train, test = _split(spark, data_dir)
+    scored = R.predict_risk(saved_model(spark, "calibrated", train), test)
+    at_risk = stage_table(M.alert_tiers(scored, "risk").where(F.col("tier") != "none"), "at-risk")
+    listed = test.join(at_risk.select(*KEY), KEY, "left_semi")
+    factors = X.top_risk_factors(X.contributions_long(X.shap_values(listed, saved_model(spark, "boosted", train))))
     return at_risk.join(factors, KEY, "left").select(
         *KEY, "target", "risk", "tier", "factor_1", "factor_2", "factor_3")

@@ -4,6 +4,7 @@ folder for checkpoints and intermediate tables."""
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a folder under the
-    system temporary directory is chosen and recorded in the session so that
-    every later call agrees.
+    When the setting is absent in a local session, a folder under the system
+    temporary directory is chosen and recorded in the session so that every
+    later call agrees. On a cluster that folder would be a different one on
+    each machine, so there the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"learnlytics-{uuid.uuid4().hex[:8]}")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

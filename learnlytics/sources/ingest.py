@@ -2,9 +2,9 @@
 
 Columns are bound by name. A row is bad when a key column is null or a
 stored value cannot be cast to its declared type; unknown categories, ids or
-days and repeated rows are kept as given. Each table is read once: every row
-is written to one table partitioned by ``_status`` (``kept`` or
-``quarantined``), with the reason and the raw row kept on quarantined rows.
+days and repeated rows are kept as given. Good rows go to a typed table with
+the declared columns alone; bad rows go to a quarantine table beside it, with
+the reason and the raw row.
 """
 
 from __future__ import annotations
@@ -37,29 +37,28 @@ def flag_rows(raw: DataFrame, name: str) -> DataFrame:
         reason = F.when(cond, F.lit(text)).otherwise(reason)
     raw_json = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c, _ in DECLARED[name]]))
     return raw.select(*typed, reason.alias("reason"),
-                      F.when(reason.isNotNull(), raw_json).alias("raw"),
-                      F.when(reason.isNull(), "kept").otherwise("quarantined").alias("_status"))
+                      F.when(reason.isNotNull(), raw_json).alias("raw"))
 
 
 def ingest_table(spark: SparkSession, data_dir: str, name: str, out_dir: str, fmt: str = "parquet") -> tuple:
-    """Ingest one table into ``out_dir/name`` and return its row counts."""
-    path = f"{out_dir.rstrip('/')}/{name}"
-    flag_rows(read_raw(spark, data_dir, name, fmt), name).write.partitionBy("_status").parquet(path)
-    counts = {r["_status"]: r["n"] for r in spark.read.parquet(path).groupBy("_status").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    kept, bad = counts.get("kept", 0), counts.get("quarantined", 0)
+    """Ingest one table into ``out_dir/name`` and ``out_dir/quarantine/name``
+    and return its row counts."""
+    rows = flag_rows(read_raw(spark, data_dir, name, fmt), name)
+    out = out_dir.rstrip("/")
+    rows.where("reason is null").drop("reason", "raw").write.parquet(f"{out}/{name}")
+    rows.where("reason is not null").select("reason", "raw").write.parquet(f"{out}/quarantine/{name}")
+    kept, bad = typed_table(spark, out_dir, name).count(), quarantined(spark, out_dir, name).count()
     return name, kept + bad, kept, bad
 
 
 def typed_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The kept rows of an ingested table, with the declared columns."""
-    df = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").where(F.col("_status") == "kept")
-    return df.select(*[c for c, _ in DECLARED[name]])
+    """The good rows of an ingested table, with the declared columns."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
 def quarantined(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").where(F.col("_status") == "quarantined")
-    return df.select("reason", "raw")
+    """The bad rows of an ingested table: ``reason`` and ``raw``."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine/{name}")
 
 
 def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from learnlytics.schema import DECLARED, TABLES
 
@@ -70,16 +72,9 @@ def load_tables(spark: SparkSession, data_dir: str, names: list[str] | None = No
     return out
 
 
-def scan_clicks(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """The click log, optionally limited to days ``lo..hi`` (inclusive).
-
-    The day bounds are plain comparisons on the stored ``date`` column, so the
-    scan pushes them down to the file reader.
-    """
-    clicks = read_table(spark, data_dir, "student_vle", fmt)
-    if lo is not None:
-        clicks = clicks.where(F.col("date") >= lo)
-    if hi is not None:
-        clicks = clicks.where(F.col("date") <= hi)
-    return clicks
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, or an empty table of ``schema`` if none exists yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

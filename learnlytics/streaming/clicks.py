@@ -20,12 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from learnlytics.functions.columns import week_index
 from learnlytics.operators import engagement as E
 from learnlytics.operators import features as FT
 from learnlytics.schema import KEY, struct_type
+from learnlytics.sources.tables import read_or_empty
 
 BATCH = "_batch"
 
@@ -60,14 +60,6 @@ def append_clicks(stream: DataFrame, table: str, checkpoint: str) -> None:
          .option("checkpointLocation", checkpoint).option("path", table))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, or an empty table of ``schema`` if none exists yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _append_log(batch: DataFrame, batch_id: int, log: str) -> None:
     batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(log)
 
@@ -170,15 +162,15 @@ class WeeklyClickTable:
     def merged_log(self) -> str:
         return f"{self.folder}/merged"
 
-    def merged_batches(self) -> set[int]:
-        return {r[BATCH] for r in read_or_empty(self.spark, self.merged_log, MERGED_SCHEMA).collect()}
+    def is_merged(self, batch_id: int) -> bool:
+        return not read_or_empty(self.spark, self.merged_log, MERGED_SCHEMA).where(F.col(BATCH) == batch_id).isEmpty()
 
     def partials(self, before: int | None = None) -> DataFrame:
         return latest(read_or_empty(self.spark, self.log, PARTIAL_SCHEMA), [*KEY, "week"], before)
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of click rows; False if it was merged before."""
-        if batch_id in self.merged_batches():
+        if self.is_merged(batch_id):
             return False
         new = FT.weekly_click_partials(batch, self.vle, kind_sets=True)
         touched = new.select(*KEY, "week")
@@ -213,15 +205,16 @@ def stream_weekly_scores(stream: DataFrame, folder: str, checkpoint: str, vle: D
     """Publish the weekly engagement scores after every click batch.
 
     Cohort statistics and quantiles cover all enrolments, so each batch
-    rescores the whole current weekly table; the scores of batch n are
-    appended under ``scores`` with batch id n. Returns the latest scores.
+    rescores the whole current weekly table. The scores of batch n have a
+    folder of their own under ``scores``, which a replay of the batch replaces.
+    Returns the latest scores.
     """
     scores = f"{folder.rstrip('/')}/scores"
 
     def publish(table: WeeklyClickTable, batch_id: int):
         weekly = table.weekly_features(subs, assessments)
         s = E.engagement_score(E.quantile_scale(E.cohort_zscore(weekly)), weights)
-        _append_log(s, batch_id, scores)
+        s.write.mode("overwrite").parquet(f"{scores}/{BATCH}={batch_id}")
 
     upsert_weekly_features(stream, folder, checkpoint, vle, publish)
     return latest_scores(stream.sparkSession, scores)

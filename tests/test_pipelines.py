@@ -6,9 +6,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from learnlytics.operators import engagement as E
 from learnlytics.operators import features as FT
-from learnlytics.plans import engagement, risk
-from learnlytics.schema import KEY, struct_type
+from learnlytics.operators import risk as R
+from learnlytics.plans import engagement, recommend, risk
+from learnlytics.schema import DECLARED, KEY, struct_type
+from learnlytics.session import shared_dir
 from learnlytics.sources.ingest import ingest_table, quarantined, typed_table
 from learnlytics.sources.tables import load_tables
 from learnlytics.streaming import clicks as S
@@ -93,6 +96,50 @@ def test_stream_ingest_and_upsert_across_restart(spark, tmp_path):
     assert_frames_match(streamed[list(act.columns)], act, [*KEY, "week"])
 
 
+def test_replayed_batch_publishes_its_scores_once(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    vle = spark.createDataFrame([(100, "M", "2014J", "forum", None, None)], struct_type("vle"))
+    subs = spark.createDataFrame([], struct_type("student_assessment"))
+    assessments = spark.createDataFrame([], struct_type("assessments"))
+    every = spark.createDataFrame(_click_rows(0), struct_type("student_vle"))
+    every.coalesce(1).write.parquet(landing)
+    run = lambda: S.stream_weekly_scores(S.click_stream(spark, landing), out, f"{out}/ck", vle, subs, assessments)
+    first = sorted(map(tuple, run().collect()))
+    # the run stops after publishing, before the batch is committed
+    for f in (tmp_path / "out" / "ck" / "commits").iterdir():
+        f.unlink()
+    assert sorted(map(tuple, run().collect())) == first
+    weekly = FT.weekly_features(every, vle, subs, assessments)
+    assert first == sorted(map(tuple, E.engagement_score(E.quantile_scale(E.cohort_zscore(weekly))).collect()))
+
+
+def test_profiles_are_written(spark, tmp_path):
+    for job in (recommend.student_profiles, recommend.course_profiles):
+        returned = job(spark, data_dir("sf0.001"), str(tmp_path))
+        written = spark.read.parquet(str(tmp_path / job.__name__))
+        assert returned.count() == written.count() > 0 and returned.exceptAll(written).isEmpty()
+
+
+def test_saved_model_follows_the_training_rows(spark, monkeypatch):
+    fits = []
+    few = R.BoostSettings(trees=2, depth=2)
+    monkeypatch.setitem(risk.FITS, "boosted", (lambda rows, s: fits.append(1) or R.fit_boosted(rows, s), few))
+    train, test = R.cohort_split(risk.early_features(spark, data_dir("sf0.001")).cache())
+    for rows, fitted in ((train, 1), (train, 1), (train.where("id_student % 3 > 0"), 2), (train, 2)):
+        model = risk.saved_model(spark, "boosted", rows)
+        assert len(fits) == fitted
+    assert R.predict_risk(model, test).count() == test.count()
+
+
+def test_intermediate_tables_need_a_shared_folder_on_a_cluster():
+    class Cluster:  # made-up session of a cluster without the setting
+        conf = {}
+        sparkContext = type("Context", (), {"master": "yarn"})
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(Cluster)
+
+
 def test_ingest_quarantines_bad_rows(spark, tmp_path):
     src = tmp_path / "raw"
     src.mkdir()
@@ -106,6 +153,7 @@ def test_ingest_quarantines_bad_rows(spark, tmp_path):
     rows = sorted((r.code_module, r.code_presentation, r.module_presentation_length)
                   for r in typed_table(spark, str(tmp_path / "out"), "courses").collect())
     assert rows == [("AAA", "2013J", 268), ("BBB", "2013B", 240)]
+    assert spark.read.parquet(str(tmp_path / "out" / "courses")).columns == [c for c, _ in DECLARED["courses"]]
     reasons = sorted(r.reason for r in quarantined(spark, str(tmp_path / "out"), "courses").collect())
     assert reasons == ["bad module_presentation_length", "null key code_module"]
 
