@@ -154,7 +154,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
         if links is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stage_table(pairs, "pairs")
-        new = stage_table(_linked(pairs, texts, threshold, words), "linked")
+        own = stage_table(_texts_of(pairs, texts), "compared")
+        if links is None:
+            # all that share a bucket with others; later passes compare no others, so the corpus is moved only once
+            texts = own
+        new = stage_table(_linked(pairs, own, threshold, words), "linked")
         if links is not None and new.isEmpty():
             break
         compared = pairs if links is None else compared.union(pairs)
@@ -163,12 +167,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     return labels.select(F.col("node").alias("text_key"), F.col("root").alias("class_key"))
 
 
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row ``(key, text)`` for every key in ``pairs``."""
+    used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    return texts.join(used, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, threshold: float, words: int) -> DataFrame:
     """The pairs of text keys whose texts are similar enough."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    one = texts.join(used, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    one = stage_table(one, "compared")
-    both = pairs.join(one.toDF("a", "text_a"), "a").join(one.toDF("b", "text_b"), "b")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
