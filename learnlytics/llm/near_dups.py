@@ -131,9 +131,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
 
     # copies of one text have equal bands and meet here, before anything is compared
     members = stage_table(texts.mapInArrow(sign, "key long, band long").distinct(), "bands")
-    sizes = members.groupBy("band").agg(F.count("*").alias("n"))
+    # texts that share no bucket have nothing to be compared with
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     central = members.join(sizes, "band").groupBy("key").agg(
-        F.struct(F.sum("n"), F.xxhash64("key")).alias("rank"), F.collect_list(F.struct("band", "n")).alias("bands"))
+        F.struct(F.sum(F.col("n") - 1), F.xxhash64("key")).alias("rank"), F.collect_list(F.struct("band", "n")).alias("bands"))
     central = stage_table(central, "central")
 
     leader = F.max(F.struct("rank", "key", "root"))
