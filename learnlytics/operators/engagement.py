@@ -144,8 +144,8 @@ def logistic_newton(data: DataFrame, cols: Sequence[str], label: str, c: float =
         step = np.linalg.lstsq(h, g, rcond=None)[0]
         b = b - step
         if np.max(np.abs(step)) < tol:
-            break
-    return b
+            return b
+    raise RuntimeError(f"the logistic regression did not converge in {max_iter} passes")
 
 
 def learn_feature_weights(means: DataFrame, info: DataFrame, cols: Sequence[str] = ADJ,
@@ -241,7 +241,7 @@ class KMeansRuns:
     Each iteration is one pass over the points: every task assigns its points
     to the nearest centre of every run with NumPy and emits partial sums per
     (run, cluster); Spark adds them up. Only the centres (runs times k
-    vectors) and those sums reach the driver, so the points never leave the
+    vectors) and the totals reach the driver, so the points never leave the
     executors and the plan stays the same size whatever the number of runs.
 
     Starting centres follow k-means++: each next centre is drawn with
@@ -256,7 +256,7 @@ class KMeansRuns:
         self.seed = seed
         self._cached = points.select(
             F.xxhash64(F.lit(seed), *id_cols).alias("_h"),
-            F.col(vector).cast("array<double>").alias("_v"),
+            *[F.get(F.col(vector), i).cast("double").alias(f"_v{i}") for i in range(dim)],
         ).persist(StorageLevel.MEMORY_AND_DISK)
         # materialise the cache; size the passes at about POINTS_PER_TASK points a task
         n = self._cached.count()
@@ -271,7 +271,7 @@ class KMeansRuns:
 
     @staticmethod
     def _matrix(pdf) -> tuple[np.ndarray, np.ndarray]:
-        x = np.array(pdf["_v"].tolist(), dtype=np.float64) if len(pdf) else np.zeros((0, 0))
+        x = pdf.drop(columns="_h").to_numpy(np.float64)
         h = pdf["_h"].to_numpy().astype(np.int64).view(np.uint64)
         return x, h
 
@@ -305,12 +305,9 @@ class KMeansRuns:
                 rows = [(k, r, kv, v) for (k, r), (kv, v) in best.items()]
                 yield pd.DataFrame(rows, columns=["k", "r", "key", "v"])
 
-            got = self.points.mapInPandas(pick, "k int, r int, key double, v array<double>").collect()
-            found = {}
-            for row in got:
-                run = (row["k"], row["r"])
-                if run not in found or row["key"] < found[run]["key"]:
-                    found[run] = row
+            picks = self.points.mapInPandas(pick, "k int, r int, key double, v array<double>")
+            least = picks.groupBy("k", "r").agg(F.min(F.struct("key", "v")).alias("least")).collect()
+            found = {(row["k"], row["r"]): row["least"] for row in least}
             for run in active:
                 row = found.get(run)
                 if row is None or row["key"] == float("inf"):
@@ -352,22 +349,18 @@ class KMeansRuns:
             for (k, r), (n, cost, sums) in acc.items():
                 for c in range(len(n)):
                     if n[c] > 0:
-                        rows.append((k, r, c, int(n[c]), float(cost[c]), sums[c].tolist()))
-            yield pd.DataFrame(rows, columns=["k", "r", "c", "n", "cost", "s"])
-
-        # one row per task, run and non-empty cluster: added up here rather
-        # than through a shuffle, since each pass is a single small stage
-        parts = self.points.mapInPandas(assign, "k int, r int, c int, n long, cost double, s array<double>").collect()
-        totals = {}
-        for row in parts:
-            key = (row["k"], row["r"], row["c"])
-            n, cost, sums = totals.get(key, (0, 0.0, np.zeros(dim)))
-            totals[key] = (n + row["n"], cost + row["cost"], sums + np.asarray(row["s"], dtype=np.float64))
+                        rows.append((k, r, c, int(n[c]), float(cost[c]), *sums[c].tolist()))
+            yield pd.DataFrame(rows, columns=["k", "r", "c", "n", "cost", *axes])
+
+        axes = [f"s{i}" for i in range(dim)]
+        parts = self.points.mapInPandas(assign, ", ".join(["k int, r int, c int, n long, cost double", *[f"{a} double" for a in axes]]))
+        totals = parts.groupBy("k", "r", "c").agg(*[F.sum(a).alias(a) for a in ("n", "cost", *axes)]).collect()
         new = {run: [list(c) for c in cs] for run, cs in centres.items()}
         cost = {run: 0.0 for run in centres}
-        for (k, r, c), (n, cst, sums) in totals.items():
-            new[(k, r)][c] = (sums / n).tolist()
-            cost[(k, r)] += cst
+        for row in totals:
+            run = (row["k"], row["r"])
+            new[run][row["c"]] = [row[a] / row["n"] for a in axes]
+            cost[run] += row["cost"]
         return new, cost
 
     def fit(self, ks: Sequence[int], restarts: int, max_iter: int = 300, tol: float = 1e-9):
@@ -393,6 +386,8 @@ class KMeansRuns:
         best = {}
         for k in ks:
             cbest, rbest = min((cost[(k, r)], r) for r in range(restarts))
+            if (k, rbest) in active:
+                raise RuntimeError(f"k-means with {k} clusters did not converge in {max_iter} passes")
             best[k] = (centres[(k, rbest)], cbest)
         return best
 
