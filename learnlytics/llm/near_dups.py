@@ -168,10 +168,24 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     return labels.select(F.col("node").alias("text_key"), F.col("root").alias("class_key"))
 
 
+#: Bits of the key filter, in 64-bit words: 8 MB at most, whatever the number of keys.
+FILTER_WORDS = 1 << 20
+
+
 def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row ``(key, text)`` for every key in ``pairs``."""
+    """One row ``(key, text)`` for every key in ``pairs``.
+
+    A bitmap of the keys, broadcast, keeps most other texts out of the shuffle.
+    With tens of millions of keys it fills up and lets more of them through;
+    the join that follows is exact either way.
+    """
     used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    return texts.join(used, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    word = F.shiftrightunsigned("key", 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int").alias("word")
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    bitmap = used.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    likely = texts.withColumn("word", word).join(F.broadcast(bitmap), "word").filter(F.col("bits").bitwiseAND(bit) != 0)
+    # copies of one text are merged before the shuffle, however many there are
+    return likely.groupBy("key").agg(F.first("text").alias("text")).join(used, "key")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, threshold: float, words: int) -> DataFrame:
