@@ -75,23 +75,38 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     rows = pages.select(F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").alias("url"),
                         F.encode(F.coalesce(F.col(f"`{html}`"), F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("sha1", F.when(F.length("payload") >= revisit_bytes, F.sha1("payload")))
-    stored = rows.groupBy("sha1").agg(F.max("page_id").alias("top"), F.count("*").alias("n")).filter("n > 1 and sha1 is not null")
-    rows = rows.join(stored.select("sha1", "top"), "sha1", "left")
-    rows = rows.withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("top")), F.col("top")))
-    ordered = rows.select("page_id", "url", "payload", "refers_to").repartitionByRange("page_id", "url")
-    ordered = ordered.sortWithinPartitions("page_id", "url", "payload")
+    ids = stage_table(rows.select("page_id", "sha1"), "digests")
+    stored = ids.filter("sha1 is not null").groupBy("sha1").agg(F.max("page_id").alias("top"), F.count("*").alias("n")).filter("n > 1")
+    revisits = ids.join(stored, "sha1").filter(~F.col("page_id").eqNullSafe(F.col("top")) & F.col("top").isNotNull())
+    # a note of what a page refers to travels by page id, too, and arrives just before the page; payloads are shuffled only once
+    notes = revisits.select("page_id", "sha1", F.col("top").alias("refers_to")).distinct()
+    ordered = rows.unionByName(notes, allowMissingColumns=True).repartitionByRange("page_id")
+    ordered = ordered.sortWithinPartitions("page_id", "sha1", F.col("refers_to").desc_nulls_last(), "url", "payload")
+
+    def with_references(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        """Pages in lists of up to 200, as arguments of ``record``."""
+        noted = refers_to = None
+        for whole in batches:
+            for at in range(0, whole.num_rows, 200):
+                found = []
+                for r in whole.slice(at, 200).to_pylist():
+                    key = r["page_id"], r["sha1"]
+                    if r["refers_to"] is not None:
+                        noted, refers_to = key, r["refers_to"]
+                    else:
+                        found.append((r["page_id"], r["url"], r["payload"], refers_to if key == noted else None))
+                if found:
+                    yield found
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                members = [gzip.compress(record(*map(r.get, ("page_id", "url", "payload", "refers_to")), date), 6, mtime=0)
-                           for r in whole.slice(at, 200).to_pylist()]
-                sizes = np.array([len(m) for m in members], np.int64)
-                before = seen + np.cumsum(sizes) - sizes
-                seen += int(sizes.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary()), pa.array([part] * len(members), pa.int32()), pa.array(before)],
-                                                 ["member", "part", "before"])
+        for pages in with_references(batches):
+            members = [gzip.compress(record(*page, date), 6, mtime=0) for page in pages]
+            sizes = np.array([len(m) for m in members], np.int64)
+            before = seen + np.cumsum(sizes) - sizes
+            seen += int(sizes.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary()), pa.array([part] * len(members), pa.int32()), pa.array(before)],
+                                             ["member", "part", "before"])
 
     members = stage_table(ordered.mapInArrow(compress, "member binary, part int, before long"), "members")
     total = members.agg(F.sum(F.length("member"))).first()[0] or 0
