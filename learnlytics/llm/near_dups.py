@@ -13,6 +13,11 @@ the one that shares its bands with the most documents. That is the text at the
 heart of a group, to which edited copies are closer than to each other. Members
 left over are compared with a leader of their own in the next pass, until a pass
 joins no more classes. So each pass costs one comparison a member.
+
+Classes that still share a bucket then are compared member by member, so that
+no link is lost. Members are dealt into cells, and two cells at a time are
+compared as a whole: a text is moved once for each cell it meets, not once for
+each text.
 """
 
 from __future__ import annotations
@@ -101,6 +106,37 @@ def similarities(a: pa.Array, b: pa.Array, size: int = 5) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0)
 
 
+def all_similarities(texts: pa.Array, size: int = 5) -> np.ndarray:
+    """Exact weighted Jaccard similarity of word runs, of every text with every other.
+
+    An element that occurs k times counts as k elements, so that the weight two
+    texts share is a number of common elements. Elements of the same texts are
+    counted together.
+    """
+    n = len(texts)
+    rows, elements, counts = weighted(*arrays.shingles(*arrays.words(*arrays.flat_bytes(texts)), size))
+    total = np.bincount(rows, counts, n)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    rows, elements = np.repeat(rows, counts), arrays.mix(np.repeat(elements, counts) + nth.astype(np.uint64))
+    order = np.argsort(elements)
+    rows, elements = rows[order], elements[order]
+    first = np.flatnonzero(np.append(True, elements[1:] != elements[:-1])[:len(elements)])
+    holders = np.diff(np.append(first, len(elements)))
+    sets = np.add.reduceat(arrays.mix(rows.astype(np.uint64) + np.uint64(1)), first) if len(first) else elements
+    _, one, times = np.unique(sets, return_index=True, return_counts=True)
+    one, times = one[holders[one] > 1], times[holders[one] > 1]
+    shared = np.zeros((n, n))
+    for at in range(0, len(one), 4096):
+        sizes = holders[one[at:at + 4096]]
+        column = np.repeat(np.arange(len(sizes)), sizes)
+        entry = np.repeat(first[one[at:at + 4096]] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(column))
+        held = np.zeros((n, len(sizes)))
+        held[rows[entry], column] = 1
+        shared += (held * times[at:at + 4096]) @ held.T
+    both = total[:, None] + total - shared
+    return np.divide(shared, both, out=np.zeros((n, n)), where=both > 0)
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands: int = 16, band_size: int = 4,
                            text: str = "text") -> DataFrame:
     """``(text_key, class_key)`` for every distinct text with a near duplicate.
@@ -165,6 +201,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
         compared = pairs if links is None else compared.union(pairs)
         links = new if links is None else links.union(new)
         labels = components(links)
+    new = stage_table(_linked_classes(central, labels, texts, threshold, words), "linked")
+    if not new.isEmpty():
+        labels = components(links.union(new))
     return labels.select(F.col("node").alias("text_key"), F.col("root").alias("class_key"))
 
 
@@ -202,6 +241,48 @@ def _linked(pairs: DataFrame, texts: DataFrame, threshold: float, words: int) ->
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+#: Texts, and bytes of text, that a cell holds on average at most.
+CELL_TEXTS, CELL_BYTES = 200, 4_000_000
+
+
+def _linked_classes(central: DataFrame, labels: DataFrame, texts: DataFrame, threshold: float, words: int) -> DataFrame:
+    """Pairs of classes that share a bucket and have similar enough members there.
+
+    The largest class of a bucket isn't compared with itself; its cells only
+    meet those of the other members.
+    """
+    named = central.join(labels, F.col("key") == F.col("node"), "left").select("key", F.coalesce("root", "key").alias("root"), F.inline("bands"))
+    # in a bucket of two the first pass has compared all there is
+    named = named.filter("n > 2").select("band", "key", "root")
+    mixed = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+                                      F.bit_xor(F.xxhash64("key")).alias("members")).filter("low != high")
+    # buckets of the same members are searched once
+    mixed = mixed.groupBy("n", "members").agg(F.min("band").alias("band")).select("band")
+    named = named.join(mixed, "band").join(texts.select("key", F.octet_length("text").alias("size")), "key")
+    named = stage_table(named, "mixed")
+
+    cells = lambda n, size: F.ceil(F.greatest(n / CELL_TEXTS, size / CELL_BYTES))
+    parts = named.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    parts = parts.groupBy("band").agg(F.max(F.struct("n", "size", "root")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    parts = parts.withColumn("whole", cells(F.col("n"), F.col("size")) == 1).select(
+        "band", F.when(~F.col("whole"), F.col("main.root")).alias("main"),
+        F.when(F.col("whole"), 1).otherwise(cells(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size"))).alias("others"),
+        F.when(F.col("whole"), 0).otherwise(cells(F.col("main.n"), F.col("main.size"))).alias("mains"))
+    own = F.when(F.col("root") == F.col("main"), F.col("others") + F.pmod(F.xxhash64("key"), "mains")).otherwise(F.pmod(F.xxhash64("key"), "others"))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") + F.col("mains") - 1))
+    tiles = named.join(parts, "band").withColumn("own", own).withColumn("met", met).select(
+        "band", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "others", "key", "root").filter("i < others")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        root = tile.column("root").to_numpy()
+        a, b = np.nonzero(np.triu(all_similarities(tile.column("text").combine_chunks(), words) >= threshold) & (root[:, None] != root))
+        pairs = np.unique(np.sort(np.stack([root[a], root[b]], 1), 1), axis=0)
+        return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
+
+    moved = tiles.join(texts, "key").select("band", "i", "j", "root", "text")
+    return moved.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
 def classify(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` with ``class_key``, equal for near and exact copies; null where
     the text has no words. An existing column of that name is replaced."""
