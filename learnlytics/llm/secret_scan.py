@@ -1,10 +1,10 @@
 """Find credentials in texts, also inside encoded and compressed layers.
 
-Each text starts a worklist. A layer is scanned for secrets; its
-percent-encoded, backslash-escaped and base64 parts are decoded, decompressed
-where they hold gzip or zlib data, and join the worklist as new layers, until
-none is left. A part that already holds the current layer isn't decoded again,
-which ends cycles.
+Each text starts a worklist. A layer is scanned for secrets. With its percent
+and backslash escapes decoded it is one new layer, so that names and values are
+seen together; its base64 parts are decoded, decompressed where they hold gzip
+or zlib data, and are new layers too, until none is left. Equal parts from the
+same place in the text are decoded once, which ends cycles.
 Every character of a layer knows the span of the original text it came from,
 so findings in any depth point into the text itself.
 """
@@ -15,9 +15,11 @@ import base64
 import binascii
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,6 @@ KINDS = (
 #: Substrings of which a match has one, in lower case, to pass over texts that can't match.
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
-_ESCAPED = re.compile(r"""[^\s"'<>]*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})[^\s"'<>]*""")
 _CODES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 #: Bytes that the compressed parts of one text may unpack to. A part beyond it is reported as ``packed``, since
@@ -59,30 +60,37 @@ def scan(text: str) -> list[Span]:
 
 
 class Layer(NamedTuple):
-    """A text with the original span of each character; None: it is the original."""
+    """A text with the original start and end of each character, both in order; None: it is the original."""
 
     text: str
-    origin: list[tuple[int, int]] | None
+    starts: np.ndarray | None = None
+    ends: np.ndarray | None = None
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        if self.origin is None:
-            return start, end
-        return min(a for a, _ in self.origin[start:end]), max(b for _, b in self.origin[start:end])
-
-
-def _unescaped(layer: Layer, start: int, part: str) -> Layer:
-    """``part`` with URL and Unicode escapes decoded, character by character."""
-    text, origin, at = [], [], 0
-    for m in [*_CODES.finditer(part), None]:
-        plain = part[at:m.start() if m else None]
-        text.append(plain)
-        origin += [layer.span(start + at + i, start + at + i + 1) for i in range(len(plain))]
-        if m:
-            code = bytes.fromhex(m[1].replace("%", "")).decode("utf-8", "replace") if m[1] else chr(int(m[2] or m[3], 16))
-            text.append(code)
-            origin += [layer.span(start + m.start(), start + m.end())] * len(code)
-            at = m.end()
-    return Layer("".join(text), origin)
+        return (start, end) if self.starts is None else (int(self.starts[start]), int(self.ends[end - 1]))
+
+    def inner(self, text: str, starts: np.ndarray, ends: np.ndarray) -> Layer:
+        """A layer decoded from this one, whose characters came from ``starts`` to ``ends`` here."""
+        return Layer(text, starts, ends) if self.starts is None else Layer(text, self.starts[starts], self.ends[ends - 1])
+
+
+def _unescaped(layer: Layer) -> Layer | None:
+    """The layer with URL and Unicode escapes decoded, if it has any."""
+    text, starts, ends, at = [], array("q"), array("q"), 0
+    for m in _CODES.finditer(layer.text):
+        code = bytes.fromhex(m[1].replace("%", "")).decode("utf-8", "replace") if m[1] else chr(int(m[2] or m[3], 16))
+        text += [layer.text[at:m.start()], code]
+        starts.extend(range(at, m.start()))
+        ends.extend(range(at + 1, m.start() + 1))
+        starts.extend([m.start()] * len(code))
+        ends.extend([m.end()] * len(code))
+        at = m.end()
+    if not at:
+        return None
+    text.append(layer.text[at:])
+    starts.extend(range(at, len(layer.text)))
+    ends.extend(range(at + 1, len(layer.text) + 1))
+    return layer.inner("".join(text), np.frombuffer(starts, np.int64), np.frombuffer(ends, np.int64))
 
 
 def _unpacked(data: bytes, room: int) -> bytes | None:
@@ -112,13 +120,10 @@ def _decoded(layer: Layer, start: int, part: str, room: int = MAX_UNPACKED) -> L
     if not text or sum(c.isprintable() or c.isspace() for c in text) < len(text):
         return None
     if data is not raw:
-        return Layer(text, [layer.span(start, start + len(part))] * len(text))
-    origin, byte = [], 0
-    for c in text:
-        after = byte + len(c.encode())
-        origin.append(layer.span(start + byte * 4 // 3, min(start + -(-after * 4 // 3), start + len(part))))
-        byte = after
-    return Layer(text, origin)
+        return layer.inner(text, np.full(len(text), start), np.full(len(text), start + len(part)))
+    first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+    after = np.append(first[1:], len(data))
+    return layer.inner(text, start + first * 4 // 3, start + np.minimum(-(-after * 4 // 3), len(part)))
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -128,23 +133,24 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     key = lambda s: (s.start, order.get(s.kind, len(order)), s.end)
     plain = sorted(scan(text or ""), key=key)
     found, room = set(plain), MAX_UNPACKED
-    work: list[tuple[Layer, frozenset[str]]] = [(Layer(text or "", None), frozenset())]
+    work, seen = [Layer(text or "")], set()
     while work:
-        layer, above = work.pop()
-        if layer.origin is not None:
+        layer = work.pop()
+        if layer.starts is not None:
             found.update(Span(s.kind, *layer.span(s.start, s.end)) for s in scan(layer.text))
-        inner: list[tuple[str, Layer | Span | None]] = []
-        if "%" in layer.text or "\\" in layer.text:
-            inner += [(m[0], _unescaped(layer, m.start(), m[0])) for m in _ESCAPED.finditer(layer.text)]
+        if ("%" in layer.text or "\\" in layer.text) and (plainer := _unescaped(layer)):
+            work.append(plainer)
         for m in _BASE64.finditer(layer.text):
-            inner.append((m[0], _decoded(layer, m.start(), m[0], room)))
-            if isinstance(inner[-1][1], Layer):
-                room -= len(inner[-1][1].text)
-        for part, new in inner:
+            place = m[0], layer.span(*m.span())
+            if place in seen:
+                continue
+            seen.add(place)
+            new = _decoded(layer, m.start(), m[0], room)
             if isinstance(new, Span):
                 found.add(new)
-            elif new is not None and new.text != part and new.text not in above:
-                work.append((new, above | {part, new.text}))
+            elif new is not None:
+                room -= len(new.text)
+                work.append(new)
     return plain, sorted(found, key=key)
 
 
