@@ -2,7 +2,7 @@
 
 Each text starts a worklist. A layer is scanned for secrets. With its percent
 and backslash escapes decoded it is one new layer, so that names and values are
-seen together; its base64 parts are decoded, decompressed where they hold gzip
+seen together; its base64 parts, wrapped ones as a whole, are decoded, decompressed where they hold gzip
 or zlib data, and are new layers too, until none is left. Equal parts from the
 same place in the text are decoded once, which ends cycles.
 Every character of a layer knows the span of the original text it came from,
@@ -37,6 +37,8 @@ _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 _CODES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+(?:[\x20\t]*\r?\n[\x20\t>]*[A-Za-z0-9+/_-]++)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: Bytes that the compressed parts of one text may unpack to. A part beyond it is reported as ``packed``, since
 #: it could hide anything.
 MAX_UNPACKED = 16_000_000
@@ -105,25 +107,76 @@ def _unpacked(data: bytes, room: int) -> bytes | None:
         return data
 
 
-def _decoded(layer: Layer, start: int, part: str, room: int = MAX_UNPACKED) -> Layer | Span | None:
-    """The text in a base64 part, if it holds text."""
+def _decoded(layer: Layer, lines: list[tuple[int, int]], room: int) -> tuple[Layer | Span, int] | None:
+    """The text in a base64 part of one or more lines, if it holds text, and the bytes it was
+    decompressed to, if it was. What was compressed always counts as text."""
+    part = "".join([layer.text[a:b] for a, b in lines])
     body = part.rstrip("=").replace("-", "+").replace("_", "/")
     body = body[:len(body) - (len(body) % 4 == 1)]
+    start, end = lines[0][0], lines[-1][1]
     try:
         raw = base64.b64decode(body + "=" * (-len(body) % 4))
         data = _unpacked(raw, room)
         if data is None:
-            return Span("packed", *layer.span(start, start + len(part)))
-        text = data.decode("utf-8")
+            return Span("packed", *layer.span(start, end)), room
+        text = data.decode("utf-8", "strict" if data is raw else "replace")
     except (binascii.Error, UnicodeDecodeError):
         return None
-    if not text or sum(c.isprintable() or c.isspace() for c in text) < len(text):
+    if not text:
         return None
     if data is not raw:
-        return layer.inner(text, np.full(len(text), start), np.full(len(text), start + len(part)))
+        return layer.inner(text, np.full(len(text), start), np.full(len(text), end)), len(data)
+    place = np.concatenate([np.arange(a, b) for a, b in lines])
     first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
     after = np.append(first[1:], len(data))
-    return layer.inner(text, start + first * 4 // 3, start + np.minimum(-(-after * 4 // 3), len(part)))
+    return layer.inner(text, place[first * 4 // 3], place[np.minimum(-(-after * 4 // 3), len(part)) - 1] + 1), 0
+
+
+def _blocks(lines: list[tuple[int, int]]) -> Iterator[list[list[tuple[int, int]]]]:
+    """For each run of equally long lines, the ways to read it as wrapped base64, to be tried in order.
+
+    A shorter line after it can be its end or other text, and the line before it
+    can be its beginning, after a name in the same line, or other text.
+    """
+    widths, i = [b - a for a, b in lines], 0
+    while i < len(lines):
+        j = i + 1
+        while j < len(lines) and widths[j] == widths[i]:
+            j += 1
+        if widths[i] >= 12:
+            before, last = max(i - 1, 0), j + (j < len(lines) and widths[j] < widths[i])
+            yield [lines[a:b] for a, b in dict.fromkeys([(before, last), (i, last), (before, j), (i, j)]) if b - a > 1]
+        i = j
+
+
+def _base64_layers(layer: Layer, seen: set, room: int) -> list[tuple[Layer | Span, int]]:
+    """What the base64 parts of a layer hold, as ``_decoded`` gives it, without the parts in ``seen``; adds them there."""
+    out, read = [], set()
+
+    def first(ways: list[list[tuple[int, int]]]) -> bool:
+        """Take the first way that decodes."""
+        nonlocal room
+        for lines in ways:
+            place = "".join([layer.text[a:b] for a, b in lines]), layer.span(lines[0][0], lines[-1][1])
+            new = None if place in seen else _decoded(layer, lines, room)
+            if new:
+                seen.add(place)
+                out.append(new)
+                room -= new[1] if isinstance(new[0], Layer) else 0
+            if place in seen:
+                # the lines of a plain block say nothing more alone; one of a compressed block can be a part of its own
+                read.update(() if new and new[1] else lines)
+                return True
+        return False
+
+    for m in _WRAPPED.finditer(layer.text):
+        lines = [x.span() for x in _LINE.finditer(layer.text, *m.span())]
+        if not any([first(ways) for ways in _blocks(lines)]):
+            first([lines])
+    for m in _BASE64.finditer(layer.text):
+        if m.span() not in read:
+            first([[m.span()]])
+    return out
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -140,16 +193,11 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
             found.update(Span(s.kind, *layer.span(s.start, s.end)) for s in scan(layer.text))
         if ("%" in layer.text or "\\" in layer.text) and (plainer := _unescaped(layer)):
             work.append(plainer)
-        for m in _BASE64.finditer(layer.text):
-            place = m[0], layer.span(*m.span())
-            if place in seen:
-                continue
-            seen.add(place)
-            new = _decoded(layer, m.start(), m[0], room)
+        for new, unpacked in _base64_layers(layer, seen, room):
             if isinstance(new, Span):
                 found.add(new)
-            elif new is not None:
-                room -= len(new.text)
+            else:
+                room -= unpacked
                 work.append(new)
     return plain, sorted(found, key=key)
 
