@@ -10,6 +10,7 @@ where the windows end. Only the last sequence can be short.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -33,7 +34,9 @@ class WordTokenizer:
 
     No token spans a space that stands between two non-spaces or before one,
     so a text's ids are those of its words with their leading space. Texts
-    with other white space around spaces are split with more care.
+    with other white space around spaces are split with more care. Added tokens
+    of the vocabulary, such as an end-of-text mark, keep their own ids inside
+    texts; they are read from the JSON file of the same name, if there is one.
     """
 
     def __init__(self, ranks_file: str):
@@ -43,6 +46,16 @@ class WordTokenizer:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.mark = self.encode("\r")[0]
+        described = os.path.splitext(ranks_file)[0] + ".json"
+        self.added: dict[str, bytes] = {}
+        if os.path.exists(described):
+            with open(described, encoding="utf-8") as file:
+                tokens = json.load(file)["added_tokens"]
+            if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in tokens):
+                raise ValueError(f"{described} has added tokens that depend on the text around them")
+            self.added = {t["content"]: _packed([t["id"]]) for t in tokens}
+        longest = sorted(self.added, key=len, reverse=True)
+        self.split = re.compile(f"({'|'.join(map(re.escape, longest))})").split if longest else lambda text: [text]
         self.words: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
@@ -56,6 +69,15 @@ class WordTokenizer:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        out = self._plain_ids([t if not any(a in t for a in self.added) else "" for t in texts])
+        for i, text in enumerate(texts):
+            if text and not out[i]:
+                parts = self.split(text)
+                out[i] = b"".join([self.added.get(p) or own for p, own in zip(parts, self._plain_ids(["" if p in self.added else p for p in parts]))])
+        return out
+
+    def _plain_ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts without added tokens."""
         parts = [t.split(" ") for t in texts]
         if len(self.words) > _CACHE_WORDS:
             self.words.clear()
