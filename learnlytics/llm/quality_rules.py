@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 SYMBOLS = "#*$%&|<>"
+#: Words from which on windows are sorted with their full hash.
+LONG_TEXT = 100_000
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -33,18 +35,28 @@ def repeated_window_words(words: Column, size: int = 3) -> Column:
     Windows are compared by 64-bit hash. Only where two agree, each hash gives
     up its top bits for its position, so that sorting plain longs makes equal
     windows neighbours. The positions of the repeated ones, back in order,
-    each count the words up to the next position, ``size`` at most.
+    each count the words up to the next position, ``size`` at most. Long texts
+    would need too many of those bits; there, hash and position are sorted as a pair.
     """
     shift = lambda how, x, n: F.call_function(how, x, n)
     hashes = F.transform(F.sequence(F.lit(0), F.size(words) - size),
                          lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
 
-    def covered(h: Column, bits: Column) -> Column:
+    def long_starts(h: Column) -> Column:
+        ordered = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("at"))))
+        same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
+        again = let(ordered, lambda s: F.filter(s, lambda x, k: same(x, F.get(s, k + 1)) | same(x, F.get(s, k - 1))))
+        return F.sort_array(F.transform(again, lambda x: x["at"]))
+
+    def short_starts(h: Column, bits: Column) -> Column:
         ordered = F.sort_array(F.transform(h, lambda x, i: shift("shiftleft", x, bits).bitwiseOR(i.cast("long"))))
         same = lambda a, b: F.coalesce(shift("shiftright", a, bits) == shift("shiftright", b, bits), F.lit(False))
         again = let(ordered, lambda s: F.filter(s, lambda x, k: same(x, F.get(s, k + 1)) | same(x, F.get(s, k - 1))))
         low = shift("shiftleft", F.lit(1).cast("long"), bits) - 1
-        starts = F.sort_array(F.transform(again, lambda x: x.bitwiseAND(low)))
+        return F.sort_array(F.transform(again, lambda x: x.bitwiseAND(low)))
+
+    def covered(h: Column, bits: Column) -> Column:
+        starts = F.when(F.size(h) > LONG_TEXT, long_starts(h)).otherwise(short_starts(h, bits))
         steps = let(starts, lambda p: F.zip_with(p, F.slice(p, 2, F.greatest(F.size(p), F.lit(1))),
                                                  lambda a, b: F.least(F.coalesce(b - a, F.lit(size)), F.lit(size))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
