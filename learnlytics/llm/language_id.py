@@ -110,14 +110,15 @@ class ContextTree:
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 400) -> ContextTree:
-    """Fit a context tree to a sample of about ``docs_per_language`` whole texts
-    of each language, picked by hash. Rows without text or language are left
+    """Fit a context tree to a sample of about ``docs_per_language`` distinct whole
+    texts of each language, picked by hash; copies count once. Rows without text or language are left
     out. The tree grows with the sample's distinct contexts, not with the corpus."""
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).filter("lang is not null and text is not null")
-    share = rows.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
+    share = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
     picked = rows.join(F.broadcast(share), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    picked = picked.select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +130,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_
                     value, n = np.unique(gram[(own == name)[row]], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(value), pa.string()), pa.array(value), pa.array(n)], ["lang", "gram", "n"])
 
-    counts = picked.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = picked.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     if not table.num_rows:
         raise ValueError("no labelled text to learn from")
