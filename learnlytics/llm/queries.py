@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm import chat_format, decontaminate, language_id, near_dups, packing, quality_rules, repeats, secret_scan, url_filter, warc
+from learnlytics.llm import (chat_format, decontaminate, language_id, near_dups, packing, phrases, quality_classifier, quality_rules, repeats,
+                             search, secret_scan, url_filter, warc)
 from learnlytics.session import scratch_path, stage_table
 
 #: Hosts and paths that the crawl may and may not use.
@@ -108,3 +109,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = stage_table(cleaned.select("text_key", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                                          F.sha2("kept", 256).alias("kept_sha256")), "cleaned")
     return docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")).join(cleaned, "text_key").drop("text_key")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a document is good, learned from the labels of four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    # the sample's ids go to the texts, not all texts to the labels
+    known = quality_classifier.pick(table(spark, data_dir, "labels").filter(~held_out), "quality", "doc_id")
+    classifier = quality_classifier.train(docs.join(F.broadcast(known), "doc_id"), label="quality")
+    scored = quality_classifier.score(docs, classifier, 1)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to five words that attract each other most."""
+    return phrases.collocations(table(spark, data_dir, "documents")).withColumnRenamed("group", "lang")
