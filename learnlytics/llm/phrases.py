@@ -79,7 +79,7 @@ def _hash(name: str) -> int:
 
 
 def _phrases(docs: DataFrame, words: int, known: np.ndarray | None) -> DataFrame:
-    """``(group, phrase, key, block, n)``: phrases of the given length with
+    """``(group, phrase, block, n)``: phrases of the given length with
     their counts per block of texts. One word: every word, and the empty phrase
     for the number of words. Two: pairs of ``known`` words. More: suffixes of
     three to ``words`` words as far as their pairs are ``known``."""
@@ -97,11 +97,11 @@ def _phrases(docs: DataFrame, words: int, known: np.ndarray | None) -> DataFrame
                 hashes, row, sentence, text, at = split(data, offsets)
                 if not len(hashes):
                     continue
-                own = np.array([_hash(x) for x in names[begin:begin + len(offsets) - 1]], np.uint64)
-                key = arrays.mix(hashes ^ own[row])
+                own = names[begin:begin + len(offsets) - 1]
+                key = _keys(hashes, row, own)
                 n_words = np.ones(len(key), np.int64)
                 if words > 1:
-                    pair = arrays.mix(key[:-1] * _STEP + key[1:])
+                    pair = _pair_keys(key)
                     ok = sentence[:-1] == sentence[1:]
                     if words == 2:
                         ok &= has(key[:-1]) & has(key[1:])
@@ -127,22 +127,40 @@ def _phrases(docs: DataFrame, words: int, known: np.ndarray | None) -> DataFrame
                 if words == 1:
                     totals = np.bincount(row, minlength=len(own))
                     phrase = pa.concat_arrays([phrase, pa.array([""] * len(own), pa.string())])
-                    group = pa.concat_arrays([group, pa.array(names[begin:begin + len(own)], pa.string())])
-                    key, n = np.append(key, own), np.append(n, totals)
+                    group = pa.concat_arrays([group, pa.array(own, pa.string())])
+                    n = np.append(n, totals)
                 block = np.full(len(n), zlib.crc32(data) & 0x7FFFFFFF, np.int32)
-                yield pa.RecordBatch.from_arrays([group, phrase, pa.array(key.view(np.int64)), pa.array(block), pa.array(n)],
-                                                 ["group", "phrase", "key", "block", "n"])
+                yield pa.RecordBatch.from_arrays([group, phrase, pa.array(block), pa.array(n)], ["group", "phrase", "block", "n"])
 
-    return docs.mapInArrow(count, "group string, phrase string, key long, block int, n long")
+    return docs.mapInArrow(count, "group string, phrase string, block int, n long")
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """A bit for each phrase's key, in an array of fixed size."""
-    bit = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
-    rows = phrases.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow()
+def _keys(hashes: np.ndarray, row: np.ndarray, groups: list[str]) -> np.ndarray:
+    """Hash of each word with its group."""
+    return arrays.mix(hashes ^ np.array([_hash(x) for x in groups], np.uint64)[row])
+
+
+def _pair_keys(keys: np.ndarray) -> np.ndarray:
+    """Hash of each word with the next one."""
+    return arrays.mix(keys[:-1] * _STEP + keys[1:])
+
+
+def _bitmap(phrases: DataFrame, words: int) -> np.ndarray:
+    """A bit for the hash of each phrase of one or two words, in an array of fixed size."""
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros(BITMAP_BITS // 64, np.uint64)
+        for batch in batches:
+            hashes, row, *_ = split(*arrays.flat_bytes(batch.column("phrase")))
+            key = _keys(hashes, row, batch.column("group").to_pylist())
+            bit = (key if words == 1 else _pair_keys(key)[::2]) & np.uint64(BITMAP_BITS - 1)
+            np.bitwise_or.at(out, bit >> np.uint64(6), np.uint64(1) << (bit & np.uint64(63)))
+        at = np.flatnonzero(out)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(out[at].view(np.int64))], ["at", "bits"])
+
+    rows = phrases.select("group", "phrase").mapInArrow(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(BITMAP_BITS // 64, np.uint64)
-    out[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return out
 
 
@@ -242,15 +260,14 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, words: int = 5, text
     rows = docs.select(F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("group"), F.col(f"`{text}`").alias("text"))
 
     def frequent(counts: DataFrame, name: str) -> DataFrame:
-        return stage_table(counts.groupBy("group", "phrase", "key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), name)
+        return stage_table(counts.groupBy("group", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), name)
 
     out = single = frequent(_phrases(rows, 1, None), "words")
     if words > 1:
-        pairs = frequent(_phrases(rows, 2, _bitmap(single.filter("phrase != ''"))), "pairs")
+        pairs = frequent(_phrases(rows, 2, _bitmap(single.filter("phrase != ''"), 1)), "pairs")
         out = single.unionByName(pairs)
-    out = out.select("group", "phrase", "n")
     if words > 2:
-        suffixes = stage_table(_phrases(rows, words, _bitmap(pairs)).select("group", F.col("phrase").alias("suffix"), "block", "n"), "suffixes")
+        suffixes = stage_table(_phrases(rows, words, _bitmap(pairs, 2)).select("group", F.col("phrase").alias("suffix"), "block", "n"), "suffixes")
         longer = _sorted_counts(suffixes, words, min_count).groupBy("group", "phrase").agg(F.sum("n").alias("n"))
         out = out.unionByName(longer.filter(F.col("n") >= min_count))
     return out.select("group", F.expr("left(phrase, length(phrase) - 1)").alias("phrase"), "n")
