@@ -146,6 +146,19 @@ def roc_auc(scored: DataFrame, score: str = "risk", label: str = "target") -> Da
     return part.select(F.when((F.col("P") > 0) & (F.col("N") > 0), auc).alias("auc"))
 
 
+def risk_quality(scored: DataFrame, score: str = "risk", label: str = "target",
+                 thresholds: Sequence[float] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """One row: rows, at-risk rows, AUC, and recall and precision at each threshold
+    (``recall_20`` for 0.20). What can't be told, as for rows without a score, is null."""
+    out = scored.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(label).cast("long")).alias("at_risk"))
+    out = out.crossJoin(roc_auc(scored, score, label))  # one row each
+    for t in thresholds:
+        at, name = confusion_matrix(scored, score, label, [t]), round(100 * t)
+        out = out.crossJoin(at.select(F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fn")).alias(f"recall_{name}"),
+                                      F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias(f"precision_{name}")))
+    return out
+
+
 def approx_roc_auc(scored: DataFrame, score: str = "risk", label: str = "target", bins: int = 100000) -> DataFrame:
     """Area under the ROC curve from ``bins`` equal-width score bins over the
     observed range; pairs inside one bin count one half. The bin table has a

@@ -235,16 +235,20 @@ def _cold_list(cat: Column, excluded: Column, n: int) -> Column:
         (i + 1).alias("rank"), c["code_module"].alias("code_module"), round_even(c["score"], 4).alias("score")))
 
 
-def _penalised_list(cat: Column, affinity, excluded: Column, struggling: Column, n: int,
-                    strength: float = DIVERSITY) -> Column:
-    """Top ``n`` of the candidate modules by raw affinity (ties by module),
-    then ``score = raw * (1 - strength * max cosine to higher-ranked picks)``;
-    the first pick keeps its raw score and the order never changes."""
+def _picks(cat: Column, affinity, excluded: Column, struggling: Column, n: int, digits: int | None) -> Column:
+    """Top ``n`` of the candidate modules by raw affinity, ties by module;
+    with ``digits``, affinities that are equal to so many decimals tie."""
     kept = F.filter(cat, lambda m: ~F.array_contains(excluded, m["code_module"]) & ~(struggling & m["hard"]))
+    order = affinity if digits is None else lambda m: F.round(affinity(m), digits)
     cand = F.transform(kept, lambda m: F.struct(
-        (-affinity(m)).alias("k"), m["code_module"].alias("code_module"), affinity(m).alias("raw"),
+        (-order(m)).alias("k"), m["code_module"].alias("code_module"), affinity(m).alias("raw"),
         m["vector"].alias("vector")))
-    top = F.slice(F.array_sort(cand), 1, n)
+    return F.slice(F.array_sort(cand), 1, n)
+
+
+def _penalised_list(top: Column, strength: float = DIVERSITY) -> Column:
+    """The picks with ``score = raw * (1 - strength * max cosine to higher-ranked picks)``;
+    the first pick keeps its raw score and the order never changes."""
 
     def penalised(c, i):
         above = F.slice(top, 1, i)
@@ -267,8 +271,13 @@ def _explode_lists(df: DataFrame) -> DataFrame:
     return e.select("id_student", F.col("r.rank").cast("int").alias("rank"), "r.code_module", "r.score")
 
 
+def _no_lists(students: DataFrame) -> DataFrame:
+    """What recommenders that know no module return."""
+    return students.select("id_student", F.lit(1).alias("rank"), F.lit("").alias("code_module"), F.lit(0.0).alias("score")).limit(0)
+
+
 def recommend_content(students: DataFrame, info: DataFrame, vectors: DataFrame, catalog: Catalog, n: int = 3,
-                      exclude: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
+                      exclude: DataFrame | None = None, known: DataFrame | None = None, digits: int | None = None) -> DataFrame:
     """Content-based top-n lists for every row of ``students`` (id_student).
 
     The taste is the mean vector of the student's distinct passed modules,
@@ -277,15 +286,17 @@ def recommend_content(students: DataFrame, info: DataFrame, vectors: DataFrame,
     ones; taken modules stay. No taste or no candidate gives the cold-start
     list (exclusions applied).
     """
-    dim = len(next(iter(catalog.vectors.values()))) if catalog.vectors else 0
+    if not catalog.modules:
+        return _no_lists(students)
+    dim = len(next(iter(catalog.vectors.values())))
     pairs = known if known is not None else passed_modules(info)
     taste = mean_vector(pairs, vectors, dim, "taste")
     return _recommend(students, info, catalog, n, exclude, taste, "taste",
-                      lambda m: cosine(F.col("taste"), m["vector"]))
+                      lambda m: cosine(F.col("taste"), m["vector"]), digits)
 
 
 def _recommend(students: DataFrame, info: DataFrame, catalog: Catalog, n: int, exclude: DataFrame | None,
-               profile: DataFrame, profile_col: str, affinity) -> DataFrame:
+               profile: DataFrame, profile_col: str, affinity, digits: int | None = None) -> DataFrame:
     ability = student_ability(info).select("id_student", "ability")
     s = students.select("id_student").distinct().join(profile, ["id_student"], "left").join(
         ability, ["id_student"], "left")
@@ -297,9 +308,11 @@ def _recommend(students: DataFrame, info: DataFrame, catalog: Catalog, n: int, e
     cat = catalog.literal()
     excluded = F.coalesce(F.col("excluded"), F.array().cast("array<string>"))
     struggling = F.coalesce(F.col("ability") == "struggling", F.lit(False))
-    ranked = _penalised_list(cat, affinity, excluded, struggling, n)
+    # a column of its own, so that the picks are sorted once and not for every use
+    s = s.withColumn("top", _picks(cat, affinity, excluded, struggling, n, digits))
+    ranked = _penalised_list(F.col("top"))
     cold = _cold_list(cat, excluded, n)
-    recs = F.when(F.col(profile_col).isNull() | (F.size(ranked) == 0), cold).otherwise(ranked)
+    recs = F.when(F.col(profile_col).isNull() | (F.size("top") == 0), cold).otherwise(ranked)
     return _explode_lists(s.select("id_student", recs.alias("recs")))
 
 
@@ -340,32 +353,31 @@ class SvdModel:
         return var_u / var_x if var_x > 0 else float("nan")
 
 
-def fit_svd(interactions: DataFrame, k: int = 4) -> SvdModel:
+def fit_svd(interactions: DataFrame, k: int = 4, keep_ties: bool = False) -> SvdModel:
     """Uncentred rank-k SVD of the 0/1 student-by-module matrix.
 
-    ``X^T X`` is summed in one aggregate over the per-student pivot of
-    passed modules (the pairs of one student are never materialised as
-    rows); its eigen-decomposition is a modules-by-modules problem solved on
-    the driver. The rank is ``min(k, min(students, modules) - 1)``.
+    ``X^T X`` counts the students who passed both modules of a pair; its
+    eigen-decomposition is a modules-by-modules problem solved on the driver.
+    The rank is ``min(k, min(students, modules) - 1)``; with ``keep_ties``,
+    singular values that tie with the last one are kept too, since which of
+    them comes last is arbitrary.
     """
     modules = sorted(r["code_module"] for r in interactions.select("code_module").distinct().collect())
     m = len(modules)
     passed = interactions.where(F.col("success") == 1)
-    wide = passed.groupBy("id_student").pivot("code_module", modules).agg(F.max("success"))
-    ind = [F.coalesce(F.col(f"`{mod}`"), F.lit(0)).cast("long") for mod in modules]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for a in range(m):
-        for b in range(a, m):
-            aggs.append(F.sum(ind[a] * ind[b]).alias(f"g_{a}_{b}"))
-    row = wide.agg(*aggs).collect()[0]
+    sets = passed.groupBy("id_student").agg(F.collect_set("code_module").alias("own"))
+    pairs = sets.select(F.explode("own").alias("a"), "own").select("a", F.explode("own").alias("b")).groupBy("a", "b").count()
     students = interactions.select("id_student").distinct().count()
+    at = {mod: i for i, mod in enumerate(modules)}
     g = np.zeros((m, m))
-    for a in range(m):
-        for b in range(a, m):
-            g[a, b] = g[b, a] = float(row[f"g_{a}_{b}"] or 0)
+    for a, b, n in pairs.collect():
+        g[at[a], at[b]] = n
     rank = max(0, min(k, min(students, m) - 1))
     vals, vecs = np.linalg.eigh(g)
-    order = np.argsort(vals)[::-1][:rank]
+    order = np.argsort(vals)[::-1]
+    while keep_ties and 0 < rank < m and np.isclose(vals[order[rank]], vals[order[rank - 1]], rtol=0, atol=1e-9 * max(vals.max(), 1)):
+        rank += 1
+    order = order[:rank]
     v = vecs[:, order]
     sv = [float(np.sqrt(max(x, 0.0))) for x in vals[order]]
     factors = {mod: [float(x) for x in v[i]] for i, mod in enumerate(modules)}
@@ -410,17 +422,19 @@ def collab_catalog(model: SvdModel, difficulty: DataFrame, prior: DataFrame) ->
 
 
 def recommend_collab(students: DataFrame, info: DataFrame, interactions: DataFrame, model: SvdModel,
-                     catalog: Catalog, n: int = 3, exclude: DataFrame | None = None) -> DataFrame:
+                     catalog: Catalog, n: int = 3, exclude: DataFrame | None = None, digits: int | None = None) -> DataFrame:
     """Collaborative top-n lists from the SVD reconstruction, with the same
     difficulty filter and diversity penalty (on module factors) as the
     content recommender. Students unknown to the matrix, or left without a
     candidate, get the cold-start list; a known student without a pass
     scores 0 everywhere instead."""
+    if not catalog.modules:
+        return _no_lists(students)
     known = interactions.select("id_student").distinct()
     u = known.join(student_factors(interactions, model), ["id_student"], "left").select(
         "id_student", F.coalesce(F.col("factors"), F.array_repeat(F.lit(0.0), model.k)).alias("factors"))
     return _recommend(students, info, catalog, n, exclude, u, "factors",
-                      lambda m: dot(F.col("factors"), m["vector"]))
+                      lambda m: dot(F.col("factors"), m["vector"]), digits)
 
 
 # ---------------------------------------------------------------------------

@@ -137,6 +137,17 @@ def predict_risk(model, rows: DataFrame, keep=(*KEY, "target")) -> DataFrame:
     return scored.select(*[c for c in keep if c in rows.columns], "risk")
 
 
+def fit_and_score(train: DataFrame, rows: DataFrame, path: str, settings: BoostSettings, features: Sequence[str],
+                  keep: Sequence[str], label: str = "target") -> DataFrame:
+    """Fit boosted trees on ``train``, save them under ``path`` and score ``rows`` with the saved model:
+    ``keep`` and ``risk``. Training rows of a single class teach nothing; then no model is saved and risk is null."""
+    weights = class_weights(train, label, settings.boost).first()
+    if not weights.n_pos or not weights.n_neg:
+        return rows.select(*keep, F.lit(None).cast("double").alias("risk"))
+    save_model(fit_boosted(train, settings, features, label, weights.positive_weight), path)
+    return predict_risk(PipelineModel.load(path), rows, keep)
+
+
 def stratified_folds(df: DataFrame, k: int, label: str = "target", seed: int = 42,
                      rows_per_bucket: int = 200_000) -> DataFrame:
     """Add ``fold`` in 0..k-1 so that every fold gets the same share of each
@@ -160,6 +171,14 @@ def stratified_folds(df: DataFrame, k: int, label: str = "target", seed: int = 4
     return ranked.withColumn("fold", F.pmod(F.col("_r"), F.lit(k)).cast("int")).drop("_h", "_b", "_off", "_r")
 
 
+def save_model(model, path: str) -> None:
+    """Save a fitted risk model, in place of any model under ``path``."""
+    if isinstance(model, CalibratedModel):
+        model.save(path)
+    else:
+        model.write().overwrite().save(path)
+
+
 @dataclass
 class CalibratedModel:
     """Fold models, each with its sigmoid ``1 / (1 + exp(-(a p + b)))`` on the
@@ -182,10 +201,10 @@ class CalibratedModel:
         from pyspark.sql import SparkSession
 
         for i, m in enumerate(self.folds):
-            m.write().save(f"{path}/fold_{i}")
+            m.write().overwrite().save(f"{path}/fold_{i}")
         SparkSession.getActiveSession().createDataFrame(
             [(i, float(a), float(b)) for i, (a, b) in enumerate(self.sigmoids)],
-            "fold int, a double, b double").coalesce(1).write.parquet(f"{path}/sigmoids")
+            "fold int, a double, b double").coalesce(1).write.mode("overwrite").parquet(f"{path}/sigmoids")
 
     @classmethod
     def load(cls, spark, path: str) -> "CalibratedModel":

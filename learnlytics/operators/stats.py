@@ -71,12 +71,14 @@ def score_by_outcome_week(scores: DataFrame, info: DataFrame, first_week: int =
     )
 
 
-def density_histogram(df: DataFrame, col: str, by: str, bins: int) -> DataFrame:
+def density_histogram(df: DataFrame, col: str, by: str, bins: int, decimals: int = 1) -> DataFrame:
     """Equal-width histogram over each group's own range, as densities.
 
     Bins are left-closed and the group maximum falls in the last bin; a
     group with one distinct value spans ``value +- 0.5``. The group ranges are
     one row per group, joined back; the count per bin is a plain aggregate.
+    Values have up to ``decimals`` decimals, so bins are found in whole numbers
+    and a value on an edge lies in the bin that begins there.
     """
     rng = df.groupBy(by).agg(F.min(col).alias("_lo0"), F.max(col).alias("_hi0"), F.count(col).alias("_n"))
     rng = rng.select(
@@ -85,7 +87,8 @@ def density_histogram(df: DataFrame, col: str, by: str, bins: int) -> DataFrame:
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     j = df.where(F.col(col).isNotNull()).join(F.broadcast(rng), [by], "inner")
-    b = F.least(F.lit(bins), F.floor((F.col(col) - F.col("_lo")) / F.col("_w")).cast("int") + 1)
+    whole = lambda c: F.round(F.col(c) * 2 * 10**decimals).cast("long")
+    b = F.least(F.lit(bins), F.floor(bins * (whole(col) - whole("_lo")) / (whole("_hi") - whole("_lo"))).cast("int") + 1)
     g = j.groupBy(by, b.alias("bin"), "_lo", "_w", "_n").agg(F.count(F.lit(1)).alias("count"))
     return g.select(
         by, F.col("bin").cast("int").alias("bin"),

@@ -176,7 +176,7 @@ r AS (
 ),
 b AS (
     SELECT j.final_result, r.n, r.lo, (r.hi - r.lo) / 40.0 AS w,
-           least(40, CAST(floor((j.x - r.lo) / ((r.hi - r.lo) / 40.0)) AS INTEGER) + 1) AS bin
+           least(40, CAST(40 * CAST(round(20 * (j.x - r.lo)) AS BIGINT) // CAST(round(20 * (r.hi - r.lo)) AS BIGINT) AS INTEGER) + 1) AS bin
     FROM j JOIN r USING (final_result)
 )
 SELECT final_result, bin, lo + (bin - 1) * w AS bin_lo, lo + bin * w AS bin_hi,

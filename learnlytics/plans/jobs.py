@@ -98,3 +98,27 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     recommendation_job(spark, data_dir, f"{out}/recommendation")
     rows = [(job, name, spark.read.parquet(f"{out}/{job}/{name}").count()) for job, name in OUTPUTS]
     return spark.createDataFrame(rows, "job string, output string, rows bigint")
+
+
+def export_result_csvs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the result tables as CSV files for notebooks and spreadsheets.
+
+    Files, under ``out_dir`` (a fresh shared folder by default):
+    ``task1_weekly_scores``, ``task1_archetypes`` (the trajectory in columns 0 to
+    9), ``task2_features``, ``task3_student_profiles`` and
+    ``task3_course_profiles``. Each is a folder of parts with a header. Returns
+    the rows and columns of each file.
+    """
+    out = (out_dir or scratch_path(spark, "csv")).rstrip("/")
+    engagement = scratch_path(spark, "engagement")
+    scores = engagement_job(spark, data_dir, engagement)
+    archetypes = spark.read.parquet(f"{engagement}/archetypes")
+    tables = {
+        "task1_weekly_scores": scores,
+        "task1_archetypes": archetypes.withColumnsRenamed({f"point_{i}": str(i) for i in range(E.TRAJECTORY_STEPS)}),
+        "task2_features": risk_plans.early_features(spark, data_dir),
+        "task3_student_profiles": rec_plans.student_profiles(spark, data_dir),
+        "task3_course_profiles": rec_plans.course_profiles(spark, data_dir),
+    }
+    rows = [(name, write_table(df, f"{out}/{name}.csv", "csv"), df.columns) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "file string, rows bigint, columns array<string>")

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.functions.columns import success_flag
+from learnlytics.operators import metrics as M
 from learnlytics.operators import recommend as RC
 from learnlytics.operators.engagement import sample_per_group
+from learnlytics.schema import TEST_TERMS, TRAIN_TERMS
 from learnlytics.session import stage_table
 from learnlytics.sources.sinks import write_table
 from learnlytics.sources.tables import load_tables
 
 
 class Recommenders:
-    """Both recommenders fitted on one set of input tables."""
+    """Both recommenders fitted on one set of input tables, or on some of their terms.
+
+    ``exact_ties`` makes lists depend on no rounding error: raw scores that are
+    equal to 9 decimals tie, and so do equal singular values.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, with_clicks: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, with_clicks: bool = False, terms: Sequence[str] | None = None,
+                 exact_ties: bool = False):
         names = ["student_info", "courses"] + (["student_vle", "student_assessment", "assessments"] if with_clicks else [])
         self.t = load_tables(spark, data_dir, names)
+        if terms is not None:
+            for name in ("student_info", "courses"):
+                self.t[name] = self.t[name].where(F.col("code_presentation").isin(*terms))
+        self.exact_ties, self.digits = exact_ties, 9 if exact_ties else None
         self.info = self.t["student_info"]
         self.profiles = RC.course_profiles(self.info, self.t["courses"])
         self.vectors = RC.course_vectors(self.profiles)
@@ -37,7 +51,7 @@ class Recommenders:
 
     def svd(self) -> RC.SvdModel:
         if self._collab is None:
-            model = RC.fit_svd(self.interactions)
+            model = RC.fit_svd(self.interactions, keep_ties=self.exact_ties)
             cat = RC.collab_catalog(model, self.difficulty, RC.collab_prior(self.info))
             self._collab = (model, cat)
         return self._collab[0]
@@ -53,11 +67,11 @@ class Recommenders:
     def content(self, students: DataFrame | None = None, exclude: DataFrame | None = None,
                 known: DataFrame | None = None) -> DataFrame:
         return RC.recommend_content(students if students is not None else self.students(), self.info,
-                                    self.vectors, self.content_catalog, 3, exclude, known)
+                                    self.vectors, self.content_catalog, 3, exclude, known, self.digits)
 
     def collab(self, students: DataFrame | None = None, exclude: DataFrame | None = None) -> DataFrame:
         return RC.recommend_collab(students if students is not None else self.students(), self.info,
-                                   self.interactions, self.svd(), self.collab_catalog, 3, exclude)
+                                   self.interactions, self.svd(), self.collab_catalog, 3, exclude, self.digits)
 
 
 def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -205,3 +219,43 @@ def persona_recommendations(spark: SparkSession, data_dir: str, seed: int = 42)
     collab = r.collab(people.select("id_student")).withColumn("recommender", F.lit("collab"))
     return people.join(content.unionByName(collab), ["id_student"], "inner").select(
         "persona", "id_student", "recommender", "rank", "code_module", "score")
+
+
+def recommend_on_request(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """Both recommenders' top-3 lists for a table of requests: ``id_student``,
+    and the arrays ``known`` and ``excluded`` of modules.
+
+    The content list starts from the known modules in place of the passed ones;
+    unknown modules among them are ignored, and without any other the list is
+    the default one. The collaborative list knows a student's results alone.
+    Excluded modules never appear. Students without a result may ask too.
+    Requests of one student count as one.
+    """
+    r = Recommenders(spark, data_dir, exact_ties=True)
+    modules = lambda c: requests.select("id_student", F.explode(c).alias("code_module")).distinct()
+    students, excluded = requests.select("id_student").distinct(), modules("excluded")
+    content = r.content(students, excluded, modules("known")).select(F.lit("content").alias("recommender"), "*")
+    return content.unionByName(r.collab(students, excluded).select(F.lit("collab").alias("recommender"), "*"))
+
+
+def next_term_backtest(spark: SparkSession, data_dir: str, past: Sequence[str] = TRAIN_TERMS, future: Sequence[str] = TEST_TERMS) -> DataFrame:
+    """Hit rate and mean NDCG at 3 of both recommenders on what students passed next.
+
+    The recommenders know the past terms alone. A student counts who took
+    something then and later passed a module that was new to them; all such
+    modules are relevant. Modules taken in the past are not listed again.
+    """
+    r = Recommenders(spark, data_dir, terms=past, exact_ties=True)
+    later = load_tables(spark, data_dir, ["student_info"])["student_info"].where(F.col("code_presentation").isin(*future) & (success_flag() == 1))
+    taken = r.info.select("id_student", "code_module").distinct()
+    relevant = later.select("id_student", "code_module").distinct().join(taken, ["id_student", "code_module"], "left_anti")
+    relevant = stage_table(relevant.join(r.students(), "id_student", "left_semi"), "relevant")
+    students = relevant.select("id_student").distinct()
+    taken = taken.join(students, "id_student", "left_semi")
+    rows = []
+    for name, lists in (("content", r.content(students, exclude=taken)), ("collab", r.collab(students, exclude=taken))):
+        lists = stage_table(lists, name)
+        ndcg = M.ndcg_at_k(lists, relevant).agg(F.coalesce(F.avg("ndcg"), F.lit(0.0)).alias("mean_ndcg")).first()
+        hit = M.hit_rate(lists, relevant).first()
+        rows.append((name, hit.total, hit.hits, hit.hit_rate, ndcg.mean_ndcg))
+    return spark.createDataFrame(rows, "recommender string, students bigint, hits bigint, hit_rate double, mean_ndcg double")

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from learnlytics.functions.columns import outcome_group, result_num, risk_flag, success_flag
+from learnlytics.operators import alerts as A
+from learnlytics.operators import cutoffs as CT
 from learnlytics.operators import explain as X
 from learnlytics.operators import features as FT
 from learnlytics.operators import metrics as M
@@ -76,6 +83,19 @@ def early_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir)
 
 
+def early_features_at_week(spark: SparkSession, data_dir: str, weeks: Sequence[int] = CT.WEEKS) -> DataFrame:
+    """The early-warning rows at the end of each course week."""
+    t = load_tables(spark, data_dir, ALL)
+    return CT.features_at_cutoffs(t["student_info"], t["student_vle"], t["vle"], t["student_assessment"], t["assessments"],
+                                  t["student_registration"], weeks)
+
+
+def advisor_alert_facts(spark: SparkSession, data_dir: str, day: int = FT.EARLY_CUTOFF_DAY) -> DataFrame:
+    """What an advisor reads on an alert: last login, assessments due and handed in, activity against the module."""
+    t = load_tables(spark, data_dir, ["student_info", "student_vle", "student_assessment", "assessments"])
+    return A.advisor_facts(t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"], day)
+
+
 def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success and risk flags, numeric result and outcome group."""
     info = load_tables(spark, data_dir, ["student_info"])["student_info"]
@@ -165,23 +185,27 @@ def _entry(spark: SparkSession, kind: str, train: DataFrame) -> str:
 
 
 def fit_model(spark: SparkSession, kind: str, train: DataFrame, path: str | None = None):
-    """Fit a model, save it (under ``path`` or a fresh shared folder) and reload it."""
+    """Fit a model, save it (under ``path``, in place of an earlier one, or in a
+    fresh shared folder) and reload it."""
     fit, settings = FITS[kind]
     path = path or scratch_path(spark, f"{kind}-model")
     model = fit(train, settings)
-    model.save(path)
+    R.save_model(model, path)
     spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(_entry(spark, kind, train))
     return load_model(spark, kind, path)
 
 
 def saved_model(spark: SparkSession, kind: str, train: DataFrame, path: str | None = None):
     """The model saved under ``path``; without it, the one saved for exactly
-    these training rows, which is fitted if there is none."""
+    these training rows, which is fitted if there is none or it can't be read any more."""
     if path is None:
         noted = read_or_empty(spark, _entry(spark, kind, train), StructType().add("path", "string")).first()
-        if noted is None:
-            return fit_model(spark, kind, train)
-        path = noted.path
+        if noted is not None:
+            try:
+                return load_model(spark, kind, noted.path)
+            except (AnalysisException, Py4JJavaError):  # the saved files are gone
+                pass
+        return fit_model(spark, kind, train)
     return load_model(spark, kind, path)
 
 
@@ -272,3 +296,73 @@ def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = X.top_risk_factors(X.contributions_long(X.shap_values(listed, saved_model(spark, "boosted", train))))
     return at_risk.join(factors, KEY, "left").select(
         *KEY, "target", "risk", "tier", "factor_1", "factor_2", "factor_3")
+
+
+# ---------------------------------------------------------------------------
+# The model at other times: later in a course, and term by term
+# ---------------------------------------------------------------------------
+
+def _score_splits(splits: list[tuple], out: str) -> list[DataFrame]:
+    """For each ``(name, training rows, rows to score, features, columns to keep)``, fit and save boosted
+    trees under ``out/model_<name>`` and score the rows. The fits run side by side."""
+
+    def one(split: tuple) -> DataFrame:
+        name, train, rows, features, keep = split
+        return R.fit_and_score(train, rows, f"{out}/model_{name}", FITS["boosted"][1], features, keep)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(one, splits))
+
+
+def _write_scores(scored: list[DataFrame], out: str, by: str) -> DataFrame:
+    """Write all scored rows to ``out/scores`` and their quality per ``by`` to ``out/quality``; return the scores."""
+    write_table(reduce(DataFrame.unionByName, scored), f"{out}/scores")
+    scores = scored[0].sparkSession.read.parquet(f"{out}/scores")
+    groups = sorted(r[0] for r in scores.select(by).distinct().collect())
+    parts = [M.risk_quality(scores.where(F.col(by) == g)).select(F.lit(g).alias(by), "*") for g in groups]
+    if parts:
+        write_table(reduce(DataFrame.unionByName, parts), f"{out}/quality")
+    return scores
+
+
+def risk_refit_by_week(spark: SparkSession, data_dir: str, out_dir: str | None = None, weeks: Sequence[int] = (6, 12, 18, 24)) -> DataFrame:
+    """Test-term risk at several weeks of the course, each from a model fitted for that week.
+
+    A week's rows are the enrolments still registered after it: who has left by
+    then has a known outcome. Writes ``scores``, ``quality`` per week and one
+    model per week under ``out_dir`` (a fresh shared folder by default).
+    """
+    out = (out_dir or scratch_path(spark, "risk-by-week")).rstrip("/")
+    rows = stage_table(early_features_at_week(spark, data_dir, weeks), "features-by-week")
+    reg = load_tables(spark, data_dir, ["student_registration"])["student_registration"]
+    splits = []
+    for w in weeks:
+        left = reg.where(F.col("date_unregistration") <= 7 * w).select(*KEY)
+        own, features = CT.model_columns(rows.where(F.col("cutoff_week") == w), w)
+        train, test = R.cohort_split(own.join(left, KEY, "left_anti"))
+        splits.append((f"week_{w}", train, test, features, [*KEY, "cutoff_week", "target"]))
+    return _write_scores(_score_splits(splits, out), out, "cutoff_week")
+
+
+def risk_walk_forward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every term's early risk from a model fitted on all terms before it.
+
+    Terms are in text order, which is their order in time, so no term's results
+    touch its own or an earlier risk. Writes ``scores``, ``quality`` per term and
+    one model per term under ``out_dir`` (a fresh shared folder by default).
+    """
+    out = (out_dir or scratch_path(spark, "walk-forward")).rstrip("/")
+    rows = stage_table(_features(spark, data_dir), "early-features")
+    term = F.col("code_presentation")
+    counts = rows.groupBy(term).agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("at_risk")).orderBy(term).collect()
+    splits, n, at_risk = [], 0, 0
+    for r in counts:
+        own = rows.where(term == r.code_presentation).withColumns({
+            "training_rows": F.lit(n).cast("long"), "training_at_risk": F.lit(at_risk).cast("long")})
+        splits.append((r.code_presentation, rows.where(term < r.code_presentation), own, FT.RISK_FEATURES,
+                       [*KEY, "training_rows", "training_at_risk", "target"]))
+        n, at_risk = n + r.n, at_risk + r.at_risk
+    if len(splits) < 2:
+        empty = rows.limit(0).select(*KEY, F.lit(0).cast("long").alias("training_rows"), F.lit(0).cast("long").alias("training_at_risk"), "target")
+        return empty.withColumn("risk", F.lit(0.0))
+    return _write_scores(_score_splits(splits[1:], out), out, "code_presentation")

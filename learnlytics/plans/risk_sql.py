@@ -285,3 +285,63 @@ b AS (SELECT p, target, 1 + {" + ".join(f"CASE WHEN p > {i / 10} THEN 1 ELSE 0 E
 SELECT CAST(bin AS INTEGER) AS bin, CAST(COUNT(*) AS BIGINT) AS rows, AVG(p) AS mean_predicted,
        AVG(CAST(target AS DOUBLE)) AS observed_rate
 FROM b GROUP BY bin"""
+
+_CUT_PEERS = ["total_clicks", "active_days", "last_active_day", "mean_daily_clicks"]
+
+# Every cutoff week on its own: all clicks and submissions up to its last day.
+EARLY_FEATURES_AT_WEEK_SQL = f"""WITH {_DEMO},{_REG},
+cuts AS (SELECT CAST(unnest(range(1, 40)) AS INTEGER) AS cutoff_week),
+cut_clicks AS (
+    SELECT {_KEY}, cutoff_week,
+           CAST(SUM(sum_click) AS BIGINT) AS total_clicks, CAST(COUNT(DISTINCT date) AS BIGINT) AS active_days,
+           CAST(COUNT(DISTINCT activity_type) AS BIGINT) AS activity_diversity,
+           CAST(COUNT(DISTINCT id_site) AS BIGINT) AS num_sessions,
+           MAX(date) AS last_active_day, MIN(date) AS first_active_day, AVG(sum_click) AS mean_daily_clicks,
+           coalesce(STDDEV_SAMP(sum_click), 0.0) AS std_daily_clicks, list(struct_pack(d := date, n := sum_click)) AS days
+    FROM (SELECT v.*, s.activity_type FROM student_vle v LEFT JOIN vle s USING (id_site)), cuts
+    WHERE date BETWEEN 0 AND 7 * cutoff_week GROUP BY {_KEY}, cutoff_week
+),
+cut_weeks AS (
+    SELECT c.* EXCLUDE days, list(n ORDER BY week) AS weekly_clicks, coalesce(nullif(regr_slope(n, week), CAST('NaN' AS DOUBLE)), 0.0) AS click_trend
+    FROM cut_clicks c, LATERAL (
+        SELECT week, CAST(coalesce(list_sum([x.n FOR x IN days IF x.d BETWEEN 7 * week - 7 AND 7 * week - 1]), 0) AS BIGINT) AS n
+        FROM (SELECT unnest(range(1, cutoff_week + 1)) AS week))
+    GROUP BY ALL
+),
+cut_peers AS (SELECT code_module, cutoff_week, {", ".join(_stats(c) for c in _CUT_PEERS)} FROM cut_clicks GROUP BY ALL),
+cut_subs AS (
+    SELECT a.code_module, a.code_presentation, s.id_student, cutoff_week,
+           COUNT(*) AS num_submissions, AVG(score) AS mean_score, STDDEV_SAMP(score) AS std_score,
+           AVG(a.date - date_submitted) AS mean_lead_time, COUNT(*) FILTER (WHERE a.date < date_submitted) AS late_submissions,
+           COUNT(*) FILTER (WHERE assessment_type = 'TMA') AS tma_count, COUNT(*) FILTER (WHERE assessment_type = 'CMA') AS cma_count
+    FROM student_assessment s JOIN assessments a USING (id_assessment), cuts
+    WHERE date_submitted <= 7 * cutoff_week GROUP BY ALL
+),
+cut_scores AS (SELECT code_module, cutoff_week, {_stats("mean_score")} FROM cut_subs GROUP BY ALL),
+clicked AS (SELECT x.*, {", ".join(f"{_peer(c)} AS {c}_peer_z" for c in _CUT_PEERS)} FROM cut_weeks x JOIN cut_peers m USING (code_module, cutoff_week)),
+handed AS (SELECT x.*, {_peer("mean_score")} AS score_peer_z FROM cut_subs x JOIN cut_scores m USING (code_module, cutoff_week))
+SELECT {_KEY}, cutoff_week, gender, num_of_prev_attempts, studied_credits, disability, education_level, age_numeric, imd_numeric,
+       {", ".join(f"coalesce({c}, 0) AS {c}" for c in ("total_clicks", "active_days", "activity_diversity", "num_sessions",
+                                                       "last_active_day", "first_active_day", "mean_daily_clicks", "std_daily_clicks"))},
+       coalesce(last_active_day - first_active_day, 0) AS active_span, coalesce(7 * cutoff_week - last_active_day, 0) AS recency_from_cutoff,
+       coalesce(weekly_clicks, [CAST(0 AS BIGINT) FOR i IN range(cutoff_week)]) AS weekly_clicks, coalesce(click_trend, 0) AS click_trend,
+       {", ".join(f"coalesce({c}_peer_z, 0) AS {c}_peer_z" for c in _CUT_PEERS)},
+       {", ".join(f"coalesce({c}, 0) AS {c}" for c in ("num_submissions", "mean_score", "std_score", "mean_lead_time", "late_submissions",
+                                                       "tma_count", "cma_count", "score_peer_z", "registered_early", "days_before_start"))},
+       target
+FROM demo CROSS JOIN cuts
+LEFT JOIN clicked USING ({_KEY}, cutoff_week) LEFT JOIN handed USING ({_KEY}, cutoff_week) LEFT JOIN reg USING ({_KEY})"""
+
+ADVISOR_ALERT_FACTS_SQL = f"""
+WITH active AS (
+    SELECT {_KEY}, MAX(date) AS last_day, SUM(sum_click) AS clicks FROM student_vle WHERE date BETWEEN 0 AND 42 GROUP BY {_KEY}
+),
+module AS (SELECT code_module, AVG(clicks) AS m FROM active GROUP BY code_module),
+due AS (SELECT * FROM assessments WHERE date <= 42)
+SELECT {_KEY}, 42 - last_day AS days_since_last_login,
+       (SELECT COUNT(*) FROM due d WHERE d.code_module = i.code_module AND d.code_presentation = i.code_presentation) AS assessments_due,
+       (SELECT COUNT(DISTINCT d.id_assessment) FROM due d JOIN student_assessment s USING (id_assessment)
+        WHERE d.code_module = i.code_module AND d.code_presentation = i.code_presentation
+          AND s.id_student = i.id_student AND s.date_submitted <= 42) AS assessments_submitted,
+       CASE WHEN m > 0 THEN coalesce(clicks, 0) / m - 1 END AS activity_vs_module
+FROM student_info i LEFT JOIN active USING ({_KEY}) LEFT JOIN module USING (code_module)"""

@@ -151,16 +151,14 @@ def test_ndcg(spark):
     assert [got[i] for i in (0, 1, 2, 3, 9)] == pytest.approx([1.0, 0.630930, 0.5, 0.0, 0.919721], abs=1e-6)
 
 
-# Made-up module profiles: pass, distinction and withdrawal rates, enrolments,
-# mean attempts, credits and presentation length.
+# Made-up courses of a craft school: pass, distinction and withdrawal rates,
+# enrolments, mean attempts, credits and length.
 PROFILES = [
-    ("AAA", 0.7, 0.1, 0.2, 100, 0.1, 60.0, 240.0),
-    ("BBB", 0.5, 0.1, 0.3, 800, 0.2, 90.0, 250.0),
-    ("CCC", 0.4, 0.2, 0.5, 400, 0.1, 80.0, 260.0),
-    ("DDD", 0.4, 0.0, 0.4, 600, 0.3, 90.0, 250.0),
-    ("EEE", 0.6, 0.1, 0.2, 300, 0.0, 60.0, 240.0),
-    ("FFF", 0.5, 0.2, 0.3, 700, 0.2, 100.0, 250.0),
-    ("GGG", 0.5, 0.3, 0.1, 200, 0.0, 30.0, 260.0),
+    ("Dyeing", 0.44, 0.05, 0.12, 36, 0.5, 12.0, 45.0),
+    ("Glazing", 0.92, 0.31, 0.02, 12, 0.0, 24.0, 90.0),
+    ("Kilns", 0.59, 0.22, 0.25, 20, 1.5, 6.0, 30.0),
+    ("Weaving", 0.61, 0.47, 0.33, 55, 0.25, 18.0, 120.0),
+    ("Whittling", 0.15, 0.01, 0.70, 8, 2.0, 3.0, 15.0),
 ]
 PROFILE_SCHEMA = ("code_module string, avg_pass_rate double, avg_distinction_rate double, withdrawal_rate double, "
                   "total_students long, avg_prev_attempts double, avg_credits double, avg_length double")
@@ -181,10 +179,9 @@ def _lists(df):
 def test_difficulty_and_cold_start(content_setup):
     prof, _, _ = content_setup
     d = {r.code_module: r.difficulty for r in RC.course_difficulty(prof).collect()}
-    assert d == {"AAA": "easy", "BBB": "medium", "CCC": "hard", "DDD": "hard", "EEE": "easy", "FFF": "medium",
-                 "GGG": "medium"}
+    assert d == {"Dyeing": "hard", "Glazing": "easy", "Kilns": "medium", "Weaving": "easy", "Whittling": "hard"}
     # 0.6 * pass rate - 0.4 * withdrawal rate
-    assert _lists(RC.top_n_table(RC.content_prior(prof), 3)) == [("AAA", 0.34), ("EEE", 0.28), ("GGG", 0.26)]
+    assert _lists(RC.top_n_table(RC.content_prior(prof), 3)) == [("Glazing", 0.544), ("Kilns", 0.254), ("Weaving", 0.234)]
 
 
 def _expected_list(passed, excluded, struggling):
@@ -202,7 +199,7 @@ def _expected_list(passed, excluded, struggling):
 
 
 @pytest.mark.parametrize("passed,excluded,result", [
-    ("BBB", [], "Pass"), ("BBB", ["BBB"], "Pass"), ("AAA", ["AAA"], "Pass"), ("DDD", [], "Fail")])
+    ("Kilns", [], "Pass"), ("Kilns", ["Kilns"], "Pass"), ("Glazing", ["Glazing"], "Pass"), ("Dyeing", [], "Fail")])
 def test_content_recommendations(spark, content_setup, passed, excluded, result):
     _, vectors, cat = content_setup
     info = spark.createDataFrame([(passed, "2014J", 7, result)],
@@ -215,16 +212,16 @@ def test_content_recommendations(spark, content_setup, passed, excluded, result)
 
 def test_unknown_student_gets_cold_start(spark, content_setup):
     _, vectors, cat = content_setup
-    info = spark.createDataFrame([("AAA", "2014J", 7, "Pass")],
+    info = spark.createDataFrame([("Dyeing", "2014J", 7, "Pass")],
                                  "code_module string, code_presentation string, id_student long, final_result string")
     recs = RC.recommend_content(spark.createDataFrame([(-1,)], "id_student long"), info, vectors, cat)
-    assert [m for m, _ in _lists(recs)] == ["AAA", "EEE", "GGG"]
+    assert [m for m, _ in _lists(recs)] == ["Glazing", "Kilns", "Weaving"]
 
 
 def test_module_similarity_laws(content_setup):
     _, vectors, _ = content_setup
     sim = {(r.module_a, r.module_b): r.cosine for r in RC.module_similarity(vectors).collect()}
-    assert len(sim) == 49
+    assert len(sim) == len(PROFILES) ** 2
     for (a, b), c in sim.items():
         assert -1 - 1e-12 <= c <= 1 + 1e-12
         assert c == pytest.approx(sim[(b, a)])
@@ -303,6 +300,16 @@ def test_shares_within_groups(spark):
                    ("b", "Withdrawn"): (2, pytest.approx(2 / 3)), ("b", None): (1, pytest.approx(1 / 3))}
 
 
+def test_scores_on_a_bin_edge_lie_in_the_bin_that_begins_there(spark):
+    from learnlytics.operators import stats as ST
+
+    scores = [x / 10 for x in range(3, 404)]  # 40 bins of one point each: 0.3, 1.3, ...
+    df = spark.createDataFrame([("a", x) for x in scores] + [("one", 7.2)] * 3, "g string, x double")
+    got = {(r.g, r.bin): r for r in ST.density_histogram(df, "x", "g", 40).collect()}
+    assert [got["a", b]["count"] for b in range(1, 41)] == [10] * 39 + [11]
+    assert (got["one", 21]["count"], got["one", 21].density) == (3, pytest.approx(40)) and len(got) == 41
+
+
 def test_many_page_kinds_fall_back_to_sets(spark):
     # 70 page kinds, more than a 63-bit mask holds
     vle = spark.createDataFrame([(i, "AAA", "2013J", f"kind{i:02d}", None, None) for i in range(70)],

@@ -7,7 +7,7 @@ import pytest
 from learnlytics.plans import engagement, engagement_sql, recommend, recommend_sql, risk, risk_sql
 from tests.helpers import assert_frames_match, data_dir, duck
 
-KEYS = ["code_module", "code_presentation", "id_student", "week", "feature", "final_result", "bin",
+KEYS = ["code_module", "code_presentation", "id_student", "cutoff_week", "week", "feature", "final_result", "bin",
         "table_name", "split", "threshold", "label", "module_a", "module_b", "rank", "recommender", "k",
         "cluster", "id_site", "date", "sum_click"]
 
