@@ -109,10 +109,10 @@ class ContextTree:
         return np.stack([np.bincount(row, cost[at, i], len(offsets) - 1) for i in range(len(self.languages))], 1)
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 400) -> ContextTree:
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 400) -> ContextTree | None:
     """Fit a context tree to a sample of about ``docs_per_language`` distinct whole
     texts of each language, picked by hash; copies count once. Rows without text or language are left
-    out. The tree grows with the sample's distinct contexts, not with the corpus."""
+    out; without any other there is no tree. The tree grows with the sample's distinct contexts, not with the corpus."""
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).filter("lang is not null and text is not null")
@@ -133,21 +133,24 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_
     counts = picked.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     if not table.num_rows:
-        raise ValueError("no labelled text to learn from")
+        return None
     names = table.column("lang").to_numpy(zero_copy_only=False)
     languages, language = np.unique(names.astype(str), return_inverse=True)
     return ContextTree.fit(languages.tolist(), language, table.column("gram").to_numpy(), table.column("n").to_numpy())
 
 
-def identify(docs: DataFrame, tree: ContextTree, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, tree: ContextTree | None, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, the language with the shortest code for the
-    whole text (``und`` if it is null or has no letter), and ``score``, that
-    language's share of the probability. Ties go to the first language in
-    alphabetical order. Existing columns of these names are replaced."""
+    whole text, and ``score``, that language's share of the probability. A text
+    that is null or has no letter is ``und`` with a score of 0; so are all texts
+    without a tree. Ties go to the first language in alphabetical order.
+    Existing columns of these names are replaced, and one named ``_letters`` is dropped."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(tree)
     kept = docs.drop("lang_pred", "score", "_letters")
+    if tree is None:
+        return kept.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     rows = kept.withColumn("_letters", F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False)))
     schema = StructType([*kept.schema, *spark.range(0).select(F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema])
 
