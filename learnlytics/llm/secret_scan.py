@@ -35,7 +35,9 @@ KINDS = (
 #: Substrings of which a match has one, in lower case, to pass over texts that can't match.
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
-_CODES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+_CODES = re.compile(r"((?:%(?!25|5[Cc])[0-9A-Fa-f]{2})+)|%(25|5[Cc])|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+#: What makes another percent sign or backslash of a decoded one, as in %252525.
+_AGAIN = {"%": re.compile("25|5[Cc]"), "\\": re.compile("(?:u00|x)(?:25|5[Cc])")}
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+(?:[\x20\t]*\r?\n[\x20\t>]*[A-Za-z0-9+/_-]++)+={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
@@ -77,16 +79,20 @@ class Layer(NamedTuple):
 
 
 def _unescaped(layer: Layer) -> Layer | None:
-    """The layer with URL and Unicode escapes decoded, if it has any."""
+    """The layer with URL and Unicode escapes decoded, if it has any. Escapes of
+    escape characters are undone at once, however often they are nested."""
     text, starts, ends, at = [], array("q"), array("q"), 0
-    for m in _CODES.finditer(layer.text):
-        code = bytes.fromhex(m[1].replace("%", "")).decode("utf-8", "replace") if m[1] else chr(int(m[2] or m[3], 16))
+    while m := _CODES.search(layer.text, at):
+        end = m.end()
+        code = bytes.fromhex(m[1].replace("%", "")).decode("utf-8", "replace") if m[1] else chr(int(m[2] or m[3] or m[4], 16))
+        while code in _AGAIN and (more := _AGAIN[code].match(layer.text, end)):
+            code, end = chr(int(more[0][-2:], 16)), more.end()
         text += [layer.text[at:m.start()], code]
         starts.extend(range(at, m.start()))
         ends.extend(range(at + 1, m.start() + 1))
         starts.extend([m.start()] * len(code))
-        ends.extend([m.end()] * len(code))
-        at = m.end()
+        ends.extend([end] * len(code))
+        at = end
     if not at:
         return None
     text.append(layer.text[at:])
@@ -96,15 +102,23 @@ def _unescaped(layer: Layer) -> Layer | None:
 
 
 def _unpacked(data: bytes, room: int) -> bytes | None:
-    """Decompressed ``data`` if it is gzip or zlib, ``data`` itself if not, None if it outgrows ``room``."""
+    """Decompressed ``data`` if it is gzip or zlib, ``data`` itself if not, None if it outgrows ``room``.
+    All members of a gzip file are unpacked, and what follows them is kept as it is."""
     if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] != 0x78 or (data[0] * 256 + data[1]) % 31):
         return data
-    try:
-        machine = zlib.decompressobj(47)
-        out = machine.decompress(data, max(room, 1))
-        return None if machine.unconsumed_tail else out
-    except zlib.error:
-        return data
+    out, at = bytearray(), 0
+    while at < len(data):
+        machine, begin, size = zlib.decompressobj(47), at, len(out)
+        try:
+            while not machine.eof and at < len(data):
+                part = data[at:at + 4096]
+                out += machine.decompress(part, max(room - len(out), 1))
+                if machine.unconsumed_tail:
+                    return None
+                at += len(part) - len(machine.unused_data)
+        except zlib.error:
+            return bytes(out[:size]) + data[begin:] if begin else data
+    return bytes(out)
 
 
 def _decoded(layer: Layer, lines: list[tuple[int, int]], room: int) -> tuple[Layer | Span, int] | None:
