@@ -30,6 +30,9 @@ ANCHOR = 64
 INDEX_BYTES = 2_000_000
 #: An anchor with more segments than this is too much for one block; its windows are counted by hash instead.
 HOT_SEGMENTS = 20_000
+#: Bytes whose anchors are found at a time, and windows of a segment at most.
+CHUNK = 1 << 22
+SEGMENT = 50_000
 #: Never part of UTF-8, so it keeps segments apart.
 SEPARATOR = 0xFF
 
@@ -52,26 +55,44 @@ def byte_runs(data: np.ndarray, size: int) -> np.ndarray:
         width, step = 2 * width, step * step % 2**64
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that share an anchor: ``(row, first start in the row, number of windows, anchor hash)``."""
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of each window's anchor: its least run by hash, the leftmost of equal ones."""
     runs = byte_runs(data, ANCHOR)
     span = length - ANCHOR + 1
-    if len(runs) < span:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
-    # the least hash in each window, the leftmost of equal ones: position in the low bits
+    # position in the low bits
     low = (runs >> np.uint64(29)).astype(np.int64) << 28 | np.arange(len(runs))
     width = 1
     while 2 * width <= span:
         low, width = np.minimum(low[:-width], low[width:]), 2 * width
     if span > width:
         low = np.minimum(low[:width - span], low[span - width:])
-    anchor = low & ((1 << 28) - 1)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
-    start = np.flatnonzero(np.arange(len(anchor)) + length <= offsets[1:][row])
-    row, anchor = row[start], anchor[start]
-    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1]))) if len(start) else np.zeros(0, np.int64)
+    position = low & ((1 << 28) - 1)
+    return position, runs[position]
+
+
+def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Neighbouring windows with equal anchors: ``(row, first start in the row,
+    number of windows, anchor hash, number of places of the anchor)``.
+
+    In a run of one letter the anchor moves along, but its hash stays: that is
+    one segment with many places, cut only if it gets long.
+    """
+    found = [(at, *anchors(data[at:at + CHUNK + length - 1], length)) for at in range(0, len(data) - length + 1, CHUNK)]
+    if not found:
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    place, hashes = np.concatenate([at + p for at, p, _ in found]), np.concatenate([h for *_, h in found])
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(place)]
+    start = np.flatnonzero(np.arange(len(place)) + length <= offsets[1:][row])
+    row, place, hashes = row[start], place[start], hashes[start]
+    if not len(start):
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    new = np.append(True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1]))
+    at = np.arange(len(start))
+    first = np.flatnonzero((at - np.maximum.accumulate(np.where(new, at, 0))) % SEGMENT == 0)
+    moved = np.append(True, place[1:] != place[:-1])
+    moved[first] = True
     count = np.diff(np.append(first, len(start)))
-    return row[first], start[first] - offsets[:-1][row[first]], count, runs[anchor[first]].view(np.int64)
+    return row[first], start[first] - offsets[:-1][row[first]], count, hashes[first].view(np.int64), np.add.reduceat(moved.astype(np.int64), first)
 
 
 def longest_matches(text: np.ndarray) -> np.ndarray:
@@ -186,13 +207,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", hot_s
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in arrays.blocks(batch.column("text")):
-                row, start, count, anchor = segments(data, offsets, length)
+                row, start, count, anchor, places = segments(data, offsets, length)
                 keys = batch.column("key").slice(first, len(offsets) - 1).to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(keys[row]), pa.array(start), pa.array(count), pa.array(anchor)],
-                                                 ["key", "start", "count", "anchor"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[row]), pa.array(start), pa.array(count), pa.array(anchor), pa.array(places)],
+                                                 ["key", "start", "count", "anchor", "places"])
 
-    found = stage_table(texts.select("key", "text").mapInArrow(find, "key long, start long, count long, anchor long"), "segments")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    found = stage_table(texts.select("key", "text").mapInArrow(find, "key long, start long, count long, anchor long, places long"), "segments")
+    again = found.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("places").alias("all")).filter("all > 1").select("anchor", "n")
     again = found.join(again, "anchor").groupBy("key").agg(F.collect_list(F.struct("start", "count", "anchor", "n")).alias("own"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
