@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.operators.features import attach_assessment, day_window
@@ -31,3 +31,18 @@ def advisor_facts(info: DataFrame, clicks: DataFrame, subs: DataFrame, assessmen
         *KEY, (F.lit(day) - F.col("last")).alias("days_since_last_login"), F.coalesce("due", none).alias("assessments_due"),
         F.coalesce("submitted", none).alias("assessments_submitted"),
         (F.try_divide(F.coalesce("clicks", none), "mean") - 1).alias("activity_vs_module"))
+
+
+#: The tiers that advisors are told of, lowest first.
+NOTIFIED_TIERS = ["alert", "critical"]
+
+
+def _level(tier: str) -> Column:
+    return F.coalesce(F.array_position(F.array(*map(F.lit, NOTIFIED_TIERS)), F.col(tier)), F.lit(0))
+
+
+def due_notifications(scored: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of ``scored`` whose tier is notified and higher than in all of the enrolment's
+    notifications in ``log``, with the highest of those as ``previous_tier``."""
+    told = log.groupBy(*KEY).agg(F.max_by("tier", _level("tier")).alias("previous_tier"))
+    return scored.join(told, KEY, "left").where(_level("tier") > _level("previous_tier"))

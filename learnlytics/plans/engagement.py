@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators import engagement as E
 from learnlytics.operators import features as FT
+from learnlytics.operators import pages as P
 from learnlytics.operators import stats as ST
 from learnlytics.schema import KEY, TABLES
 from learnlytics.sources.tables import load_tables, read_raw
@@ -207,3 +208,19 @@ def click_log_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or scratch_path(spark, "clean-clicks")
     write_table(dedup(clicks), out)
     return spark.read.parquet(out)
+
+
+def audit_relations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows that refer to runs, enrolments, pages or assessments that don't
+    exist, counted per relation and written for correction."""
+    from learnlytics.session import scratch_path
+    from learnlytics.sources.relations import audit_relations as audit
+
+    return audit(spark, data_dir, out_dir or scratch_path(spark, "unmatched"))
+
+
+def page_use_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors and clicks of every page, and the share of passing, failing
+    and withdrawn enrolments that opened it."""
+    t = load_tables(spark, data_dir, ["vle", "student_vle", "student_info"])
+    return P.page_use_by_outcome(t["vle"], t["student_vle"], t["student_info"])

@@ -211,3 +211,43 @@ TABLE_OVERVIEW_SQL = "\nUNION ALL\n".join([
 CLICK_LOG_DEDUP_SQL = """
 SELECT code_module, code_presentation, id_student, id_site, date, sum_click, MIN(loaded_at) AS loaded_at
 FROM student_vle GROUP BY code_module, code_presentation, id_student, id_site, date, sum_click"""
+
+
+def _unmatched(table: str, refers_to: str, *key: str, source: str = "") -> str:
+    same = " AND ".join(f"a.{c} = b.{c}" for c in key)
+    return f"""
+SELECT '{table}' AS table_name, '{refers_to}' AS refers_to, (SELECT COUNT(*) FROM {source or table}) AS rows,
+       COUNT(*) AS unmatched_rows, COUNT(DISTINCT ({", ".join(key)}, 0)) AS unmatched_keys
+FROM {source or table} a WHERE NOT EXISTS (SELECT * FROM {refers_to} b WHERE {same})"""
+
+
+_RUN = ("code_module", "code_presentation")
+AUDIT_RELATIONS_SQL = "\nUNION ALL".join([
+    _unmatched("vle", "courses", *_RUN),
+    _unmatched("assessments", "courses", *_RUN),
+    _unmatched("student_info", "courses", *_RUN),
+    _unmatched("student_info", "student_registration", *_RUN, "id_student"),
+    _unmatched("student_registration", "student_info", *_RUN, "id_student"),
+    _unmatched("student_vle", "student_info", *_RUN, "id_student"),
+    _unmatched("student_vle", "vle", "id_site"),
+    _unmatched("student_assessment", "assessments", "id_assessment"),
+    _unmatched("student_assessment", "student_info", *_RUN, "id_student",
+               source="(SELECT * FROM student_assessment JOIN assessments USING (id_assessment))"),
+])
+
+PAGE_USE_BY_OUTCOME_SQL = """
+WITH opened AS (
+    SELECT code_module, code_presentation, id_student, id_site, SUM(sum_click) AS clicks FROM student_vle GROUP BY ALL
+),
+pairs AS (
+    SELECT v.id_site, v.code_module, v.code_presentation, v.activity_type, i.final_result, o.clicks
+    FROM vle v LEFT JOIN student_info i USING (code_module, code_presentation)
+    LEFT JOIN opened o ON o.id_site = v.id_site AND o.code_module = v.code_module
+        AND o.code_presentation = v.code_presentation AND o.id_student = i.id_student
+)
+SELECT id_site, code_module, code_presentation, activity_type, COUNT(clicks) AS visitors,
+       CAST(coalesce(SUM(clicks), 0) AS BIGINT) AS clicks,
+       AVG(CASE WHEN clicks IS NULL THEN 0 ELSE 1 END) FILTER (WHERE final_result IN ('Pass', 'Distinction')) AS passed_share,
+       AVG(CASE WHEN clicks IS NULL THEN 0 ELSE 1 END) FILTER (WHERE final_result = 'Fail') AS failed_share,
+       AVG(CASE WHEN clicks IS NULL THEN 0 ELSE 1 END) FILTER (WHERE final_result = 'Withdrawn') AS withdrawn_share
+FROM pairs GROUP BY ALL"""

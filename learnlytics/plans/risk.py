@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
 from learnlytics.functions.columns import outcome_group, result_num, risk_flag, success_flag
 from learnlytics.operators import alerts as A
@@ -20,6 +21,7 @@ from learnlytics.operators import cutoffs as CT
 from learnlytics.operators import explain as X
 from learnlytics.operators import features as FT
 from learnlytics.operators import metrics as M
+from learnlytics.operators import monitoring as W
 from learnlytics.operators import risk as R
 from learnlytics.operators import stats as ST
 from learnlytics.schema import KEY, TEST_TERMS, TRAIN_TERMS
@@ -298,6 +300,21 @@ def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         *KEY, "target", "risk", "tier", "factor_1", "factor_2", "factor_3")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each early feature has moved in later terms from the training terms."""
+    return W.feature_drift(stage_table(_features(spark, data_dir), "early-features"), FT.RISK_FEATURES, TRAIN_TERMS)
+
+
+def risk_fairness_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Recall, false alarms and precision of the calibrated risk per group of
+    students on the test terms. The predictions behind the figures are written
+    to ``out_dir`` (a fresh shared folder by default)."""
+    train, test = _split(spark, data_dir)
+    out = out_dir or scratch_path(spark, "audited-predictions")
+    write_table(M.alert_tiers(R.predict_risk(saved_model(spark, "calibrated", train, model_dir), test), "risk"), out)
+    return W.fairness_by_group(spark.read.parquet(out), load_tables(spark, data_dir, ["student_info"])["student_info"])
+
+
 # ---------------------------------------------------------------------------
 # The model at other times: later in a course, and term by term
 # ---------------------------------------------------------------------------
@@ -344,6 +361,45 @@ def risk_refit_by_week(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _write_scores(_score_splits(splits, out), out, "cutoff_week")
 
 
+#: The log of notifications; the week is the name of a folder.
+NOTIFICATIONS = StructType([StructField(c, T.StringType()) for c in KEY[:2]] + [
+    StructField("id_student", T.LongType()), StructField("risk", T.DoubleType()), StructField("tier", T.StringType()),
+    StructField("previous_tier", T.StringType()), StructField("cutoff_week", T.IntegerType())])
+
+
+def course_alert_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, weeks: Sequence[int] = (6, 12, 18, 24)) -> DataFrame:
+    """Go through the course week by week and notify once when an enrolment's risk
+    reaches alert level, and once more if it becomes critical.
+
+    ``out_dir`` (a fresh shared folder by default) keeps the ``risks`` of every week
+    and the log of ``notifications`` between runs. Each step is noted in ``done`` when
+    it is complete. A later run repeats only a step that was cut short, and goes on
+    with weeks that are new to it; what was notified is never changed. Returns the log.
+    """
+    out = (out_dir or scratch_path(spark, "course-alerts")).rstrip("/")
+    noted = read_or_empty(spark, f"{out}/done", StructType().add("step", "string").add("week", "integer"))
+    done = {(r.step, r.week) for r in noted.collect()}
+
+    def write(step: str, week: int, rows: DataFrame) -> None:
+        rows.drop("cutoff_week").write.mode("overwrite").parquet(f"{out}/{step}/cutoff_week={week}")
+        spark.createDataFrame([(step, week)], noted.schema).coalesce(1).write.mode("append").parquet(f"{out}/done")
+        done.add((step, week))
+
+    weeks = sorted(weeks)
+    unscored = [w for w in weeks if ("risks", w) not in done]
+    if unscored:
+        scores = M.alert_tiers(risk_refit_by_week(spark, data_dir, weeks=unscored), "risk")
+        for w in unscored:
+            write("risks", w, scores.where(F.col("cutoff_week") == w))
+    for w in weeks:
+        if ("notifications", w) not in done:
+            told = [v for step, v in done if step == "notifications"]
+            log = read_or_empty(spark, f"{out}/notifications", NOTIFICATIONS).where(F.col("cutoff_week").isin(told))
+            due = A.due_notifications(spark.read.parquet(f"{out}/risks/cutoff_week={w}"), log)
+            write("notifications", w, due.select(*KEY, "risk", "tier", "previous_tier"))
+    return spark.read.schema(NOTIFICATIONS).parquet(f"{out}/notifications").select(*KEY, "cutoff_week", "risk", "tier", "previous_tier")
+
+
 def risk_walk_forward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every term's early risk from a model fitted on all terms before it.
 

@@ -345,3 +345,25 @@ SELECT {_KEY}, 42 - last_day AS days_since_last_login,
           AND s.id_student = i.id_student AND s.date_submitted <= 42) AS assessments_submitted,
        CASE WHEN m > 0 THEN coalesce(clicks, 0) / m - 1 END AS activity_vs_module
 FROM student_info i LEFT JOIN active USING ({_KEY}) LEFT JOIN module USING (code_module)"""
+
+FEATURE_DRIFT_SQL = f"""WITH {_EARLY},
+wide AS (
+    SELECT CASE WHEN code_presentation IN ('2013B', '2013J') THEN 'training' ELSE code_presentation END AS side,
+           CAST(COLUMNS(* EXCLUDE ({_KEY}, target)) AS DOUBLE)
+    FROM early
+),
+long AS (SELECT * FROM (UNPIVOT wide ON COLUMNS(* EXCLUDE (side)) INTO NAME feature VALUE x)),
+stats AS (SELECT side, feature, COUNT(*) AS n, AVG(x) AS m FROM long GROUP BY ALL),
+steps AS (SELECT side, feature, round(x, 9) AS x, COUNT(*) AS k FROM long GROUP BY ALL),
+shares AS (
+    SELECT side, feature, x, SUM(coalesce(k, 0)) OVER (PARTITION BY side, feature ORDER BY x) / n AS share
+    FROM (SELECT DISTINCT feature, x FROM steps) JOIN stats USING (feature) LEFT JOIN steps USING (side, feature, x)
+),
+gaps AS (
+    SELECT t.side, feature, MAX(abs(t.share - l.share)) AS distance
+    FROM shares t JOIN shares l USING (feature, x) WHERE l.side = 'training' GROUP BY ALL
+)
+SELECT t.side AS code_presentation, feature, coalesce(l.n, 0) AS training_rows, t.n AS term_rows,
+       l.m AS training_mean, t.m AS term_mean, distance
+FROM stats t LEFT JOIN (SELECT * EXCLUDE (side) FROM stats WHERE side = 'training') l USING (feature) LEFT JOIN gaps g USING (side, feature)
+WHERE t.side <> 'training'"""

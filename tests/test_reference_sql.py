@@ -8,7 +8,7 @@ from learnlytics.plans import engagement, engagement_sql, recommend, recommend_s
 from tests.helpers import assert_frames_match, data_dir, duck
 
 KEYS = ["code_module", "code_presentation", "id_student", "cutoff_week", "week", "feature", "final_result", "bin",
-        "table_name", "split", "threshold", "label", "module_a", "module_b", "rank", "recommender", "k",
+        "table_name", "refers_to", "split", "threshold", "label", "module_a", "module_b", "rank", "recommender", "k",
         "cluster", "id_site", "date", "sum_click"]
 
 # Scores are rounded to one decimal; a value within 1e-9 of a midpoint may
