@@ -197,3 +197,21 @@ def hit_words() -> Column:
 def contaminated() -> Column:
     """Whether benchmark passages make up a twentieth of the words or more."""
     return (hit_words() > 0) & (20 * hit_words() >= F.col("n_words"))
+
+
+#: Characters outside words.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+
+
+def cut_passages(text: Column, spans: Column, least: int = 13) -> Column:
+    """``text`` without the passages of at least ``least`` words in ``spans``, each with the characters up to the next word.
+
+    Shorter ones stay: an item of a few words may be an everyday phrase."""
+    cut = F.filter(spans, lambda s: s["end"] - s["start"] >= least)
+    head = F.regexp_extract(text, rf"\A{GAP}*", 0)
+    words = F.split(F.substring(text, F.length(head) + 1, F.length(text)), rf"(?<={GAP})(?!{GAP}|\z)", -1)
+    # what is kept lies between the end of one passage and the start of the next
+    begin = F.concat(F.array(F.lit(0).cast("long")), F.transform(cut, lambda s: s["end"]))
+    end = F.concat(F.transform(cut, lambda s: s["start"]), F.array(F.size(words).cast("long")))
+    part = lambda a, b: F.array_join(F.slice(words, (a + 1).cast("int"), (b - a).cast("int")), "")
+    return F.when(F.size(cut) > 0, F.concat(head, F.array_join(F.zip_with(begin, end, part), ""))).otherwise(text)

@@ -297,11 +297,11 @@ def classify(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of every class, that of the least id (a null
-    id comes last). Documents without words all stay."""
+    id comes last; of equal ids, one picked by the text's hash). Documents without words all stay."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
     rows = classify(docs.select(F.struct(*columns).alias("_row"), F.col(f"`{doc_id}`").alias("_id"), F.col(f"`{text}`").alias("_text")),
                     text="_text", **options)
-    order = Window.partitionBy("class_key").orderBy(F.col("_id").asc_nulls_last())
+    order = Window.partitionBy("class_key").orderBy(F.col("_id").asc_nulls_last(), F.xxhash64("_text"))
     # a rank filter keeps one row per class and task before the shuffle
     first = rows.filter("class_key is not null").withColumn("_rank", F.row_number().over(order)).filter("_rank = 1")
     return first.select("_row.*").union(rows.filter("class_key is null").select("_row.*"))
