@@ -1,8 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept: quality rules reject documents,
-near-duplicate groups shrink to one document, documents with benchmark
-passages go, secrets are masked, and the rest is packed into sequences.
+near-duplicate groups shrink to one document, documents that are largely
+benchmark passages go and single passages are cut from the others, secrets are
+masked, and the rest is packed into sequences.
+
+Null and empty texts have no words, so the quality rules reject them. An empty
+table gives an empty one at every stage. Stages keep all columns of their input
+until packing; ties between copies go to the least ``doc_id``.
 """
 
 from __future__ import annotations
@@ -25,9 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't contaminated with benchmark items."""
+    """Documents that aren't contaminated with benchmark items, without the passages that they hold."""
     found = decontaminate.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.filter(~decontaminate.contaminated()).select(docs.columns)
+    clean = found.filter(~decontaminate.contaminated()).withColumn("text", decontaminate.cut_passages(F.col("text"), F.col("spans")))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
