@@ -31,11 +31,11 @@ EQUAL_WEIGHTS = {c: 1.0 / len(ENGAGEMENT_FEATURES) for c in ENGAGEMENT_FEATURES}
 
 
 def cohort_zscore(weekly: DataFrame, by: Sequence[str] = ("code_module", "week"),
-                  features: Sequence[str] = ENGAGEMENT_FEATURES) -> DataFrame:
+                  features: Sequence[str] = ENGAGEMENT_FEATURES, keep: Sequence[str] = (*KEY, "week")) -> DataFrame:
     """Course-adjusted features ``<x>_adj``: z-scores within module and week,
     pooling presentations (sample std; constant cohort divides by 1; a cohort
-    of one row gives null)."""
-    return peer_zscore(weekly, list(features), list(by), "_adj", keep=[*KEY, "week"])
+    of one row gives null), beside the columns ``keep``."""
+    return peer_zscore(weekly, list(features), list(by), "_adj", keep=list(keep))
 
 
 def _week_quantiles(df: DataFrame, cols: Sequence[str], by: str, lo: float, hi: float,

@@ -14,18 +14,15 @@ in the interval. For the n distinct features of the path, feature u gets
 
     value * (o_u - z_u) * sum_k k! (n-1-k)! / n! * [t^k] prod_{s != u} (z_s + o_s t)
 
-Since o is 0 or 1, a leaf's contributions depend only on the pattern of o
-over its at most ``depth`` features. Each task builds, once, a table per tree
-of leaves x patterns x features, and then explains a batch of rows with
-array operations: compare, look the pattern up, and add the contributions
-into the feature columns with one matrix product. ``tree_shap`` is the
-per-row recursion of the paper, kept as a reference for checking.
+The weight k! (n-1-k)! / n! is the integral of t^k (1-t)^(n-1-k) over 0..1, so
+the sum is that of prod_{s != u} (z_s (1-t) + o_s t). This is a polynomial of
+degree n - 1, which Gauss-Legendre quadrature integrates exactly with n / 2
+points. So a block of rows is explained with array operations, whatever the
+depth of the trees.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -81,63 +78,6 @@ def expected_value(tree: dict, node: int = 0) -> float:
     return (tree["cover"][lft] * expected_value(tree, lft) + tree["cover"][rgt] * expected_value(tree, rgt)) / c
 
 
-def _extend(path, pz, po, pi):
-    d, z, o, w = (list(p) for p in path)
-    n = len(d)
-    d.append(pi)
-    z.append(pz)
-    o.append(po)
-    w.append(1.0 if n == 0 else 0.0)
-    for i in range(n - 1, -1, -1):
-        w[i + 1] += po * w[i] * (i + 1) / (n + 1)
-        w[i] = pz * w[i] * (n - i) / (n + 1)
-    return d, z, o, w
-
-
-def _unwind(path, i):
-    d, z, o, w = (list(p) for p in path)
-    last = len(d) - 1
-    n = w[last]
-    oi, zi = o[i], z[i]
-    for j in range(last - 1, -1, -1):
-        if oi != 0:
-            t = w[j]
-            w[j] = n * (last + 1) / ((j + 1) * oi)
-            n = t - w[j] * zi * (last - j) / (last + 1)
-        else:
-            w[j] = w[j] * (last + 1) / (zi * (last - j))
-    for j in range(i, last):
-        d[j], z[j], o[j] = d[j + 1], z[j + 1], o[j + 1]
-    return d[:last], z[:last], o[:last], w[:last]
-
-
-def tree_shap(x: Sequence[float], tree: dict, phi: list[float]) -> None:
-    """Add one tree's (scaled) Shapley values for the row ``x`` to ``phi``."""
-    left, right, feat, thr, value, cover = (tree[k] for k in ("left", "right", "feat", "thr", "value", "cover"))
-    scale = tree["scale"]
-
-    def recurse(j, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
-        if left[j] < 0:
-            d, z, o, _ = path
-            for i in range(1, len(d)):
-                w = sum(_unwind(path, i)[3])
-                phi[d[i]] += scale * w * (o[i] - z[i]) * value[j]
-            return
-        f = feat[j]
-        hot, cold = (left[j], right[j]) if x[f] <= thr[j] else (right[j], left[j])
-        iz = io = 1.0
-        d = path[0]
-        k = next((i for i in range(1, len(d)) if d[i] == f), None)
-        if k is not None:
-            iz, io = path[1][k], path[2][k]
-            path = _unwind(path, k)
-        recurse(hot, path, iz * cover[hot] / cover[j], io, f)
-        recurse(cold, path, iz * cover[cold] / cover[j], 0.0, f)
-
-    recurse(0, ([], [], [], []), 1.0, 1.0, -1)
-
-
 def leaf_paths(tree: dict) -> list[tuple[float, list[tuple[int, float, float, float]]]]:
     """Per leaf: its value and, per distinct feature on its path, (feature,
     lo, hi, z): the row follows the path on that feature when
@@ -160,110 +100,49 @@ def leaf_paths(tree: dict) -> list[tuple[float, list[tuple[int, float, float, fl
     return out
 
 
-class LeafTables:
-    """One tree's leaves as arrays, with the Shapley contributions of every
-    leaf for every pattern of satisfied path features."""
-
-    def __init__(self, tree: dict, n_features: int):
-        leaves = leaf_paths(tree)
-        depth = max(1, max(len(p) for _, p in leaves))
-        nl = len(leaves)
-        self.depth = depth
-        self.feat = np.zeros((nl, depth), dtype=np.int64)
-        self.lo = np.full((nl, depth), -np.inf)
-        self.hi = np.full((nl, depth), np.inf)
-        z = np.ones((nl, depth))
-        self.valid = np.zeros((nl, depth), dtype=bool)
-        n = np.zeros(nl, dtype=np.int64)
-        v = np.zeros(nl)
-        for i, (val, path) in enumerate(leaves):
-            v[i] = val * tree["scale"]
-            n[i] = len(path)
-            for d, (f, lo, hi, zz) in enumerate(path):
-                self.feat[i, d], self.lo[i, d], self.hi[i, d], z[i, d] = f, lo, hi, zz
-                self.valid[i, d] = True
-        self.no_upper = np.isposinf(self.hi)
-        self.table = self._table(v, z, n)
-        # (leaf, slot) -> feature column, for adding slots into features
-        onehot = np.zeros((nl * depth, n_features))
-        rows = np.nonzero(self.valid.reshape(-1))[0]
-        onehot[rows, self.feat.reshape(-1)[rows]] = 1.0
-        self.onehot = onehot
-
-    def _table(self, v, z, n):
-        nl, depth = z.shape
-        patterns = np.arange(1 << depth)
-        bits = ((patterns[:, None] >> np.arange(depth)[None, :]) & 1).astype(np.float64)
-        o = bits[None, :, :] * self.valid[:, None, :]  # (leaf, pattern, slot)
-        zz = np.broadcast_to(z[:, None, :], o.shape)
-        # permutation weights k! (n-1-k)! / n! per leaf, zero beyond n - 1
-        w = np.zeros((nl, depth))
-        for i in range(nl):
-            m = int(n[i])
-            for k in range(m):
-                w[i, k] = math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m)
-        table = np.zeros((nl, 1 << depth, depth))
-        for u in range(depth):
-            coef = np.zeros((nl, 1 << depth, depth))
-            coef[..., 0] = 1.0
-            for s in range(depth):
-                if s == u:
-                    continue
-                shifted = np.zeros_like(coef)
-                shifted[..., 1:] = coef[..., :-1] * o[..., s:s + 1]
-                coef = coef * zz[..., s:s + 1] + shifted
-            g = (coef * w[:, None, :]).sum(-1)
-            table[..., u] = np.where(self.valid[:, None, u], v[:, None] * (o[..., u] - zz[..., u]) * g, 0.0)
-        return table
+#: Numbers that one step over a block of rows holds at most, per array.
+BLOCK = 1 << 21
 
-    def add_to(self, x: np.ndarray, phi: np.ndarray) -> None:
-        """Add this tree's contributions for the rows ``x`` into ``phi``."""
-        xf = x[:, self.feat]  # (row, leaf, slot)
-        with np.errstate(invalid="ignore"):
-            o = ~(xf <= self.lo) & ((xf <= self.hi) | self.no_upper) & self.valid
-        idx = (o.astype(np.int64) << np.arange(self.depth)).sum(-1)  # (row, leaf)
-        leaves = np.arange(self.table.shape[0])[None, :]
-        contrib = self.table[leaves, idx]  # (row, leaf, slot)
-        phi += contrib.reshape(len(x), -1) @ self.onehot
 
+class Leaves:
+    """One tree's leaves as arrays, with a slot per distinct feature of a leaf's path.
 
-# Distinct features on a path up to which a tree is explained from leaf
-# tables; they have 2^depth patterns per leaf, so deeper trees use the
-# per-row recursion instead.
-MAX_TABLE_DEPTH = 8
+    Slots beyond a leaf's own path hold an interval without bounds and a cover
+    fraction of 1, so they add nothing.
+    """
 
-
-class RecursiveTree:
-    """A tree explained row by row with ``tree_shap``, for trees too deep
-    for leaf tables."""
-
-    def __init__(self, tree: dict):
-        self.tree = tree
+    def __init__(self, tree: dict, n_features: int):
+        leaves = leaf_paths(tree)
+        depth = max(1, max(len(path) for _, path in leaves))
+        shape = (len(leaves), depth)
+        self.feature = np.zeros(shape, dtype=np.int64)
+        self.low, self.high, self.cover = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
+        used = np.zeros(shape, dtype=bool)
+        for i, (_, path) in enumerate(leaves):
+            for d, slot in enumerate(path):
+                self.feature[i, d], self.low[i, d], self.high[i, d], self.cover[i, d] = slot
+                used[i, d] = True
+        self.open = np.isposinf(self.high)
+        self.unbounded = ~used
+        self.value = tree["scale"] * np.array([value for value, _ in leaves])[:, None]
+        # slot -> feature column, for adding slots into features
+        self.columns = np.zeros((used.size, n_features))
+        self.columns[np.flatnonzero(used), self.feature[used]] = 1.0
+        points, weights = np.polynomial.legendre.leggauss((depth + 1) // 2)
+        self.points = list(zip((points + 1) / 2, weights / 2))
 
     def add_to(self, x: np.ndarray, phi: np.ndarray) -> None:
-        for r in range(len(x)):
-            row = phi[r].tolist()
-            tree_shap(x[r].tolist(), self.tree, row)
-            phi[r] = row
-
-
-def explainer(tree: dict, n_features: int):
-    """Leaf tables for the tree, or the recursion when its paths are deeper
-    than ``MAX_TABLE_DEPTH`` distinct features."""
-    depth = max((len(p) for _, p in leaf_paths(tree)), default=0)
-    return LeafTables(tree, n_features) if depth <= MAX_TABLE_DEPTH else RecursiveTree(tree)
-
-
-# The explainers of the model being explained, kept by each Python worker
-# so that the tasks it runs after the first reuse them. One model at a time.
-_TABLES: dict[str, list] = {}
-
-
-def _worker_tables(token: str, trees: list[dict], n_features: int) -> list:
-    if token not in _TABLES:
-        _TABLES.clear()
-        _TABLES[token] = [explainer(t, n_features) for t in trees if t["left"][0] >= 0]
-    return _TABLES[token]
+        """Add this tree's contributions for the rows ``x`` into ``phi``."""
+        step = max(1, BLOCK // self.feature.size)
+        for at in range(0, len(x), step):
+            values = x[at:at + step][:, self.feature]  # (row, leaf, slot)
+            inside = (~(values <= self.low) & ((values <= self.high) | self.open)) | self.unbounded
+            mean = np.zeros(values.shape)
+            for t, weight in self.points:
+                factor = self.cover * (1 - t) + t * inside
+                mean += weight * factor.prod(-1, keepdims=True) / factor
+            slots = self.value * (inside - self.cover) * mean
+            phi[at:at + step] += slots.reshape(len(slots), -1) @ self.columns
 
 
 def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] = RISK_FEATURES,
@@ -273,7 +152,6 @@ def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] =
     log-odds for the row."""
     ship_package(rows.sparkSession)
     trees = tree_tables(model)
-    token = uuid.uuid4().hex
     base = sum(t["scale"] * expected_value(t) for t in trees)
     feats = list(features)
     keep = list(keep)
@@ -281,11 +159,11 @@ def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] =
     def explain(batches):
         import pandas as pd
 
-        tables = _worker_tables(token, trees, len(feats))
+        leaves = [Leaves(t, len(feats)) for t in trees if t["left"][0] >= 0]
         for pdf in batches:
             xs = pdf[feats].astype(float).to_numpy()
             phi = np.zeros((len(xs), len(feats)))
-            for t in tables:
+            for t in leaves:
                 t.add_to(xs, phi)
             res = pdf[keep].copy()
             res["base_value"] = base

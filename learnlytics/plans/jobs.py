@@ -33,16 +33,15 @@ def engagement_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = (out_dir or scratch_path(spark, "engagement")).rstrip("/")
     t = load_tables(spark, data_dir, ["student_vle", "vle", "student_assessment", "assessments", "student_info"])
     info = t["student_info"]
-    # the weekly features feed the cohort statistics, the weights, the
-    # quantiles and the scored rows: written once to the shared folder, so
-    # a lost executor rereads them instead of rescanning the click log
+    # the weekly features feed the cohort statistics, and with those the weights,
+    # the quantiles and the scored rows: both are written once to the shared folder,
+    # so a lost executor rereads them instead of rescanning the click log
     weekly = stage_table(FT.weekly_features(t["student_vle"], t["vle"], t["student_assessment"], t["assessments"]),
                          "weekly-features")
-    adj = E.cohort_zscore(weekly)
+    adj = stage_table(E.cohort_zscore(weekly, keep=weekly.columns), "adjusted-features")
     weights = E.learn_feature_weights(E.enrolment_means(adj), info)
     write_table(E.weights_table(spark, weights), f"{out}/feature_weights")
-    scores = E.engagement_score(E.quantile_scale(adj), weights)
-    write_table(weekly.join(scores, [*KEY, "week"], "inner"), f"{out}/weekly_scores")
+    write_table(E.engagement_score(E.quantile_scale(adj), weights, keep=weekly.columns), f"{out}/weekly_scores")
     scored = spark.read.parquet(f"{out}/weekly_scores")
     traj = E.score_trajectories(scored.select(*KEY, "week", "engagement_score"), info)
     clustered, _, _ = E.cluster_trajectories(traj, k, restarts)

@@ -11,6 +11,8 @@ from learnlytics.operators import engagement as E
 from learnlytics.operators import explain as X
 from learnlytics.operators import risk as R
 
+from tests.plain_shap import tree_shap
+
 # A hand-built tree over three features: node arrays as read from a model.
 TINY = {
     "left": [1, 3, 5, -1, -1, -1, -1], "right": [2, 4, 6, -1, -1, -1, -1],
@@ -45,7 +47,7 @@ def _brute_shapley(tree, x, n):
 @pytest.mark.parametrize("x", [[0, 0, 0], [1, 0, 1], [0, 1, 0], [1, 1, 1]])
 def test_tree_shap_equals_brute_force(x):
     phi = [0.0] * 3
-    X.tree_shap(x, TINY, phi)
+    tree_shap(x, TINY, phi)
     assert phi == pytest.approx(_brute_shapley(TINY, x, 3), abs=1e-12)
     assert sum(phi) == pytest.approx(_expected_given(TINY, x, {0, 1, 2}) - X.expected_value(TINY), abs=1e-12)
 
@@ -55,7 +57,7 @@ def test_repeated_feature_on_path():
          "thr": [5.0, 2.0, 0, 0, 0], "value": [0, 0, 4.0, 1.0, 2.0], "cover": [8.0, 5.0, 3.0, 2.0, 3.0], "scale": 1.0}
     for x in ([1.0], [3.0], [9.0]):
         phi = [0.0]
-        X.tree_shap(x, t, phi)
+        tree_shap(x, t, phi)
         assert phi == pytest.approx(_brute_shapley(t, x, 1), abs=1e-12)
 
 
@@ -83,7 +85,7 @@ def _random_tree(rng, n_features, depth):
 
 
 @pytest.mark.parametrize("seed", [0, 1, 2, 3])
-def test_leaf_tables_equal_recursion(seed):
+def test_leaves_equal_recursion(seed):
     rng = np.random.default_rng(seed)
     n = 4
     trees = [_random_tree(rng, n, int(rng.integers(1, 7))) for _ in range(6)]
@@ -93,15 +95,15 @@ def test_leaf_tables_equal_recursion(seed):
     got = np.zeros((len(x), n))
     for t in trees:
         if t["left"][0] >= 0:
-            X.LeafTables(t, n).add_to(x, got)
+            X.Leaves(t, n).add_to(x, got)
     for r in range(len(x)):
         want = [0.0] * n
         for t in trees:
-            X.tree_shap(list(x[r]), t, want)
+            tree_shap(list(x[r]), t, want)
         assert got[r] == pytest.approx(want, abs=1e-10)
 
 
-def test_deep_trees_fall_back_to_recursion():
+def test_deep_trees_equal_recursion():
     rng = np.random.default_rng(9)
     n = 12
     deep = _random_tree(rng, n, 10)
@@ -109,21 +111,18 @@ def test_deep_trees_fall_back_to_recursion():
     want = np.zeros((len(x), n))
     for r in range(len(x)):
         row = [0.0] * n
-        X.tree_shap(list(x[r]), deep, row)
+        tree_shap(list(x[r]), deep, row)
         want[r] = row
     got = np.zeros((len(x), n))
-    ex = X.explainer(deep, n)
-    assert isinstance(ex, X.RecursiveTree)
-    ex.add_to(x, got)
+    assert max(len(path) for _, path in X.leaf_paths(deep)) > 8
+    X.Leaves(deep, n).add_to(x, got)
     assert np.allclose(got, want, atol=1e-12)
-    shallow = X.explainer(_random_tree(rng, n, 3), n)
-    assert isinstance(shallow, X.LeafTables)
 
 
-def test_leaf_tables_match_brute_force():
+def test_leaves_match_brute_force():
     for x in ([0, 0, 0], [1, 0, 1], [0, 1, 0], [1, 1, 1]):
         phi = np.zeros((1, 3))
-        X.LeafTables(TINY, 3).add_to(np.array([x], dtype=float), phi)
+        X.Leaves(TINY, 3).add_to(np.array([x], dtype=float), phi)
         assert list(phi[0]) == pytest.approx(_brute_shapley(TINY, x, 3), abs=1e-12)
 
 
