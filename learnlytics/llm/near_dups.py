@@ -182,11 +182,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
             named = central.join(labels, F.col("key") == F.col("node"), "left").select("key", "rank", "bands", F.coalesce("root", "key").alias("root"))
         # a bucket of two has nothing left to compare after the first pass
         named = named.select("key", "rank", "root", F.inline("bands")).filter(F.col("n") > (1 if labels is None else 2))
-        heads = named.groupBy("band").agg(leader.alias("head"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+        heads = named.groupBy("band", "n").agg(leader.alias("head"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
         if labels is not None:
-            rest = named.join(heads.select("band", F.col("head.root").alias("done")), "band").filter("root != done")
-            heads = rest.groupBy("band").agg(leader.alias("head"))
-        pairs = named.join(heads.select("band", "head"), "band").filter(F.col("root") != F.col("head.root"))
+            rest = _meet(named, heads.select("band", "n", F.col("head.root").alias("done"))).filter("root != done")
+            heads = rest.groupBy("band", "n").agg(leader.alias("head"))
+        pairs = _meet(named, heads.select("band", "n", "head")).filter(F.col("root") != F.col("head.root"))
         pairs = pairs.select(F.greatest("key", "head.key").alias("a"), F.least("key", "head.key").alias("b")).distinct()
         if links is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -207,6 +207,17 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     return labels.select(F.col("node").alias("text_key"), F.col("root").alias("class_key"))
 
 
+#: Members of a bucket that meet its leader in one task, on average at most.
+PART_MEMBERS = 1000
+
+
+def _meet(members: DataFrame, heads: DataFrame) -> DataFrame:
+    """Every member beside the row of its bucket in ``heads``; a bucket of many members is split over several tasks."""
+    parts = F.ceil(F.col("n") / PART_MEMBERS)
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("key"), parts))
+    return dealt.join(heads.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))), ["band", "n", "part"])
+
+
 #: Bits of the key filter, in 64-bit words: 8 MB at most, whatever the number of keys.
 FILTER_WORDS = 1 << 20
 
