@@ -155,6 +155,17 @@ def test_boosted_model_learns_and_explains(spark, risk_rows):
     assert ranks.first().feature in ("a", "c")
 
 
+def test_fits_take_as_many_tasks_as_the_rows_ask_for(spark, risk_rows, monkeypatch):
+    seen, fit = [], R.Pipeline.fit
+    monkeypatch.setattr(R.Pipeline, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    small = R.BoostSettings(trees=2, depth=2)
+    R.fit_boosted(risk_rows.repartition(40), small, ["a", "b"])
+    R.fit_calibrated(risk_rows.repartition(40), small, 2, ["a", "b"])
+    monkeypatch.setattr(R, "ROWS_PER_TASK", 60)
+    R.fit_forest(risk_rows.coalesce(1), R.ForestSettings(trees=2, depth=2), ["a", "b"])
+    assert seen == [1, 1, 1, 4]
+
+
 def test_calibrated_model_reloads_identically(spark, risk_rows, tmp_path):
     feats = ["a", "b", "c", "d"]
     train, test = R.cohort_split(risk_rows)
