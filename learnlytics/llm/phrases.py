@@ -41,7 +41,9 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 #: ten million of them more rare ones pass, which are then counted for nothing.
 BITMAP_BITS = 1 << 26
 #: Suffixes that one task sorts.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
+#: Strings cut out of a text at a time; their places take eight times their size.
+SLICES_AT_ONCE = 50_000
 
 
 def split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,7 +72,11 @@ def slices(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """Strings ``text[start:end]``; they may overlap."""
     length = end - start
     offsets = np.append(0, np.cumsum(length))
-    chars = text[np.repeat(start - offsets[:-1], length) + np.arange(offsets[-1])]
+    chars = np.empty(offsets[-1], np.uint8)
+    for i in range(0, len(start), SLICES_AT_ONCE):
+        at = offsets[i:i + SLICES_AT_ONCE + 1]
+        shift = np.repeat(start[i:i + SLICES_AT_ONCE] - at[:-1], np.diff(at))
+        chars[at[0]:at[-1]] = text[shift + np.arange(at[0], at[-1])]
     return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chars))
 
 
@@ -198,6 +204,17 @@ def equal_runs(keys: np.ndarray, weights: np.ndarray, least: int) -> tuple[np.nd
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
+def _word_keys(data: np.ndarray, offsets: np.ndarray, out: np.ndarray) -> None:
+    """Write the odd hash of each row's ``i``-th word to column ``i``; a blank ends every word."""
+    ends = np.flatnonzero(data == 0x20)
+    row = np.searchsorted(offsets, ends, "right") - 1
+    nth = np.arange(len(ends)) - np.searchsorted(ends, offsets[:-1])[row]
+    starts = np.append(0, ends[:-1] + 1)
+    place = np.arange(len(data)) - np.repeat(starts, ends - starts + 1)
+    value = _VALUE[data] * arrays.powers(int(place.max()) + 1)[place]
+    out[row, nth] = arrays.mix(np.add.reduceat(value, starts)) | np.uint64(1)
+
+
 def _sorted_counts(suffixes: DataFrame, words: int, min_count: int) -> DataFrame:
     """``(group, phrase, n)`` of the phrases of three words or more, from suffixes in sorted ranges."""
 
@@ -210,13 +227,9 @@ def _sorted_counts(suffixes: DataFrame, words: int, min_count: int) -> DataFrame
         weights = table.column("n").to_numpy()
         data, offsets = arrays.flat_bytes(suffix)
         ends = np.flatnonzero(data == 0x20)
-        row = np.searchsorted(offsets, ends, "right") - 1
-        nth = np.arange(len(ends)) - np.searchsorted(ends, offsets[:-1])[row]
-        starts = np.append(0, ends[:-1] + 1)
-        place = np.arange(len(data)) - np.repeat(starts, ends - starts + 1)
-        value = _VALUE[data] * arrays.powers(int(place.max()) + 1)[place]
         keys = np.zeros((len(suffix), words + 1), np.uint64)
-        keys[row, nth + 1] = arrays.mix(np.add.reduceat(value, starts)) | np.uint64(1)
+        for begin, part, own in arrays.blocks(suffix):
+            _word_keys(part, own, keys[begin:begin + len(own) - 1, 1:])
         coded = group.dictionary_encode()
         keys[:, 0] = coded.indices.to_numpy().astype(np.uint64) + np.uint64(1)
         pointer, depth, n = equal_runs(keys, weights, min_count)

@@ -3,13 +3,15 @@ versions and reference SQL, on made-up tables with odd rows."""
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from learnlytics.llm import phrases, quality_classifier, queries, queries_sql, search
+from learnlytics.llm import arrays, phrases, quality_classifier, queries, queries_sql, search
 from tests.helpers import data_dir, duck
 from tests.llm import plain
 
@@ -64,6 +66,23 @@ def test_collocations_equal_plain_ones(spark, chatter, least, words, top):
     assert sorted(map(tuple, phrases.collocations(docs, least, words, top).collect())) == plain_collocations(chatter, least, words, top)
 
 
+def test_sorting_suffixes_takes_little_memory_beside_them():
+    """Made-up suffixes of 9 MB; one array of places for all their bytes would take 72 MB."""
+    suffixes = pa.array([f"{i:08} some more words follow here " for i in range(225_000)])
+    data, offsets = arrays.flat_bytes(suffixes)
+    keys = np.zeros((len(suffixes), 6), np.uint64)
+    tracemalloc.start()
+    try:
+        for begin, part, own in arrays.blocks(suffixes):
+            phrases._word_keys(part, own, keys[begin:begin + len(own) - 1])
+        cut = phrases.slices(data, offsets[:-1], offsets[1:])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert cut.equals(suffixes) and peak < 100e6
+    assert len(np.unique(keys[:, 0])) == len(keys) and (keys[:, 1:] == keys[0, 1:]).all()
+
+
 def test_phrases_spread_over_tasks_are_added_up(spark, chatter, monkeypatch):
     monkeypatch.setattr(phrases, "ROWS_PER_TASK", 40)
     docs = spark.createDataFrame(chatter, "lang string, text string").repartition(7)
