@@ -258,15 +258,16 @@ class KMeansRuns:
             F.xxhash64(F.lit(seed), *id_cols).alias("_h"),
             *[F.get(F.col(vector), i).cast("double").alias(f"_v{i}") for i in range(dim)],
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        # materialise the cache; size the passes at about POINTS_PER_TASK points a task
-        n = self._cached.count()
-        tasks = max(1, -(-n // self.POINTS_PER_TASK))
-        current = self._cached.rdd.getNumPartitions()
-        self.points = self._cached.coalesce(tasks) if tasks < current else self._cached
+        # the points may come in a few parts or in hundreds; each pass needs one task per POINTS_PER_TASK
+        tasks = max(1, -(-self._cached.count() // self.POINTS_PER_TASK))
+        self.points = self._cached.repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
 
-    POINTS_PER_TASK = 500_000
+    POINTS_PER_TASK = 50_000
+    #: Points compared with all centres at a time, so that the distances stay in the processor's cache.
+    BLOCK = 1024
 
     def close(self):
+        self.points.unpersist()
         self._cached.unpersist()
 
     @staticmethod
@@ -323,28 +324,33 @@ class KMeansRuns:
         mats = {run: np.array(centres[run], dtype=np.float64) for run in runs}
         dim = self.dim
 
+        ends = np.cumsum([len(mats[run]) for run in runs])
+        every = np.concatenate([mats[run] for run in runs])
+        block = self.BLOCK
+
         def assign(batches):
             import pandas as pd
-            acc = {}
+            acc = {run: (np.zeros(len(mats[run]), np.int64), np.zeros(len(mats[run])), np.zeros((len(mats[run]), dim)))
+                   for run in runs}
             for pdf in batches:
-                x, _ = KMeansRuns._matrix(pdf)
-                if len(x) == 0:
-                    continue
-                for run in runs:
-                    c = mats[run]
-                    d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
-                    a = d.argmin(1)
-                    dmin = d[np.arange(len(x)), a]
-                    k = len(c)
-                    n = np.bincount(a, minlength=k)
-                    cost = np.bincount(a, weights=dmin, minlength=k)
-                    sums = np.zeros((k, dim))
-                    np.add.at(sums, a, x)
-                    if run in acc:
-                        pn, pc, ps = acc[run]
-                        acc[run] = (pn + n, pc + cost, ps + sums)
-                    else:
-                        acc[run] = (n, cost, sums)
+                points, _ = KMeansRuns._matrix(pdf)
+                for at in range(0, len(points), block):
+                    x = np.ascontiguousarray(points[at:at + block].T)
+                    # squared distances of all runs' centres, one dimension after the other
+                    d = np.zeros((len(every), x.shape[1]))
+                    for i in range(dim):
+                        apart = x[i] - every[:, i:i + 1]
+                        apart *= apart
+                        d += apart
+                    for run, end in zip(runs, ends):
+                        n, cost, sums = acc[run]
+                        k = len(n)
+                        own = d[end - k:end]
+                        a = own.argmin(0)
+                        n += np.bincount(a, minlength=k)
+                        cost += np.bincount(a, weights=own.min(0), minlength=k)
+                        for i in range(dim):
+                            sums[:, i] += np.bincount(a, weights=x[i], minlength=k)
             rows = []
             for (k, r), (n, cost, sums) in acc.items():
                 for c in range(len(n)):

@@ -228,3 +228,21 @@ def test_kmeans_laws(spark):
     assert cost == pytest.approx(total, rel=1e-9)
     elbow = E.kmeans_elbow(traj, ks=[2, 4], restarts=3)
     assert elbow[0][1] > elbow[1][1]
+
+
+def test_k_means_passes_spread_over_tasks_and_equal_a_plain_pass(spark, monkeypatch):
+    monkeypatch.setattr(E.KMeansRuns, "POINTS_PER_TASK", 500)
+    monkeypatch.setattr(E.KMeansRuns, "BLOCK", 64)
+    x = np.random.default_rng(3).normal(size=(2000, 3))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "id long, v array<double>").coalesce(1)
+    km = E.KMeansRuns(rows, "v", 3, ["id"])
+    try:
+        assert km.points.rdd.getNumPartitions() == 4
+        centres = {(2, 0): x[:2].tolist(), (3, 0): x[5:8].tolist()}
+        new, cost = km.step(centres)
+    finally:
+        km.close()
+    for run, c in centres.items():
+        d = ((x[:, None] - np.array(c)) ** 2).sum(-1)
+        assert cost[run] == pytest.approx(d.min(1).sum())
+        assert np.allclose(new[run], [x[d.argmin(1) == i].mean(0) for i in range(run[0])])
