@@ -10,14 +10,13 @@ from learnlytics.operators import features as FT
 from learnlytics.operators import pages as P
 from learnlytics.operators import stats as ST
 from learnlytics.schema import KEY, TABLES
+from learnlytics.session import stage_table
 from learnlytics.sources.tables import load_tables, read_raw
 
 
 def _weekly(spark: SparkSession, data_dir: str, stage: bool = True) -> DataFrame:
     """Weekly features; staged as a table when several branches read them
     (the cohort and quantile statistics and the scored rows)."""
-    from learnlytics.session import stage_table
-
     t = load_tables(spark, data_dir, ["student_vle", "vle", "student_assessment", "assessments"])
     w = FT.weekly_features(t["student_vle"], t["vle"], t["student_assessment"], t["assessments"])
     return stage_table(w, "weekly-features") if stage else w
@@ -28,6 +27,12 @@ def _scores(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFra
     return E.engagement_score(E.quantile_scale(adj, approx=approx))
 
 
+def _trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trajectories written once, since clustering, profiles and results each read them."""
+    info = load_tables(spark, data_dir, ["student_info"])["student_info"]
+    return stage_table(E.score_trajectories(_scores(spark, data_dir), info), "trajectories")
+
+
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click total, active days, activity types and last day per enrolment-week."""
     t = load_tables(spark, data_dir, ["student_vle", "vle"])
@@ -136,23 +141,20 @@ def score_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_trajectories(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 20) -> DataFrame:
     """Four trajectory clusters by k-means (best of 20 starts)."""
-    info = load_tables(spark, data_dir, ["student_info"])["student_info"]
-    traj = E.score_trajectories(_scores(spark, data_dir), info)
+    traj = _trajectories(spark, data_dir)
     clustered, _, _ = E.cluster_trajectories(traj, k, restarts)
     return clustered
 
 
 def archetype_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archetype naming of outcome-defined stand-in clusters."""
-    info = load_tables(spark, data_dir, ["student_info"])["student_info"]
-    traj = E.score_trajectories(_scores(spark, data_dir), info)
+    traj = _trajectories(spark, data_dir)
     return E.label_archetypes(E.cluster_profiles(E.stand_in_clusters(traj)))
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best within-cluster sum of squares for k = 2..7."""
-    info = load_tables(spark, data_dir, ["student_info"])["student_info"]
-    traj = E.score_trajectories(_scores(spark, data_dir), info)
+    traj = _trajectories(spark, data_dir)
     rows = E.kmeans_elbow(traj)
     return spark.createDataFrame(rows, "k int, inertia double")
 
@@ -170,8 +172,7 @@ def archetype_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    info = load_tables(spark, data_dir, ["student_info"])["student_info"]
-    traj = E.score_trajectories(_scores(spark, data_dir), info)
+    traj = _trajectories(spark, data_dir)
     clustered, _, _ = E.cluster_trajectories(traj)
     return clustered.join(
         F.broadcast(E.label_archetypes(E.cluster_profiles(clustered)).select("cluster", "archetype")),

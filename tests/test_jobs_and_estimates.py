@@ -72,3 +72,8 @@ def test_trajectories_of_archetypes(spark):
     rows = engagement.archetype_trajectories(spark, data_dir("sf0.001")).toPandas()
     assert rows.archetype.notna().all() and not rows.duplicated(["archetype", "week"]).any()
     assert rows.filter(like="score").stack().between(0, 100).all()
+
+
+def test_clusters_read_trajectories_written_once(spark):
+    read = engagement.cluster_trajectories(spark, data_dir("sf0.001")).inputFiles()
+    assert read and all("/trajectories-" in path for path in read)
