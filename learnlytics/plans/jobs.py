@@ -43,7 +43,7 @@ def engagement_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_table(E.weights_table(spark, weights), f"{out}/feature_weights")
     write_table(E.engagement_score(E.quantile_scale(adj), weights, keep=weekly.columns), f"{out}/weekly_scores")
     scored = spark.read.parquet(f"{out}/weekly_scores")
-    traj = E.score_trajectories(scored.select(*KEY, "week", "engagement_score"), info)
+    traj = stage_table(E.score_trajectories(scored.select(*KEY, "week", "engagement_score"), info), "trajectories")
     clustered, _, _ = E.cluster_trajectories(traj, k, restarts)
     labels = E.label_archetypes(E.cluster_profiles(clustered)).select("cluster", "archetype")
     arche = clustered.join(F.broadcast(labels), ["cluster"], "inner").select(
