@@ -166,6 +166,22 @@ def test_fits_take_as_many_tasks_as_the_rows_ask_for(spark, risk_rows, monkeypat
     assert seen == [1, 1, 1, 4]
 
 
+def test_boosted_fits_take_larger_tasks(spark, risk_rows, monkeypatch):
+    seen, fit = [], R.Pipeline.fit
+    monkeypatch.setattr(R.Pipeline, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    monkeypatch.setattr(R, "ROWS_PER_TASK", 60)
+    monkeypatch.setattr(R, "BOOSTED_PER_TASK", 120)
+    R.fit_boosted(risk_rows.coalesce(1), R.BoostSettings(trees=2, depth=2), ["a", "b"])
+    assert seen == [2]
+
+
+def test_scores_take_as_many_tasks_as_the_rows_ask_for(spark, risk_rows, monkeypatch):
+    model = R.fit_boosted(risk_rows, R.BoostSettings(trees=2, depth=2), ["a", "b"])
+    monkeypatch.setattr(R, "SCORED_PER_TASK", 60)
+    rows = risk_rows.coalesce(1)
+    assert R.predict_risk(model, rows).rdd.getNumPartitions() == 4
+
+
 def test_calibrated_model_reloads_identically(spark, risk_rows, tmp_path):
     feats = ["a", "b", "c", "d"]
     train, test = R.cohort_split(risk_rows)
