@@ -1,5 +1,7 @@
 """Risk jobs with small models, also run twice into one folder, and approximate against exact figures."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,16 @@ def test_saved_models_score_rank_and_alert(spark, tmp_path, small_models):
     assert forest.where("risk not between 0 and 1").isEmpty() and M.roc_auc(forest).first().auc > 0.5
 
 
+@pytest.mark.parametrize("job, other", [(risk.risk_alerts, "boosted"), (risk.early_risk_job, "forest")])
+def test_two_models_are_fitted_side_by_side(spark, monkeypatch, small_models, job, other):
+    both = Barrier(2, timeout=120)  # fails unless the second fit starts before the first ends
+    few = R.BoostSettings(trees=2, depth=2)
+    monkeypatch.setitem(risk.FITS, "calibrated", (lambda rows, s: both.wait() < 2 and R.fit_calibrated(rows, s, folds=2), few))
+    fit, settings = {"boosted": (R.fit_boosted, few), "forest": (R.fit_forest, R.ForestSettings(trees=2, depth=2))}[other]
+    monkeypatch.setitem(risk.FITS, other, (lambda rows, s: both.wait() < 2 and fit(rows, s), settings))
+    assert job(spark, data_dir("sf0.001")).count() > 0
+
+
 def test_estimates_are_close(spark):
     folder = data_dir("sf0.01")
     exact, near = (q(spark, folder).toPandas().set_index("table_name") for q in (engagement.table_overview, engagement.approx_table_overview))
