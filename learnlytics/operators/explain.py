@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators.features import RISK_FEATURES
 from learnlytics.schema import KEY
-from learnlytics.session import scratch_path, ship_package
+from learnlytics.session import scratch_path, ship_package, spread
 
 
 def tree_tables(model: PipelineModel) -> list[dict]:
@@ -145,6 +145,10 @@ class Leaves:
             phi[at:at + step] += slots.reshape(len(slots), -1) @ self.columns
 
 
+#: Rows that one task explains: some seconds of work with hundreds of trees.
+ROWS_PER_TASK = 2_000
+
+
 def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] = RISK_FEATURES,
                 keep: Sequence[str] = KEY) -> DataFrame:
     """Per row: the base value and one log-odds contribution per feature
@@ -171,7 +175,7 @@ def shap_values(rows: DataFrame, model: PipelineModel, features: Sequence[str] =
             yield res
 
     schema = rows.select(*keep).schema.simpleString()[7:-1]
-    return rows.select(*keep, *feats).mapInPandas(
+    return spread(rows.select(*keep, *feats), ROWS_PER_TASK).mapInPandas(
         explain, f"{schema},base_value double,contributions array<double>")
 
 

@@ -175,11 +175,13 @@ def test_boosted_fits_take_larger_tasks(spark, risk_rows, monkeypatch):
     assert seen == [2]
 
 
-def test_scores_take_as_many_tasks_as_the_rows_ask_for(spark, risk_rows, monkeypatch):
+def test_scores_and_explanations_take_as_many_tasks_as_the_rows_ask_for(spark, risk_rows, monkeypatch):
     model = R.fit_boosted(risk_rows, R.BoostSettings(trees=2, depth=2), ["a", "b"])
     monkeypatch.setattr(R, "SCORED_PER_TASK", 60)
+    monkeypatch.setattr(X, "ROWS_PER_TASK", 60)
     rows = risk_rows.coalesce(1)
     assert R.predict_risk(model, rows).rdd.getNumPartitions() == 4
+    assert X.shap_values(rows, model, ["a", "b"]).rdd.getNumPartitions() == 4
 
 
 def test_calibrated_model_reloads_identically(spark, risk_rows, tmp_path):
