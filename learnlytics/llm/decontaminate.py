@@ -73,7 +73,8 @@ class WordIndex:
         """Row ranges of the suffixes that start with each phrase (rows of a
         matrix, filled up with -1 on the left)."""
         low = np.zeros(len(phrases), np.int64)
-        high = np.full(len(phrases), self.size)
+        # words beyond the indexed symbols occur nowhere
+        high = np.where((phrases < 1 << self.levels).all(axis=1), self.size, 0)
         for column in reversed(range(phrases.shape[1])):
             live = np.flatnonzero((phrases[:, column] >= 0) & (low < high))
             symbol = phrases[live, column]
