@@ -1,11 +1,9 @@
 """Shapley explanations of the boosted risk model (path-dependent TreeSHAP,
 Lundberg, Erion and Lee, 2018).
 
-The fitted trees are model-sized: their node tables are read from the saved
-model and shipped with the task closure, so the rows never leave the
-executors. Contributions are in log-odds: MLlib's boosted classifier gives
-``p = 1 / (1 + exp(-2 F))`` for the weighted tree sum F, so each tree's
-values are scaled by twice its weight.
+The fitted trees are model-sized: their node tables are shipped with the task
+closure, so the rows never leave the executors. Contributions are in log-odds,
+as the trees' leaf values are.
 
 Path-dependent TreeSHAP has a closed form per leaf. Merge the splits on one
 feature along the leaf's path into an interval (lo, hi] and a cover fraction
@@ -28,45 +26,19 @@ from collections.abc import Sequence
 import numpy as np
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.operators.features import RISK_FEATURES
 from learnlytics.schema import KEY
-from learnlytics.session import scratch_path, ship_package, spread
+from learnlytics.session import ship_package, spread
 
 
 def tree_tables(model: PipelineModel) -> list[dict]:
     """Node arrays of every tree of the boosted stage: children, split
-    feature and threshold, leaf value, cover (weighted training rows) and
+    feature and threshold, leaf value, cover (weight of the training rows) and
     the tree's weight in log-odds."""
-    stage = model.stages[-1]
-    spark = SparkSession.getActiveSession()
-    path = scratch_path(spark, "boosted-trees")
-    stage.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats", "nodeData.leftChild",
-        "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
-    ).collect()
-    weights = list(stage.treeWeights)
-    trees: dict[int, dict] = {}
-    for r in nodes:
-        t = trees.setdefault(r["treeID"], {})
-        t[r["id"]] = r
-    out = []
-    for tid in sorted(trees):
-        t = trees[tid]
-        n = max(t) + 1
-        left, right, feat, thr, value, cover = [-1] * n, [-1] * n, [-1] * n, [0.0] * n, [0.0] * n, [0.0] * n
-        for i, r in t.items():
-            left[i], right[i] = r["leftChild"], r["rightChild"]
-            feat[i] = r["featureIndex"]
-            thr[i] = float(r["leftCategoriesOrThreshold"][0]) if r["leftChild"] >= 0 else 0.0
-            value[i] = float(r["prediction"])
-            cover[i] = float(r["impurityStats"][0])
-        out.append({"left": left, "right": right, "feat": feat, "thr": thr, "value": value, "cover": cover,
-                    "scale": 2.0 * weights[tid]})
-    return out
+    return [{k: v.tolist() for k, v in t.items()} | {"scale": 1.0} for t in model.stages[-1].trees()]
 
 
 def expected_value(tree: dict, node: int = 0) -> float:

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from learnlytics.operators import boosting as B
 from learnlytics.operators import engagement as E
 from learnlytics.operators import explain as X
 from learnlytics.operators import risk as R
+from learnlytics.session import shared_dir
 
 from tests.plain_shap import tree_shap
 
@@ -175,6 +177,33 @@ def test_boosted_fits_take_larger_tasks(spark, risk_rows, monkeypatch):
     assert seen == [2]
 
 
+def test_more_trees_need_no_more_jobs(spark, risk_rows):
+    tracker = spark.sparkContext.statusTracker()
+    for trees in (1, 30):
+        spark.sparkContext.setJobGroup(f"{trees} trees", "")
+        R.fit_boosted(risk_rows, R.BoostSettings(trees=trees, depth=2), ["a", "b"])
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(tracker.getJobIdsForGroup("30 trees")) == len(tracker.getJobIdsForGroup("1 trees")) > 0
+
+
+def test_shared_rows_grow_the_same_trees(spark, monkeypatch):
+    """Two tasks' sums lead to the trees that one task finds on all rows."""
+    monkeypatch.setattr(B.SharedRows, "TREES_KEPT", 2)
+    shared_dir(spark)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(600, 3)).round(1)
+    x[::9, 1] = np.nan
+    y, edges = (x[:, 0] + rng.normal(size=600) > 0).astype(float), B.bin_edges(x)
+    bins = np.stack([np.searchsorted(e, v) for e, v in zip(edges, x.T)]).astype(np.uint8)
+    rows = lambda part: B.Rows(bins[:, part], y[part], np.ones(600)[part], (1, 0))
+    settings = R.BoostSettings(trees=5, depth=3, subsample=1.1)  # every row, whatever is drawn
+    alone = np.concatenate([*B.grow(rows(slice(None)), edges, settings)], 1)
+    shared = B.SharedRows(spark.sparkContext.parallelize([rows(slice(0, 250)), rows(slice(250, None))], 2))
+    both = np.concatenate([*B.grow(shared, edges, settings)], 1)
+    shared.close()
+    assert alone.shape[1] > 20 and np.allclose(alone, both)
+
+
 def test_scores_and_explanations_take_as_many_tasks_as_the_rows_ask_for(spark, risk_rows, monkeypatch):
     model = R.fit_boosted(risk_rows, R.BoostSettings(trees=2, depth=2), ["a", "b"])
     monkeypatch.setattr(R, "SCORED_PER_TASK", 60)
