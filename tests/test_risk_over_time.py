@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlytics.operators import cutoffs as CT
+from learnlytics.operators import features as FT
 from learnlytics.operators import risk as R
 from learnlytics.plans import risk
 from learnlytics.schema import KEY
@@ -73,3 +74,20 @@ def test_walk_forward_over_few_terms(spark, tmp_path, few_trees):
     rows = risk.risk_walk_forward(spark, two, str(tmp_path / "out")).collect()
     assert rows and {(r.code_presentation, r.risk, r.training_at_risk) for r in rows} == {("2014J", None, 0)}
     assert spark.read.parquet(f"{tmp_path}/out/quality").first().auc is None
+
+
+def test_click_features_keep_no_sets_of_pages(spark, monkeypatch):
+    """Sets would be objects that Spark has to sort once there are many enrolments."""
+    t = load_tables(spark, data_dir("sf0.001"), ["student_vle", "vle"])
+    tables = {}
+    monkeypatch.setattr(CT, "stage_table", lambda df, name: tables.setdefault(name, df))
+    CT.clicks_at_cutoffs(t["student_vle"], t["vle"], (6, 12))
+    assert "collect_set" not in tables["cutoff-clicks"]._jdf.queryExecution().toString()
+
+
+def test_many_page_kinds_count_like_few(spark, monkeypatch):
+    t = load_tables(spark, data_dir("odd"), ["student_vle", "vle"])
+    few = CT.clicks_at_cutoffs(t["student_vle"], t["vle"], (6, 12)).toPandas()
+    monkeypatch.setattr(FT, "MASK_BITS", 3)
+    many = CT.clicks_at_cutoffs(t["student_vle"], t["vle"], (6, 12)).toPandas()
+    assert_frames_match(few, many, [*KEY, "cutoff_week"])
