@@ -91,3 +91,11 @@ def test_many_page_kinds_count_like_few(spark, monkeypatch):
     monkeypatch.setattr(FT, "MASK_BITS", 3)
     many = CT.clicks_at_cutoffs(t["student_vle"], t["vle"], (6, 12)).toPandas()
     assert_frames_match(few, many, [*KEY, "cutoff_week"])
+
+
+def test_a_page_counts_when_it_is_first_opened(spark):
+    clicks = spark.createDataFrame([("A", "2013J", 1, 7, 2, 1), ("A", "2013J", 1, 7, 1, 1), ("A", "2013J", 1, 8, 2, 1), ("A", "2013J", 1, None, 3, 1)],
+                                   "code_module string, code_presentation string, id_student long, id_site long, cut int, pages long")
+    new = CT.new_pages(clicks, 3)
+    assert {(r.cut, r.pages) for r in new.collect()} == {(1, 1), (2, 1)}
+    assert "REPARTITION_BY_NUM" in new._jdf.queryExecution().executedPlan().toString()
